@@ -427,3 +427,111 @@ def polygon_area(rings) -> float:
     x0, y0 = e[0, 0], e[0, 1]
     e = e - np.array([x0, y0, x0, y0])
     return signed_area(e)
+
+
+def points_on_boundary(px: np.ndarray, py: np.ndarray, edges: np.ndarray, tol: float = 1e-6) -> np.ndarray:
+    """Whether each point lies on an edge (within ``tol`` feet)."""
+    on = np.zeros(len(px), dtype=bool)
+    if len(px) == 0 or len(edges) == 0:
+        return on
+    x0, y0, x1, y1 = edges.T
+    lo_x, hi_x = np.minimum(x0, x1) - tol, np.maximum(x0, x1) + tol
+    lo_y, hi_y = np.minimum(y0, y1) - tol, np.maximum(y0, y1) + tol
+    pi, ei = _pairs_bbox(lo_x, lo_y, hi_x, hi_y, px, py, 0.0)
+    if len(pi) == 0:
+        return on
+    # _pairs_bbox returns (segment, point) pairs here.
+    ax, ay, bx, by = x0[pi], y0[pi], x1[pi], y1[pi]
+    qx, qy = px[ei], py[ei]
+    dx, dy = bx - ax, by - ay
+    len2 = dx * dx + dy * dy
+    with np.errstate(divide="ignore", invalid="ignore"):
+        t = np.clip(((qx - ax) * dx + (qy - ay) * dy) / len2, 0.0, 1.0)
+    t = np.where(len2 > 0, t, 0.0)
+    dist2 = (ax + t * dx - qx) ** 2 + (ay + t * dy - qy) ** 2
+    on[ei[dist2 <= tol * tol]] = True
+    return on
+
+
+def points_in_or_on(rings, points) -> np.ndarray:
+    """Containment of points in a polygon, boundary included (holes excluded)."""
+    pts = np.asarray(points, dtype=float).reshape(-1, 2)
+    edges = oriented_edges(rings)
+    if len(pts) == 0 or len(edges) == 0:
+        return np.zeros(len(pts), dtype=bool)
+    ox, oy = edges[:, [0, 2]].min(), edges[:, [1, 3]].min()
+    edges = edges - np.array([ox, oy, ox, oy])
+    px, py = pts[:, 0] - ox, pts[:, 1] - oy
+    return points_in_polygon(px, py, edges) | points_on_boundary(px, py, edges)
+
+
+def segment_distances(a: np.ndarray, b: np.ndarray, reach: float) -> float:
+    """Smallest distance between two sets of segments (E, 4), looking only within ``reach``.
+
+    Returns ``inf`` when no pair of segments comes within ``reach``.
+    """
+    if len(a) == 0 or len(b) == 0:
+        return math.inf
+    best = math.inf
+    b_lo_x, b_hi_x = np.minimum(b[:, 0], b[:, 2]), np.maximum(b[:, 0], b[:, 2])
+    b_lo_y, b_hi_y = np.minimum(b[:, 1], b[:, 3]), np.maximum(b[:, 1], b[:, 3])
+    a_lo_x, a_hi_x = np.minimum(a[:, 0], a[:, 2]), np.maximum(a[:, 0], a[:, 2])
+    a_lo_y, a_hi_y = np.minimum(a[:, 1], a[:, 3]), np.maximum(a[:, 1], a[:, 3])
+    chunk = max(1, 2_000_000 // len(b))
+    for s0 in range(0, len(a), chunk):
+        sl = slice(s0, s0 + chunk)
+        near = (
+            (b_lo_x[None, :] <= a_hi_x[sl, None] + reach) & (b_hi_x[None, :] >= a_lo_x[sl, None] - reach)
+            & (b_lo_y[None, :] <= a_hi_y[sl, None] + reach) & (b_hi_y[None, :] >= a_lo_y[sl, None] - reach)
+        )
+        ia, ib = np.nonzero(near)
+        if len(ia) == 0:
+            continue
+        best = min(best, float(_seg_seg_distance(a[s0 + ia], b[ib]).min()))
+    return best
+
+
+def _point_seg_dist(px, py, s):
+    ax, ay, bx, by = s[:, 0], s[:, 1], s[:, 2], s[:, 3]
+    dx, dy = bx - ax, by - ay
+    len2 = dx * dx + dy * dy
+    with np.errstate(divide="ignore", invalid="ignore"):
+        t = np.clip(((px - ax) * dx + (py - ay) * dy) / len2, 0.0, 1.0)
+    t = np.where(len2 > 0, t, 0.0)
+    return np.hypot(ax + t * dx - px, ay + t * dy - py)
+
+
+def _seg_seg_distance(s1: np.ndarray, s2: np.ndarray) -> np.ndarray:
+    """Row-wise distance between segments s1[i] and s2[i] (0 when they cross)."""
+    d = np.minimum.reduce([
+        _point_seg_dist(s1[:, 0], s1[:, 1], s2),
+        _point_seg_dist(s1[:, 2], s1[:, 3], s2),
+        _point_seg_dist(s2[:, 0], s2[:, 1], s1),
+        _point_seg_dist(s2[:, 2], s2[:, 3], s1),
+    ])
+    ax, ay, bx, by = s1.T
+    cx, cy, ex, ey = s2.T
+
+    def orient(px, py, qx, qy, rx, ry):
+        return np.sign((qx - px) * (ry - py) - (qy - py) * (rx - px))
+
+    o1 = orient(ax, ay, bx, by, cx, cy)
+    o2 = orient(ax, ay, bx, by, ex, ey)
+    o3 = orient(cx, cy, ex, ey, ax, ay)
+    o4 = orient(cx, cy, ex, ey, bx, by)
+    crossing = (o1 * o2 < 0) & (o3 * o4 < 0)
+    return np.where(crossing, 0.0, d)
+
+
+def polygon_distance(rings_a, rings_b, reach: float) -> float:
+    """Planar distance between two polygons (0 when they touch or overlap), looking within ``reach``."""
+    ea, eb = oriented_edges(rings_a), oriented_edges(rings_b)
+    if len(ea) == 0 or len(eb) == 0:
+        return math.inf
+    ox, oy = min(ea[:, 0].min(), eb[:, 0].min()), min(ea[:, 1].min(), eb[:, 1].min())
+    shift = np.array([ox, oy, ox, oy])
+    ea, eb = ea - shift, eb - shift
+    # One inside the other (or overlapping): a vertex of one lies in the other.
+    if points_in_polygon(ea[:1, 0], ea[:1, 1], eb)[0] or points_in_polygon(eb[:1, 0], eb[:1, 1], ea)[0]:
+        return 0.0
+    return segment_distances(ea, eb, reach)

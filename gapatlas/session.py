@@ -17,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -32,4 +33,42 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    ship_package(spark)
     return spark
+
+
+def ship_package(spark: SparkSession) -> str:
+    """Make this package importable by Python workers on every executor.
+
+    Zips the package into the shared work folder and registers it with
+    ``addPyFile``; the geometry kernels run in Python workers and import it.
+    Returns the archive path.  Skipped when it was already shipped in this session.
+    """
+    import os
+    import zipfile
+
+    from gapatlas import storage
+
+    conf_key = "spark.gapatlas.shippedArchive"
+    done = spark.conf.get(conf_key, None)
+    if done:
+        return done
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = storage.fresh_dir(spark, "package")
+    local_target = target[len("file:"):] if target.startswith("file:") else target
+    os.makedirs(local_target, exist_ok=True)
+    archive = os.path.join(local_target, "gapatlas.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.join("gapatlas", os.path.relpath(full, pkg_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(conf_key, archive)
+    return archive
+
+
+def python_tasks_ready(spark: SparkSession) -> None:
+    """Ensure executors can import this package before a Python task runs."""
+    ship_package(spark)
