@@ -49,7 +49,7 @@ def integer_or_null(c: Column | str) -> Column:
 
 def strict_decimal(c: Column | str, what: str) -> Column:
     """Trimmed text to double; NULL stays NULL, anything else not numeric fails the job."""
-    t = F.trim(col_of(c))
+    t = trim_space(c)
     return (
         F.when(t.isNull(), F.lit(None).cast("double"))
         .when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
@@ -63,8 +63,16 @@ def pad_geoid(c: Column | str, width: int = 11) -> Column:
     return F.lpad(c, F.greatest(F.length(c), F.lit(width)), F.lit("0"))
 
 
+WHITESPACE = " \t\n\r\f\u000b"
+
+
+def trim_space(c: Column | str) -> Column:
+    """Trim blanks, tabs and line breaks from both ends."""
+    return F.trim(col_of(c), F.lit(WHITESPACE))
+
+
 def clock_is_valid(c: Column | str) -> Column:
-    return F.trim(col_of(c)).rlike(CLOCK_TEXT)
+    return trim_space(c).rlike(CLOCK_TEXT)
 
 
 def clock_seconds(c: Column | str) -> Column:
@@ -73,11 +81,10 @@ def clock_seconds(c: Column | str) -> Column:
     Hours past 23 do not wrap (25:10:00 is 90600).  NULL when the text is NULL
     or not H:M:S.
     """
-    t = F.trim(col_of(c))
-    parts = F.split(t, ":")
-    h = F.get(parts, 0).try_cast("bigint")
-    m = F.get(parts, 1).try_cast("bigint")
-    s = F.get(parts, 2).try_cast("bigint")
+    t = trim_space(c)
+    h = F.substring_index(t, ":", 1).try_cast("bigint")
+    m = F.substring_index(F.substring_index(t, ":", 2), ":", -1).try_cast("bigint")
+    s = F.substring_index(t, ":", -1).try_cast("bigint")
     return F.when(t.rlike(CLOCK_TEXT), h * 3600 + m * 60 + s)
 
 

@@ -25,16 +25,28 @@ def well_formed(time_text) -> F.Column:
 
 
 def typed_rows(stop_times: DataFrame) -> DataFrame:
-    """Well-formed stop times with times in seconds, repeats not yet removed."""
-    ok = well_formed(F.col("arrival_time")) & well_formed(F.col("departure_time"))
-    return stop_times.filter(ok).select(
+    """Well-formed stop times with times in seconds, repeats not yet removed.
+
+    The clock texts are parsed once per row inside a one-element ``inline``:
+    filters on the parsed seconds then read a materialized column instead of
+    having the parse (trim, regex, split) inlined into every predicate.
+    """
+    parsed = stop_times.select(
         "feed",
         "trip_id",
-        F.col("stop_sequence").try_cast("int").alias("stop_sequence"),
         "stop_id",
-        clock_seconds("arrival_time").alias("arrival_sec"),
-        clock_seconds("departure_time").alias("departure_sec"),
+        "arrival_time",
+        "departure_time",
+        F.inline(F.array(F.struct(
+            F.col("stop_sequence").try_cast("int").alias("stop_sequence"),
+            clock_seconds("arrival_time").alias("arrival_sec"),
+            clock_seconds("departure_time").alias("departure_sec"),
+        ))),
+    )
+    ok = (F.col("arrival_time").isNull() | F.col("arrival_sec").isNotNull()) & (
+        F.col("departure_time").isNull() | F.col("departure_sec").isNotNull()
     )
+    return parsed.filter(ok).select("feed", "trip_id", "stop_sequence", "stop_id", "arrival_sec", "departure_sec")
 
 
 def quarantined_rows(stop_times: DataFrame) -> DataFrame:
