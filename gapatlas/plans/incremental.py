@@ -66,19 +66,6 @@ def merge_payloads(spark: SparkSession, path: str, later: DataFrame, vintage: in
     return replaced
 
 
-def vehicle_upsert_demo(spark: SparkSession, payloads: DataFrame, path: str, split_fetch_id: int | None = None,
-                        vintage: int = defaults.VINTAGE) -> DataFrame:
-    """Build the store from payloads before the split id, merge the rest (twice), return the table."""
-    if split_fetch_id is None:
-        split_fetch_id = payloads.agg(F.percentile_approx("fetch_id", 0.5, 1_000_000).alias("m")).first()["m"]
-    earlier = payloads.filter(F.col("fetch_id") < F.lit(split_fetch_id))
-    later = payloads.filter(F.col("fetch_id") >= F.lit(split_fetch_id))
-    write_vehicle_store(earlier, path, vintage)
-    merge_payloads(spark, path, later, vintage)
-    merge_payloads(spark, path, later, vintage)
-    return read_vehicle_store(spark, path).select(*census.VEHICLE_COLUMNS)
-
-
 # ---------------------------------------------------------------- one feed's frequent stops
 
 
@@ -97,15 +84,6 @@ def replace_feed(spark: SparkSession, data_dir: str, path: str, feed: str) -> No
     fresh.select(*FREQUENT_STORE_COLUMNS).write.mode("overwrite").parquet(f"{path}/feed={feed}")
 
 
-def feed_replace_demo(spark: SparkSession, data_dir: str, feed: str, path: str) -> DataFrame:
-    stops, trips, stop_times = (tables.gtfs_stops(spark, data_dir), tables.gtfs_trips(spark, data_dir),
-                                tables.gtfs_stop_times(spark, data_dir))
-    write_frequent_store(schedule.high_frequency_stops(stops, stop_times, trips), path)
-    replace_feed(spark, data_dir, path, feed)
-    replace_feed(spark, data_dir, path, feed)
-    return spark.read.parquet(path).select("feed", "stop_id", "min_headway_sec", "min_headway_min")
-
-
 # ---------------------------------------------------------------- coverage update
 
 ZONE_FT = 26400.0
@@ -154,11 +132,3 @@ def update_coverage(spark: SparkSession, path: str, tracts: DataFrame, old_stops
     rows = storage.cut_lineage(kept.unionByName(fresh))
     _dynamic_overwrite(rows, path, ["zx", "zy"])
     return n
-
-
-def coverage_update_demo(spark: SparkSession, tracts: DataFrame, old_stops: DataFrame, new_stops: DataFrame,
-                         path: str) -> DataFrame:
-    write_coverage_store(tracts, old_stops, path)
-    update_coverage(spark, path, tracts, old_stops, new_stops)
-    update_coverage(spark, path, tracts, new_stops, new_stops)
-    return spark.read.parquet(path).select("GEOID", "area_sqmi", "desert_area_sqmi", "pct_desert_area")
