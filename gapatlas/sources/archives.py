@@ -1,0 +1,102 @@
+"""Unpacking many ZIP archives (boundary files, timetable feeds) in parallel.
+
+``spark.read.format("binaryFile")`` lists the archives and reads each one as a
+single row; archives are not splittable, so one task unpacks one archive, and
+many archives spread over all tasks.  Members come out as one row each with
+their bytes, decoded inside the task with ``mapInArrow`` in bounded batches.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import zipfile
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MEMBER_SCHEMA = (
+    "archive string, member string, stem string, extension string, size bigint, "
+    "compressed_size bigint, crc bigint, content binary"
+)
+
+_ARROW_MEMBERS = pa.schema([
+    ("archive", pa.string()), ("member", pa.string()), ("stem", pa.string()), ("extension", pa.string()),
+    ("size", pa.int64()), ("compressed_size", pa.int64()), ("crc", pa.int64()), ("content", pa.binary()),
+])
+
+# Members per emitted Arrow batch, and the byte budget that closes a batch early.
+BATCH_ROWS = 64
+BATCH_BYTES = 64 << 20
+
+
+def archive_files(spark: SparkSession, root: str, pattern: str = "*.zip") -> DataFrame:
+    """One row per archive under ``root`` (searched recursively): path, length and bytes."""
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .load(root)
+        .select(F.col("path").alias("archive"), "length", "content")
+    )
+
+
+def _split_name(name: str) -> tuple[str, str]:
+    base = posixpath.basename(name)
+    stem, dot, ext = base.rpartition(".")
+    return (stem, ext.lower()) if dot else (base, "")
+
+
+def _unpack(batches):
+    cols = {f.name: [] for f in _ARROW_MEMBERS}
+    held = 0
+
+    def flush():
+        nonlocal held
+        out = pa.RecordBatch.from_pydict(cols, schema=_ARROW_MEMBERS)
+        for v in cols.values():
+            v.clear()
+        held = 0
+        return out
+
+    for batch in batches:
+        paths = batch.column(batch.schema.get_field_index("archive")).to_pylist()
+        blobs = batch.column(batch.schema.get_field_index("content"))
+        for i, path in enumerate(paths):
+            blob = blobs[i].as_buffer()
+            if blob is None:
+                continue
+            with zipfile.ZipFile(io.BytesIO(blob)) as zf:
+                for info in zf.infolist():
+                    if info.is_dir():
+                        continue
+                    data = zf.read(info)
+                    stem, ext = _split_name(info.filename)
+                    cols["archive"].append(path)
+                    cols["member"].append(info.filename)
+                    cols["stem"].append(stem)
+                    cols["extension"].append(ext)
+                    cols["size"].append(info.file_size)
+                    cols["compressed_size"].append(info.compress_size)
+                    cols["crc"].append(info.CRC)
+                    cols["content"].append(data)
+                    held += len(data)
+                    if len(cols["member"]) >= BATCH_ROWS or held >= BATCH_BYTES:
+                        yield flush()
+    if cols["member"]:
+        yield flush()
+
+
+def archive_members(archives: DataFrame) -> DataFrame:
+    """One row per file inside each archive: archive path, member name, stem, extension, sizes, CRC, bytes."""
+    return archives.select("archive", "content").mapInArrow(_unpack, MEMBER_SCHEMA)
+
+
+def member_text_lines(members: DataFrame, encoding: str = "UTF-8") -> DataFrame:
+    """Text members as one row per line, numbered from 0, with the line break removed."""
+    text = F.decode(F.col("content"), encoding)
+    return members.select(
+        "archive", "member",
+        F.posexplode(F.split(F.regexp_replace(text, "\r\n", "\n"), "\n")).alias("line_no", "line"),
+    )

@@ -1,0 +1,216 @@
+"""Decoding zipped polygon shapefiles into one row per shape record.
+
+A shapefile layer is a ``.shp`` (geometry) and a ``.dbf`` (attributes) with the
+same stem inside one archive; record ``i`` of one pairs with record ``i`` of the
+other.  Pairing and decoding happen inside the task that unpacks the archive,
+so shapefile bytes never cross a shuffle.  Rings become the nested geometry
+type used throughout: parts, then rings (shell first, then its holes), then
+vertices.  Shapefile shells run clockwise and holes counter-clockwise; each
+hole joins the shell that contains it.
+
+Attributes come out as text in a map; callers cast the fields they need.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import struct
+import zipfile
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gapatlas import defaults
+from gapatlas.functions import numeric
+
+SHAPE_NULL = 0
+SHAPE_POLYGON = 5
+
+RECORD_SCHEMA = (
+    "archive string, layer string, record int, attributes map<string,string>, "
+    "geometry array<array<array<struct<x:double,y:double>>>>"
+)
+
+_POINT = pa.struct([("x", pa.float64()), ("y", pa.float64())])
+_GEOMETRY = pa.list_(pa.list_(pa.list_(_POINT)))
+_ARROW_RECORDS = pa.schema([
+    ("archive", pa.string()), ("layer", pa.string()), ("record", pa.int32()),
+    ("attributes", pa.map_(pa.string(), pa.string())), ("geometry", _GEOMETRY),
+])
+
+BATCH_ROWS = 2048
+
+
+def read_dbf(data: bytes, encoding: str = "utf-8") -> tuple[list[str], list[list[str | None]]]:
+    """Field names and records of a dBASE table; values as stripped text, empty ones as None."""
+    n_records, header_len, record_len = struct.unpack("<IHH", data[4:12])
+    fields = []
+    pos = 32
+    while pos < header_len - 1 and data[pos] != 0x0D:
+        raw = data[pos:pos + 32]
+        name = raw[:11].split(b"\x00", 1)[0].decode("ascii", "replace")
+        fields.append((name, chr(raw[11]), raw[16]))
+        pos += 32
+    names = [f[0] for f in fields]
+    rows = []
+    for r in range(n_records):
+        start = header_len + r * record_len
+        rec = data[start:start + record_len]
+        if len(rec) < record_len:
+            break
+        off = 1
+        vals = []
+        for _name, ftype, width in fields:
+            text = rec[off:off + width].decode(encoding, "replace")
+            off += width
+            text = text.rstrip(" \x00") if ftype == "C" else text.strip(" \x00")
+            if ftype in "NF" and text.startswith("*"):
+                text = ""
+            vals.append(text if text else None)
+        rows.append(vals)
+    return names, rows
+
+
+def _ring_signed_area(xy: np.ndarray) -> float:
+    x, y = xy[:, 0], xy[:, 1]
+    return 0.5 * float(np.dot(x[:-1] - x[0], y[1:] - y[0]) - np.dot(x[1:] - x[0], y[:-1] - y[0]))
+
+
+def _inside(px: float, py: float, ring: np.ndarray) -> bool:
+    x0, y0, x1, y1 = ring[:-1, 0], ring[:-1, 1], ring[1:, 0], ring[1:, 1]
+    cross = (y0 > py) != (y1 > py)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        xs = x0 + (py - y0) * (x1 - x0) / (y1 - y0)
+    return bool(np.count_nonzero(cross & (px < xs)) % 2)
+
+
+def nest_rings(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
+    """Group shapefile rings into parts: a clockwise ring opens a part, a hole joins the shell around it."""
+    parts: list[list[np.ndarray]] = []
+    for ring in rings:
+        if _ring_signed_area(ring) <= 0 or not parts:
+            parts.append([ring])
+            continue
+        px, py = ring[0]
+        home = next((p for p in reversed(parts) if _inside(px, py, p[0])), parts[-1])
+        home.append(ring)
+    return parts
+
+
+def read_shp(data: bytes) -> list[list[list[np.ndarray]] | None]:
+    """Polygon records of a ``.shp`` file in file order; a null shape gives None."""
+    out = []
+    pos = 100
+    end = min(len(data), struct.unpack(">i", data[24:28])[0] * 2)
+    while pos + 8 <= end:
+        _num, words = struct.unpack(">ii", data[pos:pos + 8])
+        body = data[pos + 8:pos + 8 + words * 2]
+        pos += 8 + words * 2
+        shape_type = struct.unpack("<i", body[:4])[0]
+        if shape_type == SHAPE_NULL:
+            out.append(None)
+            continue
+        if shape_type != SHAPE_POLYGON:
+            raise ValueError(f"unsupported shape type {shape_type}; only polygons are read")
+        n_parts, n_points = struct.unpack("<ii", body[36:44])
+        starts = np.frombuffer(body, dtype="<i4", count=n_parts, offset=44)
+        pts = np.frombuffer(body, dtype="<f8", count=2 * n_points, offset=44 + 4 * n_parts).reshape(-1, 2)
+        bounds = list(starts) + [n_points]
+        rings = [pts[bounds[k]:bounds[k + 1]] for k in range(n_parts)]
+        out.append(nest_rings(rings))
+    return out
+
+
+def _geometry_array(shapes: list) -> pa.Array:
+    """Nested Arrow geometry built from offsets, without a Python object per vertex."""
+    row_off, part_off, ring_off = [0], [0], [0]
+    coords = []
+    valid = []
+    for parts in shapes:
+        valid.append(parts is not None)
+        for part in parts or ():
+            for ring in part:
+                coords.append(ring)
+                ring_off.append(ring_off[-1] + len(ring))
+            part_off.append(part_off[-1] + len(part))
+        row_off.append(row_off[-1] + len(parts or ()))
+    xy = np.concatenate(coords) if coords else np.empty((0, 2))
+    points = pa.StructArray.from_arrays([pa.array(xy[:, 0]), pa.array(xy[:, 1])], fields=list(_POINT))
+    rings = pa.ListArray.from_arrays(pa.array(ring_off, pa.int32()), points)
+    parts_arr = pa.ListArray.from_arrays(pa.array(part_off, pa.int32()), rings)
+    mask = pa.array([not v for v in valid])
+    return pa.ListArray.from_arrays(pa.array(row_off, pa.int32()), parts_arr, mask=mask)
+
+
+def _layers(zf: zipfile.ZipFile) -> dict[str, dict[str, str]]:
+    found: dict[str, dict[str, str]] = {}
+    for name in zf.namelist():
+        stem, dot, ext = posixpath.basename(name).rpartition(".")
+        if dot and ext.lower() in ("shp", "dbf", "cpg"):
+            key = posixpath.join(posixpath.dirname(name), stem)
+            found.setdefault(key, {})[ext.lower()] = name
+    return found
+
+
+def _decode(encoding: str):
+    def run(batches):
+        for batch in batches:
+            paths = batch.column(batch.schema.get_field_index("archive")).to_pylist()
+            blobs = batch.column(batch.schema.get_field_index("content"))
+            for i, path in enumerate(paths):
+                blob = blobs[i].as_buffer()
+                if blob is None:
+                    continue
+                with zipfile.ZipFile(io.BytesIO(blob)) as zf:
+                    for layer, files in sorted(_layers(zf).items()):
+                        if "shp" not in files or "dbf" not in files:
+                            continue
+                        enc = encoding
+                        if "cpg" in files:
+                            enc = zf.read(files["cpg"]).decode("ascii", "replace").strip() or encoding
+                        shapes = read_shp(zf.read(files["shp"]))
+                        names, rows = read_dbf(zf.read(files["dbf"]), enc)
+                        if len(rows) != len(shapes):
+                            raise ValueError(f"{path}:{layer}: {len(shapes)} shapes but {len(rows)} attribute rows")
+                        stem = posixpath.basename(layer)
+                        for s in range(0, len(shapes), BATCH_ROWS):
+                            chunk = range(s, min(s + BATCH_ROWS, len(shapes)))
+                            yield pa.RecordBatch.from_arrays([
+                                pa.array([path] * len(chunk), pa.string()),
+                                pa.array([stem] * len(chunk), pa.string()),
+                                pa.array(list(chunk), pa.int32()),
+                                pa.array([list(zip(names, rows[r])) for r in chunk], pa.map_(pa.string(), pa.string())),
+                                _geometry_array([shapes[r] for r in chunk]),
+                            ], schema=_ARROW_RECORDS)
+    return run
+
+
+def shape_records(archives: DataFrame, encoding: str = "utf-8") -> DataFrame:
+    """One row per shape record of every polygon layer in the archives (``archive``, ``content`` columns)."""
+    return archives.select("archive", "content").mapInArrow(_decode(encoding), RECORD_SCHEMA)
+
+
+# File names of census boundary archives carry the vintage: tl_2022_06_tract.zip.
+VINTAGE_IN_NAME = r"tl_(\d{4})_"
+
+TRACT_TEXT_FIELDS = ("GEOID", "STATEFP", "COUNTYFP", "TRACTCE", "NAME", "NAMELSAD")
+TRACT_AREA_FIELDS = ("ALAND", "AWATER")
+
+
+def tract_polygons(records: DataFrame, srid: int = defaults.SRID_NAD83) -> DataFrame:
+    """Tract rows from decoded boundary records: text keys, land and water area, vintage from the archive name."""
+    attr = F.col("attributes")
+    vintage = F.regexp_extract(F.col("archive"), VINTAGE_IN_NAME, 1)
+    return records.select(
+        *[attr.getItem(f).alias(f) for f in TRACT_TEXT_FIELDS],
+        F.when(vintage != "", vintage.cast("int")).alias("vintage"),
+        *[numeric.integer_or_null(attr.getItem(f)).alias(f) for f in TRACT_AREA_FIELDS],
+        F.lit(srid).alias("srid"),
+        "geometry",
+        "archive",
+        "layer",
+        "record",
+    )
