@@ -421,6 +421,16 @@ def tract_coverage(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def tract_coverage_difference(spark: SparkSession, d: str) -> DataFrame:
+    """Uncovered part of every tract as polygons in state-plane feet, cut along the grid cells of the plan."""
+    stages = _stage_tables(spark, d)
+    parts = coverage.uncovered_parts(stages.tracts(), stages.frequent_stops())
+    return parts.select(
+        "GEOID", "ix", "iy", "geometry", F.lit(defaults.SRID_CA_ZONE5_FT).alias("srid"),
+        round_half_even(F.col("area_ft2") / defaults.SQFT_PER_SQMI, 6).alias("area_sqmi"),
+    )
+
+
 def desert_area(spark: SparkSession, d: str) -> DataFrame:
     """Uncovered square miles of tracts with any uncovered part left."""
     return _coverage(spark, d).filter(F.col("desert_ft2") > 0).select("GEOID", "desert_area_sqmi")

@@ -23,7 +23,8 @@ from gapatlas.session import python_tasks_ready
 from gapatlas import defaults
 from gapatlas.functions import geometry as geo
 from gapatlas.functions.numeric import round_half_even
-from gapatlas.operators import area_kernel
+from gapatlas.functions.arrow_geometry import GEOMETRY, geometry_array
+from gapatlas.operators import area_kernel, difference_kernel
 
 # Grid cell side in feet, and a non-round origin so cell edges never coincide
 # with surveyed, round-numbered boundaries.
@@ -177,3 +178,78 @@ def tract_coverage(tracts: DataFrame, stops: DataFrame, radius: float = defaults
     return joined.withColumn("desert_ft2", raw).withColumn("desert_area_sqmi", sqmi).withColumn(
         "pct_desert_area", pct
     ).drop("covered_ft2")
+
+
+# ---------------------------------------------------------------- uncovered polygons
+
+
+def _uncovered_units(radius: float, segments: int, size: float):
+    ox, oy = GRID_ORIGIN
+    schema = pa.schema([("GEOID", pa.string()), ("ix", pa.int64()), ("iy", pa.int64()),
+                        ("geometry", GEOMETRY), ("area_ft2", pa.float64())])
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            rings = _rings_of_batch(batch)
+            centres = _points_of_batch(batch)
+            ix = batch.column(batch.schema.get_field_index("ix")).to_numpy()
+            iy = batch.column(batch.schema.get_field_index("iy")).to_numpy()
+            keep, shapes, areas = [], [], []
+            for r in range(batch.num_rows):
+                cell = (ox + ix[r] * size, oy + iy[r] * size, ox + (ix[r] + 1) * size, oy + (iy[r] + 1) * size)
+                parts, area = difference_kernel.uncovered_polygons(rings[r], centres[r], radius, segments, cell=cell)
+                if parts and area >= AREA_TOLERANCE_FT2:
+                    keep.append(r)
+                    shapes.append(parts)
+                    areas.append(area)
+            if not keep:
+                continue
+            take = pa.array(keep, pa.int64())
+            yield pa.RecordBatch.from_arrays([
+                batch.column(batch.schema.get_field_index("GEOID")).take(take),
+                pa.array(ix[keep], pa.int64()), pa.array(iy[keep], pa.int64()),
+                geometry_array(shapes), pa.array(areas, pa.float64()),
+            ], schema=schema)
+
+    return run
+
+
+def tract_cells(tracts: DataFrame, stops: DataFrame, radius: float, size: float) -> DataFrame:
+    """(GEOID, ix, iy, centres) for every grid cell a tract box touches; centres may be empty."""
+    t = with_bbox(tracts.select("GEOID", "geometry")).select(
+        "GEOID", "min_x", "min_y", "max_x", "max_y",
+        F.explode(cells_over(F.col("min_x"), F.col("min_y"), F.col("max_x"), F.col("max_y"), size)).alias("cell"),
+    ).select("GEOID", "min_x", "min_y", "max_x", "max_y", F.col("cell.ix").alias("ix"), F.col("cell.iy").alias("iy"))
+    r = F.lit(radius)
+    s = stop_positions(stops).select(
+        "x", "y",
+        F.explode(cells_over(F.col("x") - r, F.col("y") - r, F.col("x") + r, F.col("y") + r, size)).alias("cell"),
+    ).select("x", "y", F.col("cell.ix").alias("s_ix"), F.col("cell.iy").alias("s_iy"))
+    cond = (
+        (F.col("ix") == F.col("s_ix")) & (F.col("iy") == F.col("s_iy"))
+        & (F.col("x") + r >= F.col("min_x")) & (F.col("x") - r <= F.col("max_x"))
+        & (F.col("y") + r >= F.col("min_y")) & (F.col("y") - r <= F.col("max_y"))
+    )
+    centre = F.when(F.col("x").isNotNull(), F.struct("x", "y"))
+    return t.join(s, cond, "left").groupBy("GEOID", "ix", "iy").agg(F.collect_list(centre).alias("centres"))
+
+
+def uncovered_parts(tracts: DataFrame, stops: DataFrame, radius: float = defaults.BUFFER_RADIUS_FT,
+                    segments: int = defaults.BUFFER_SEGMENTS, cell_ft: float = CELL_FT) -> DataFrame:
+    """(GEOID, ix, iy, geometry, area_ft2): the part of each tract in each grid cell beyond every catchment.
+
+    The difference is cut along grid cells so that each task works on a
+    bounded piece; the pieces of one tract together are the tract minus the
+    union of catchments, and their areas add up to its desert area.  Cells
+    where nothing is left produce no row.
+    """
+    units = tract_cells(tracts, stops, radius, cell_ft)
+    shapes = tracts.select("GEOID", ring_table(F.col("geometry")).alias("rings"))
+    work = units.join(shapes, "GEOID").repartition(_task_count(tracts), "GEOID", "ix", "iy")
+    python_tasks_ready(tracts.sparkSession)
+    return work.mapInArrow(
+        _uncovered_units(radius, segments, cell_ft),
+        "GEOID string, ix bigint, iy bigint, geometry array<array<array<struct<x:double,y:double>>>>, area_ft2 double",
+    )

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from gapatlas import defaults
 from gapatlas.functions import numeric
+from gapatlas.functions.arrow_geometry import GEOMETRY, geometry_array
 
 SHAPE_NULL = 0
 SHAPE_POLYGON = 5
@@ -34,11 +35,9 @@ RECORD_SCHEMA = (
     "geometry array<array<array<struct<x:double,y:double>>>>"
 )
 
-_POINT = pa.struct([("x", pa.float64()), ("y", pa.float64())])
-_GEOMETRY = pa.list_(pa.list_(pa.list_(_POINT)))
 _ARROW_RECORDS = pa.schema([
     ("archive", pa.string()), ("layer", pa.string()), ("record", pa.int32()),
-    ("attributes", pa.map_(pa.string(), pa.string())), ("geometry", _GEOMETRY),
+    ("attributes", pa.map_(pa.string(), pa.string())), ("geometry", GEOMETRY),
 ])
 
 BATCH_ROWS = 2048
@@ -124,27 +123,6 @@ def read_shp(data: bytes) -> list[list[list[np.ndarray]] | None]:
     return out
 
 
-def _geometry_array(shapes: list) -> pa.Array:
-    """Nested Arrow geometry built from offsets, without a Python object per vertex."""
-    row_off, part_off, ring_off = [0], [0], [0]
-    coords = []
-    valid = []
-    for parts in shapes:
-        valid.append(parts is not None)
-        for part in parts or ():
-            for ring in part:
-                coords.append(ring)
-                ring_off.append(ring_off[-1] + len(ring))
-            part_off.append(part_off[-1] + len(part))
-        row_off.append(row_off[-1] + len(parts or ()))
-    xy = np.concatenate(coords) if coords else np.empty((0, 2))
-    points = pa.StructArray.from_arrays([pa.array(xy[:, 0]), pa.array(xy[:, 1])], fields=list(_POINT))
-    rings = pa.ListArray.from_arrays(pa.array(ring_off, pa.int32()), points)
-    parts_arr = pa.ListArray.from_arrays(pa.array(part_off, pa.int32()), rings)
-    mask = pa.array([not v for v in valid])
-    return pa.ListArray.from_arrays(pa.array(row_off, pa.int32()), parts_arr, mask=mask)
-
-
 def _layers(zf: zipfile.ZipFile) -> dict[str, dict[str, str]]:
     found: dict[str, dict[str, str]] = {}
     for name in zf.namelist():
@@ -183,7 +161,7 @@ def _decode(encoding: str):
                                 pa.array([stem] * len(chunk), pa.string()),
                                 pa.array(list(chunk), pa.int32()),
                                 pa.array([list(zip(names, rows[r])) for r in chunk], pa.map_(pa.string(), pa.string())),
-                                _geometry_array([shapes[r] for r in chunk]),
+                                geometry_array([shapes[r] for r in chunk]),
                             ], schema=_ARROW_RECORDS)
     return run
 
