@@ -1,0 +1,99 @@
+"""ZIP members and zipped shapefiles decoded by the scans, on small archives built here.
+
+The shapes, names and numbers below are made up for the test.
+"""
+
+from __future__ import annotations
+
+import os
+import struct
+import tempfile
+import zipfile
+
+import numpy as np
+from pyspark.sql import functions as F
+
+from gapatlas.sources import archives, shapefile
+
+# Part one: a clockwise 10 x 10 square with a counter-clockwise 2 x 2 hole; part two: a clockwise unit square.
+SHELL_A = [(0, 0), (0, 10), (10, 10), (10, 0), (0, 0)]
+HOLE_A = [(4, 4), (6, 4), (6, 6), (4, 6), (4, 4)]
+SHELL_B = [(20, 0), (20, 1), (21, 1), (21, 0), (20, 0)]
+
+
+def _shp(records) -> bytes:
+    body = b""
+    for i, rings in enumerate(records, start=1):
+        pts = [p for r in rings for p in r]
+        starts = np.cumsum([0] + [len(r) for r in rings[:-1]]).tolist()
+        xs, ys = [p[0] for p in pts], [p[1] for p in pts]
+        rec = struct.pack("<i4d2i", 5, min(xs), min(ys), max(xs), max(ys), len(rings), len(pts))
+        rec += struct.pack(f"<{len(starts)}i", *starts) + struct.pack(f"<{2 * len(pts)}d", *[v for p in pts for v in p])
+        body += struct.pack(">2i", i, len(rec) // 2) + rec
+    head = struct.pack(">7i", 9994, 0, 0, 0, 0, 0, (100 + len(body)) // 2) + struct.pack("<2i8d", 1000, 5, *([0.0] * 8))
+    return head + body
+
+
+def _dbf(fields, rows) -> bytes:
+    rec_len = 1 + sum(w for _, _, w in fields)
+    out = struct.pack("<4BIHH20x", 3, 124, 1, 8, len(rows), 32 + 32 * len(fields) + 1, rec_len)
+    for name, ftype, width in fields:
+        out += struct.pack("<11sc4xBB14x", name.encode(), ftype.encode(), width, 0)
+    out += b"\x0d"
+    for row in rows:
+        out += b" "
+        for (_, ftype, width), v in zip(fields, row):
+            raw = v.encode("utf-8")
+            out += raw.ljust(width, b" ") if ftype == "C" else raw.rjust(width, b" ")
+    return out + b"\x1a"
+
+
+FIELDS = [("GEOID", "C", 11), ("STATEFP", "C", 2), ("COUNTYFP", "C", 3), ("TRACTCE", "C", 6), ("NAME", "C", 8),
+          ("NAMELSAD", "C", 24), ("ALAND", "N", 14), ("AWATER", "N", 14)]
+ROWS = [["06001400100", "06", "001", "400100", "4001", "Census Tract 4001", "12345", "0"],
+        ["6001400200", "06", "001", "400200", "4002", "Census Tract Ñandú", "", "77"]]
+
+
+def _archive(folder: str, name: str) -> str:
+    path = os.path.join(folder, f"{name}.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("docs/", b"")
+        zf.writestr(f"{name}.shp", _shp([[SHELL_A, HOLE_A, SHELL_B], [SHELL_B]]))
+        zf.writestr(f"{name}.dbf", _dbf(FIELDS, ROWS))
+        zf.writestr(f"{name}.cpg", "UTF-8")
+        zf.writestr("docs/readme.txt", "line one\r\nline two\n")
+    return path
+
+
+def test_rings_nest_into_parts():
+    shapes = shapefile.read_shp(_shp([[SHELL_A, SHELL_B, HOLE_A]]))
+    parts = shapes[0]
+    assert [len(p) for p in parts] == [2, 1]
+    assert parts[0][1].tolist() == [list(p) for p in HOLE_A]
+
+
+def test_dbf_text_numbers_and_blanks():
+    names, rows = shapefile.read_dbf(_dbf(FIELDS, ROWS))
+    assert names == [f[0] for f in FIELDS]
+    assert rows[0][0] == "06001400100" and rows[1][0] == "6001400200"
+    assert rows[1][5] == "Census Tract Ñandú"
+    assert rows[1][6] is None and rows[1][7] == "77"
+
+
+def test_members_and_tract_rows(spark):
+    folder = tempfile.mkdtemp(prefix="run-archives-", dir="/tmp")
+    _archive(folder, "tl_2022_06_tract")
+    files = archives.archive_files(spark, folder)
+    members = archives.archive_members(files).collect()
+    assert sorted(m["member"] for m in members) == sorted(
+        ["tl_2022_06_tract.shp", "tl_2022_06_tract.dbf", "tl_2022_06_tract.cpg", "docs/readme.txt"])
+    lines = archives.member_text_lines(archives.archive_members(files).filter(F.col("extension") == "txt"))
+    assert [r["line"] for r in lines.orderBy("line_no").collect()] == ["line one", "line two", ""]
+
+    tracts = shapefile.tract_polygons(shapefile.shape_records(files)).orderBy("record").collect()
+    assert [t["GEOID"] for t in tracts] == ["06001400100", "6001400200"]
+    assert [t["vintage"] for t in tracts] == [2022, 2022]
+    assert tracts[0]["ALAND"] == 12345 and tracts[1]["ALAND"] is None and tracts[1]["AWATER"] == 77
+    first = tracts[0]["geometry"]
+    assert len(first) == 2 and len(first[0]) == 2 and len(first[1]) == 1
+    assert (first[0][1][0]["x"], first[0][1][0]["y"]) == (4.0, 4.0)
