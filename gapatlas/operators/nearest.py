@@ -44,9 +44,11 @@ def nearest_stop(tracts: DataFrame, stops: DataFrame) -> DataFrame:
         best = t.join(s, ["ix", "iy"]).select(
             "GEOID", F.struct(F.hypot(F.col("x") - F.col("tx"), F.col("y") - F.col("ty")).alias("d"), "feed", "stop_id").alias("m")
         ).groupBy("GEOID").agg(F.min("m").alias("m"))
-        done = storage.cut_lineage(best.filter(F.col("m.d") <= F.lit(size)))
-        found.append(done)
-        pending = storage.cut_lineage(pending.join(done.select("GEOID"), "GEOID", "left_anti"))
+        # One written table per level: every pending tract with its best candidate and whether it is final.
+        level = storage.cut_lineage(pending.join(best, "GEOID", "left").withColumn(
+            "resolved", F.coalesce(F.col("m.d") <= F.lit(size), F.lit(False))))
+        found.append(level.filter("resolved").select("GEOID", "m"))
+        pending = level.filter(~F.col("resolved")).select("GEOID", "tx", "ty")
         size *= GROWTH
     result = tracts.select("GEOID")
     if found:
