@@ -75,13 +75,14 @@ def clock_is_valid(c: Column | str) -> Column:
     return trim_space(c).rlike(CLOCK_TEXT)
 
 
-def clock_seconds(c: Column | str) -> Column:
+def clock_seconds(c: Column | str, trimmed: bool = False) -> Column:
     """GTFS service time to seconds after service-day midnight.
 
     Hours past 23 do not wrap (25:10:00 is 90600).  NULL when the text is NULL
-    or not H:M:S.
+    or not H:M:S.  Pass ``trimmed=True`` for text already stripped of white
+    space, so the trim is not evaluated again in every branch.
     """
-    t = trim_space(c)
+    t = col_of(c) if trimmed else trim_space(c)
     h = F.substring_index(t, ":", 1).try_cast("bigint")
     m = F.substring_index(F.substring_index(t, ":", 2), ":", -1).try_cast("bigint")
     s = F.substring_index(t, ":", -1).try_cast("bigint")

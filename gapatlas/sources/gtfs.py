@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.functions.numeric import clock_is_valid, clock_seconds
+from gapatlas.functions.numeric import clock_is_valid, clock_seconds, trim_space
 
 log = logging.getLogger(__name__)
 
@@ -27,11 +27,13 @@ def well_formed(time_text) -> F.Column:
 def typed_rows(stop_times: DataFrame) -> DataFrame:
     """Well-formed stop times with times in seconds, repeats not yet removed.
 
-    The clock texts are parsed once per row inside a one-element ``inline``:
-    filters on the parsed seconds then read a materialized column instead of
-    having the parse (trim, regex, split) inlined into every predicate.
+    The clock texts are trimmed once and then parsed once per row, each step
+    inside a one-element ``inline``: a generator keeps the optimizer from
+    folding the step back into the next one, so filters on the parsed seconds
+    read materialized columns instead of repeating trim, regex and split in
+    every predicate and branch.
     """
-    parsed = stop_times.select(
+    trimmed = stop_times.select(
         "feed",
         "trip_id",
         "stop_id",
@@ -39,8 +41,20 @@ def typed_rows(stop_times: DataFrame) -> DataFrame:
         "departure_time",
         F.inline(F.array(F.struct(
             F.col("stop_sequence").try_cast("int").alias("stop_sequence"),
-            clock_seconds("arrival_time").alias("arrival_sec"),
-            clock_seconds("departure_time").alias("departure_sec"),
+            trim_space("arrival_time").alias("_arrival"),
+            trim_space("departure_time").alias("_departure"),
+        ))),
+    )
+    parsed = trimmed.select(
+        "feed",
+        "trip_id",
+        "stop_id",
+        "stop_sequence",
+        "arrival_time",
+        "departure_time",
+        F.inline(F.array(F.struct(
+            clock_seconds("_arrival", trimmed=True).alias("arrival_sec"),
+            clock_seconds("_departure", trimmed=True).alias("departure_sec"),
         ))),
     )
     ok = (F.col("arrival_time").isNull() | F.col("arrival_sec").isNotNull()) & (
