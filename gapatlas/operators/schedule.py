@@ -12,7 +12,9 @@ exchanged once on (feed, trip_id), which serves both the de-duplication of
 repeated rows and the join to trips.  Headways are then taken over the
 *distinct* arrival seconds of each (feed, stop, route) – a partial aggregate
 that collapses any number of repeats at a hot stop into at most one row per
-second of the peak windows – so no window partition grows with the data.
+second of the peak windows – so no window partition or collected set grows
+with the data.  The best headway per route needs only that set (one
+aggregation); per-arrival headways use a window over the same distinct rows.
 """
 
 from __future__ import annotations
@@ -106,16 +108,29 @@ def arrival_headways(peak: DataFrame) -> DataFrame:
 
 
 def route_min_headways(peak: DataFrame) -> DataFrame:
-    """Per (feed, stop, route): peak arrival count and smallest headway (0 when two share a second)."""
-    gaps = route_gaps(distinct_arrivals(peak))
-    return gaps.groupBy(*GROUP).agg(
-        F.sum("arrivals").alias("peak_arrivals"),
-        F.min(F.when(F.col("arrivals") > 1, F.lit(0)).otherwise(F.col("gap_sec"))).alias("min_headway_sec"),
-    ).select(
+    """Per (feed, stop, route): peak arrival count and smallest headway (0 when two share a second).
+
+    One aggregation: the distinct arrival seconds of a key are collected as a
+    set, combined map-side, so a key never holds more than one entry per second
+    of the peak windows however many trips call; the smallest gap between
+    neighbours of the sorted set is the best headway.
+    """
+    rows = peak.filter(F.col("route_id").isNotNull() & F.col("arrival_sec").isNotNull())
+    per = rows.groupBy(*GROUP).agg(
+        F.count(F.lit(1)).alias("peak_arrivals"),
+        F.array_sort(F.collect_set("arrival_sec")).alias("_secs"),
+    )
+    secs = F.col("_secs")
+    gaps = F.zip_with(F.slice(secs, 2, F.greatest(F.size(secs) - 1, F.lit(1))), secs, lambda b, a: b - a)
+    best = (
+        F.when(F.col("peak_arrivals") > F.size(secs), F.lit(0))
+        .when(F.size(secs) > 1, F.array_min(F.slice(gaps, 1, F.size(secs) - 1)))
+    )
+    return per.select(
         *GROUP,
         F.col("peak_arrivals").cast("bigint"),
-        F.col("min_headway_sec").cast("bigint"),
-        headway_minutes(F.col("min_headway_sec")).alias("min_headway_min"),
+        best.cast("bigint").alias("min_headway_sec"),
+        headway_minutes(best.cast("bigint")).alias("min_headway_min"),
     )
 
 
