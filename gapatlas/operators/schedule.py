@@ -70,10 +70,14 @@ def stop_time_routes(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
 def distinct_arrivals(peak: DataFrame) -> DataFrame:
     """One row per (feed, stop, route, second) with its multiplicity and first row key.
 
-    Rows with a NULL route or time give no headway and are left out.
+    Rows with a NULL route give no headway and are left out.  Peak rows always
+    carry an arrival second (they passed the window test), so no test on it is
+    added: the stop-time side of the plan then stays identical to the one the
+    per-row join uses, and Spark reuses that exchange instead of scanning and
+    parsing the stop times twice.
     """
     return (
-        peak.filter(F.col("route_id").isNotNull() & F.col("arrival_sec").isNotNull())
+        peak.filter(F.col("route_id").isNotNull())
         .groupBy(*GROUP, "arrival_sec")
         .agg(
             F.count(F.lit(1)).alias("arrivals"),
@@ -94,10 +98,16 @@ def arrival_headways(peak: DataFrame) -> DataFrame:
     Among arrivals at the same second, the first by (trip_id, stop_sequence)
     carries the gap to the previous second and the others 0.  Rows with a
     NULL route get NULL.  The per-row join back is an equi-join on the
-    distinct-second table; adaptive execution splits a skewed key.
+    distinct-second table; adaptive execution splits a skewed key.  Its keys
+    compare null-safely, which keeps the optimizer from adding not-null tests
+    to one side only, so both sides share one scan and exchange of the stop
+    times.
     """
-    gaps = route_gaps(distinct_arrivals(peak)).select(*GROUP, "arrival_sec", "first_row", "gap_sec")
-    joined = peak.join(gaps, GROUP + ["arrival_sec"], "left")
+    keys = GROUP + ["arrival_sec"]
+    gaps = route_gaps(distinct_arrivals(peak)).select(
+        *[F.col(k).alias(f"_g_{k}") for k in keys], "first_row", "gap_sec")
+    cond = [F.col(k).eqNullSafe(F.col(f"_g_{k}")) for k in keys]
+    joined = peak.join(gaps, cond, "left")
     is_first = (F.col("first_row.trip_id") == F.col("trip_id")) & (F.col("first_row.stop_sequence") == F.col("stop_sequence"))
     headway = F.when(F.col("route_id").isNull() | F.col("arrival_sec").isNull(), F.lit(None)).when(
         is_first, F.col("gap_sec")
