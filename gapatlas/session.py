@@ -7,8 +7,14 @@ Arrow batches for the Python geometry kernels.
 
 from __future__ import annotations
 
+import tempfile
+import zipfile
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
+_SHIPPED: dict[str, str] = {}
+
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -37,36 +43,24 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: s
     return spark
 
 
-def ship_package(spark: SparkSession) -> str:
+def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
-    Zips the package into the shared work folder and registers it with
-    ``addPyFile``; the geometry kernels run in Python workers and import it.
-    Returns the archive path.  Skipped when it was already shipped in this session.
+    The archive is built on the disk of the machine that runs the driver, and Spark
+    itself hands it to the executors, so the shared folder may be of any file system.
+    Done once for each Spark application.
     """
-    import os
-    import zipfile
-
-    from gapatlas import storage
-
-    conf_key = "spark.gapatlas.shippedArchive"
-    done = spark.conf.get(conf_key, None)
-    if done:
-        return done
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = storage.fresh_dir(spark, "package")
-    local_target = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(local_target, exist_ok=True)
-    archive = os.path.join(local_target, "gapatlas.zip")
+    sc = spark.sparkContext
+    if _SHIPPED.get("application") == sc.applicationId:
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="gapatlas-package-")) / "gapatlas.zip"
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(root, f)
-                    zf.write(full, os.path.join("gapatlas", os.path.relpath(full, pkg_dir)))
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set(conf_key, archive)
-    return archive
+        for f in sorted(package.rglob("*")):
+            if f.suffix in (".py", ".sql"):
+                zf.write(f, Path(package.name) / f.relative_to(package))
+    sc.addPyFile(str(archive))
+    _SHIPPED["application"] = sc.applicationId
 
 
 def python_tasks_ready(spark: SparkSession) -> None:

@@ -15,18 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared work folder (``spark.checkpoint.dir``)."""
+    """The shared work folder: ``spark.checkpoint.dir``, the same in every session that names it.
+
+    Where that is unset, a folder in the warehouse serves, which executors share as well.
+    """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-        # A single-machine session: its own disk is the shared folder.
-        import tempfile
-
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="gapatlas-"))
-        d = sc.getCheckpointDir()
-    elif not sc.getCheckpointDir():
+    d = spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_gapatlas_work"
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(d)
     return d.rstrip("/")
 
@@ -64,3 +59,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder, for iterative jobs."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared one and read it back.
+
+    Later steps then start from files that outlive any executor, and nothing before them
+    is computed twice.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
