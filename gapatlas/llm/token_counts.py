@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -122,6 +123,12 @@ class TokenCounter:
         return counted
 
 
+@lru_cache(maxsize=1)
+def token_counter(vocabulary: str) -> TokenCounter:
+    """The counter that the tasks of one Python worker share, with the chunks it remembers."""
+    return TokenCounter(vocabulary)
+
+
 def count_tokens(docs: DataFrame, vocabulary: str, limit: int = TOKEN_LIMIT, doc_id: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens) for each document.
@@ -134,7 +141,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = TOKEN_LIMIT, doc
     kind = docs.select(column(docs, doc_id)).schema[0].dataType.simpleString()
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(vocabulary)
+        counter = token_counter(vocabulary)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)

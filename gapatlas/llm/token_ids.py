@@ -8,6 +8,7 @@ whose pre-tokenizer drops white space and never joins what it separates.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 
@@ -46,3 +47,9 @@ class ChunkEncoder:
             if len(chunk) > LONGEST_REMEMBERED:
                 del self._known[chunk]
         return encoded
+
+
+@lru_cache(maxsize=1)
+def chunk_encoder(vocabulary: str) -> ChunkEncoder:
+    """The encoder that the tasks of one Python worker share, with the chunks it remembers."""
+    return ChunkEncoder(vocabulary)

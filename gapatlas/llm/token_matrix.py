@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.taskcontext import TaskContext
 
 from gapatlas.llm.text import column, table
-from gapatlas.llm.token_ids import ChunkEncoder, vocabulary_path
+from gapatlas.llm.token_ids import chunk_encoder, vocabulary_path
 from gapatlas.session import python_tasks_ready
 
 SEQUENCE_TOKENS = 2048
@@ -78,7 +78,7 @@ segment_ends array<int>, position_ids array<int>"""
 
 def matrix_rows(batches: Iterable[pa.RecordBatch], vocabulary: str, capacity: int, end_id: int, pad_id: int,
                 pool_tokens: int) -> Iterator[pa.RecordBatch]:
-    encoder, end = ChunkEncoder(vocabulary), end_id.to_bytes(4, "little")
+    encoder, end = chunk_encoder(vocabulary), end_id.to_bytes(4, "little")
     context = TaskContext.get()
     next_id = (context.partitionId() if context else 0) * SEQUENCES_PER_TASK
 
