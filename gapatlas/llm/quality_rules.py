@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,7 +39,6 @@ STATISTICS: dict[str, Callable[[Column], Column]] = {
     "shout_share": _share("n_exclamations", "n_words"),
     "repeat_share": _share("n_repeat_words", "n_words"),
     "duplicate_line_share": _share("n_dup_lines", "n_lines"),
-    "distinct_word_share": _share("n_distinct_words", "n_words"),
 }
 
 
@@ -86,8 +86,7 @@ def text_counts(text: Column) -> Column:
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
             repeated_window_words(tokens).cast("bigint").alias("n_repeat_words"),
             F.size(lines).cast("bigint").alias("n_lines"),
-            F.regexp_count(whole, F.lit("!")).cast("bigint").alias("n_exclamations"),
-            F.size(F.array_distinct(tokens)).cast("bigint").alias("n_distinct_words")))
+            F.regexp_count(whole, F.lit("!")).cast("bigint").alias("n_exclamations")))
 
     return let(words(text), of_words)
 
@@ -127,7 +126,8 @@ def learn_rules(examples: DataFrame, cuts: int = 16, max_rules: int = 6, max_thr
                 min_precision: float = 0.9, min_covered: int = 3) -> DecisionList:
     """A decision list from rows of ``counts`` and ``bad``, true for documents to reject.
 
-    Rows with a NULL in ``bad`` are left out. Statistics are cut at up to ``cuts`` quantiles, and documents are counted by
+    Rows with a NULL in ``bad`` are left out. Statistics are cut halfway between
+    ``cuts`` quantiles of either label, and documents are counted by
     their intervals first: each search step is a small aggregation of those counts. Without
     bad examples the list is empty.
     """
@@ -136,9 +136,10 @@ def learn_rules(examples: DataFrame, cuts: int = 16, max_rules: int = 6, max_thr
         "bad", (F.pmod(F.xxhash64("counts"), F.lit(3)) < 2).alias("grow"),
         *[value(F.col("counts")).alias(n) for n, value in STATISTICS.items()])
     rows = stage_table(rows, "quality-examples")
-    shares = [i / cuts for i in range(1, cuts)]
+    shares = [i / cuts for i in range(cuts + 1)]
     found = rows.groupBy("bad").agg(*[F.percentile_approx(n, shares, 10_000).alias(n) for n in names]).collect()
-    points = {n: sorted({c for r in found for c in r[n] or ()}) for n in names}
+    seen = {n: sorted({c for r in found for c in r[n] or ()}) for n in names}
+    points = {n: [(a + b) / 2 for a, b in pairwise(values)] for n, values in seen.items()}
 
     def interval(name: str) -> Column:
         edges = F.array(*[F.lit(c) for c in points[name]]).cast("array<double>")
@@ -189,22 +190,30 @@ def learn_rules(examples: DataFrame, cuts: int = 16, max_rules: int = 6, max_thr
         for t in rule:  # prune: keep the shortest beginning that is best on the other third
             held = held.where(test(t))
             p, q = sums(held)
-            worth.append(((p - q) / (p + q) if p + q else -1.0, (p + 1) / (p + q + 2), p + q))
+            worth.append(((p - q) / (p + q) if p + q else -1.0, p / max(1, p + q), p + q))
         size = max(range(len(rule)), key=lambda i: (round(worth[i][0], 3), -i)) + 1
         _, precision, covered = worth[size - 1]
-        if precision < min_precision and covered >= min_covered or covered == 0:
+        if precision < min_precision or not covered:
             break
         rules.append(tuple(rule[:size]))
         left = left.where(~reduce(and_, [test(t) for t in rule[:size]]))
     return DecisionList(tuple(rules))
 
 
+def _base_failed(c: Column) -> Column:
+    return (c["n_words"] < MIN_WORDS) | (100 * c["n_repeat_words"] > MAX_REPEATED_PERCENT * c["n_words"])
+
+
 def labelled_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``counts`` and ``bad`` of the labelled documents outside the held-out fifth (CRC-32 of the id)."""
+    """``counts`` and ``bad`` of labelled documents that the base rule passes.
+
+    A fifth of the documents, by the CRC-32 of their id, is held out.
+    """
     known = labels.where("quality IS NOT NULL AND crc32(CAST(doc_id AS STRING)) % 5 != 0").select(
         F.col("doc_id").alias("labelled"), (F.col("quality") == 0).alias("bad"))
     texts = docs.select(column(docs, "doc_id").alias("doc_id"), column(docs, "text").alias("text"))
-    return texts.join(known, F.col("doc_id") == F.col("labelled")).select(text_counts(F.col("text")).alias("counts"), "bad")
+    return texts.join(known, F.col("doc_id") == F.col("labelled")).select(
+        text_counts(F.col("text")).alias("counts"), "bad").where(~_base_failed(F.col("counts")))
 
 
 def quality(text: Column, rules: DecisionList) -> Column:
@@ -215,7 +224,7 @@ def quality(text: Column, rules: DecisionList) -> Column:
     """
 
     def judged(c: Column) -> Column:
-        failed = (c["n_words"] < MIN_WORDS) | (100 * c["n_repeat_words"] > MAX_REPEATED_PERCENT * c["n_words"])
+        failed = _base_failed(c)
         return F.struct(c.alias("counts"), failed.alias("base_failed"), (~failed & rules.keeps(c)).alias("kept"))
 
     return let(text_counts(text), judged)
