@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapatlas.llm.components import connected_components
@@ -28,11 +28,8 @@ SIMILAR_PERCENT = 80
 #: A pair of similarity 0.8 shares no band with a probability of (1 - 0.8 ** 6) ** 42, or 3 in a million.
 BANDS, BAND_ROWS = 42, 6
 BINS = BANDS * BAND_ROWS
-#: Sketches of one bit a coordinate. Of 252 bits, a pair of similarity 0.8 differs in 25 on average,
-#: with a standard deviation of 4.8; pairs that differ in more bits than this are not compared in full.
-MOST_DIFFERENT_BITS = 54
 #: A document is first compared with so many of the smallest documents in its bands.
-FIRST_LEADERS = 2
+FIRST_PAIRS = 2
 REMEMBERED_WORDS = 400_000
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -98,30 +95,31 @@ def band_hashes(coordinates: np.ndarray) -> np.ndarray:
     return value
 
 
-SKETCHES = ("doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, "
-            "bits0 bigint, bits1 bigint, bits2 bigint, bits3 bigint")
+SKETCHES = ("doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, short array<bigint>")
 
 
 def _sketch_rows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
-    names = ["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits0", "bits1", "bits2", "bits3"]
+
+    def lists(rows: np.ndarray) -> pa.Array:
+        ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel().view(np.int64)))
+
     for batch in batches:
         for start in range(0, batch.num_rows, 2000):
             part = batch.slice(start, 2000)
             sizes, sets = np.zeros(part.num_rows, np.int64), np.zeros((part.num_rows, 2), np.uint64)
-            bands, bits = np.zeros((part.num_rows, BANDS), np.uint64), np.zeros((part.num_rows, 4), np.uint64)
+            bands, short = np.zeros((part.num_rows, BANDS), np.uint64), np.zeros((part.num_rows, 256), np.uint8)
             for i, text in enumerate(part.column(1).to_pylist()):
                 items = shingles(text, size, hashes)
                 if len(items):
                     coordinates = sketch(items)
                     sizes[i], sets[i] = len(items), (items.sum(), mix(items + np.uint64(1)).sum())
                     bands[i] = band_hashes(coordinates)
-                    bits[i] = np.packbits(np.append(mix(coordinates) & np.uint64(1), [0] * (256 - BINS)).astype(bool)).view(np.uint64)
-            ends = pa.array(np.arange(0, BANDS * (part.num_rows + 1), BANDS, dtype=np.int32))
-            lists = pa.ListArray.from_arrays(ends, pa.array(bands.ravel().view(np.int64)))
-            numbers = [pa.array(c) for c in (*sets.view(np.int64).T, *bits.view(np.int64).T)]
+                    short[i, :BINS] = mix(coordinates) & np.uint64(255)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(sizes), *numbers[:2], lists, *numbers[2:]], names)
+                [part.column(0), pa.array(sizes), *[pa.array(c) for c in sets.view(np.int64).T], lists(bands),
+                 lists(short.view(np.uint64))], ["doc_id", "n_shingles", "set_a", "set_b", "bands", "short"])
 
 
 def _set_rows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -133,16 +131,36 @@ def _set_rows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "items"])
 
 
-def _alike(pairs: DataFrame, bits: DataFrame) -> DataFrame:
-    """The pairs ``a`` and ``b`` whose bit sketches are close enough for a full comparison."""
+def _different(a: Column, b: Column) -> Column:
+    """Number of bytes in which two short sketches differ; each byte is folded into its lowest bit."""
+
+    def in_eight(x: Column, y: Column) -> Column:
+        bits = x.bitwiseXOR(y)
+        for by in (4, 2, 1):
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, by))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+
+    return F.aggregate(F.zip_with(a, b, in_eight), F.lit(0), lambda total, n: total + n)
+
+
+def _alike(pairs: DataFrame, short: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a`` and ``b`` that need a full comparison."""
     for side in "ab":
-        pairs = pairs.join(bits.select(F.col("rep").alias(side), *[F.col(f"bits{i}").alias(f"{side}{i}") for i in range(4)]), side)
-    return pairs.where(_different_bits("a", "b") <= MOST_DIFFERENT_BITS).select("a", "b")
+        pairs = pairs.join(short.select(
+            F.col("rep").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("short").alias(f"short_{side}")), side)
+    return pairs.where(_may_link(percent)).select("a", "b")
 
 
-def _different_bits(a: str, b: str):
-    return sum((F.bit_count(F.col(f"{a}{i}").bitwiseXOR(F.col(f"{b}{i}"))) for i in range(1, 4)),
-               F.bit_count(F.col(f"{a}0").bitwiseXOR(F.col(f"{b}0"))))
+def _may_link(percent: int) -> Column:
+    """Sets of too different size cannot be linked, and sets with too different sketches are not.
+
+    The coordinates that differ are five standard deviations above what linked sets show on
+    average, or fewer: at a similarity of 0.8, 82 of 252.
+    """
+    apart = 1 - percent / 100
+    most = BINS * apart + 5 * (BINS * apart * (1 - apart)) ** 0.5
+    sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    return sizes & (_different(F.col("short_a"), F.col("short_b")) <= int(most))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -153,6 +171,21 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(100 * common >= percent * (F.size("items_a") + F.size("items_b") - common)).select("a", "b")
 
 
+def _components_in_bands(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """``band``, ``rep`` and ``component`` of the bands that documents of several components share."""
+    placed = shared.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
+        "band", "rep", F.coalesce("component", "rep").alias("component"))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("smallest"), F.max("component").alias("last"))
+    return placed.join(mixed.where("smallest < last").drop("last"), "band")
+
+
+def _best_pairs(mixed: DataFrame) -> DataFrame:
+    """For each component, the pairs of a member and the head of a smaller component that share most bands."""
+    order = Window.partitionBy("component").orderBy(F.desc("count"), "a", "b")
+    pairs = mixed.where("component != smallest").groupBy("component", F.col("rep").alias("a"), F.col("smallest").alias("b")).count()
+    return pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= FIRST_PAIRS).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each document.
@@ -163,9 +196,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     document in links; rows with a NULL id are linked with none and kept, with a NULL component.
     Other columns play no part.
 
-    Equal sets are reduced to their smallest id first. Within a band, documents are compared
-    with the smallest one; only where that leaves several components are documents of different
-    components compared with each other.
+    Equal sets are reduced to their smallest id first. Each document is compared with the smallest
+    ones in its bands; then documents that share a band but are still in different components
+    are compared with each other.
     """
     python_tasks_ready(docs.sparkSession)
     rows = docs.select(column(docs, doc_id).cast("bigint").alias("doc_id"), column(docs, text).alias("text"))
@@ -177,31 +210,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     reps = worded.join(own, ["doc_id", "set_a", "set_b"], "left_semi").withColumnRenamed("doc_id", "rep")
 
     bands = reps.select("rep", F.explode("bands").alias("band"))
-    buckets = bands.groupBy("band").agg(F.min("rep").alias("leader"), F.max("rep").alias("last")).where("leader < last")
-    shared = stage_table(bands.join(buckets.drop("last"), "band"), "bands")
+    buckets = bands.groupBy("band").agg(F.min("rep").alias("first"), F.max("rep").alias("last")).where("first < last")
+    shared = stage_table(bands.join(buckets.select("band"), "band", "left_semi"), "bands")
     involved = shared.select(F.col("rep").alias("doc_id")).distinct()
-    bits = stage_table(reps.select("rep", "bits0", "bits1", "bits2", "bits3").join(
-        involved.withColumnRenamed("doc_id", "rep"), "rep", "left_semi").dropDuplicates(["rep"]), "bits")
+    short = stage_table(reps.select("rep", "n_shingles", "short").join(
+        involved.withColumnRenamed("doc_id", "rep"), "rep", "left_semi").dropDuplicates(["rep"]), "short-sketches")
     sets = stage_table(rows.join(involved, "doc_id", "left_semi").mapInArrow(
         lambda b: _set_rows(b, shingle_words), "doc_id bigint, items array<bigint>"), "sets")
 
-    closest = Window.partitionBy("a").orderBy(F.desc("count"), "b")
-    first = shared.where("rep != leader").groupBy(F.col("rep").alias("a"), F.col("leader").alias("b")).count()
-    first = first.withColumn("place", F.row_number().over(closest)).where(F.col("place") <= FIRST_LEADERS)
-    tried = stage_table(_alike(first, bits), "pairs")
+    nothing = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
+    first = _best_pairs(_components_in_bands(shared, nothing.toDF("node", "component")))
+    tried = stage_table(_alike(first, short, percent), "pairs")
     links = stage_table(_linked(tried, sets, percent), "links")
     found = connected_components(links)
 
-    placed = shared.select("band", "rep").join(found.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
-        "component", F.coalesce("component", "rep"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_rows = stage_table(placed.join(mixed.select("band"), "band", "left_semi").join(bits, "rep"), "open-bands")
+    open_rows = stage_table(_components_in_bands(shared, found).join(short, "rep"), "open-bands")
     a, b = (open_rows.select("band", F.col("rep").alias(s), F.col("component").alias(f"component_{s}"),
-                             *[F.col(f"bits{i}").alias(f"{s}{i}") for i in range(4)]) for s in "ab")
+                             F.col("n_shingles").alias(f"n_{s}"), F.col("short").alias(f"short_{s}")) for s in "ab")
     across = a.join(b, (a["band"] == b["band"]) & (F.col("component_a") > F.col("component_b"))
-                    & (_different_bits("a", "b") <= MOST_DIFFERENT_BITS)).select("a", "b").distinct()
-    across = across.join(tried, ["a", "b"], "left_anti")
-    found = connected_components(links.unionAll(_linked(across, sets, percent)))
+                    & _may_link(percent)).select("a", "b").distinct()
+    new = stage_table(_linked(across.join(tried, ["a", "b"], "left_anti"), sets, percent), "links")
+    if not new.isEmpty():
+        found = connected_components(links.unionAll(new))
 
     components = members.join(found.withColumnRenamed("node", "rep"), "rep", "left").select(
         "doc_id", "set_a", "set_b", F.coalesce("component", "rep").alias("component_id")).distinct()

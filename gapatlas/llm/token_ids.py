@@ -10,10 +10,11 @@ from __future__ import annotations
 import os
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: Distinct chunks whose ids a worker remembers before it starts afresh; longer chunks are not kept.
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 1_000_000
 LONGEST_REMEMBERED = 64
 
 
@@ -30,18 +31,30 @@ class ChunkEncoder:
         self._library = Tokenizer.from_file(vocabulary)
         self._library.no_truncation()
         self._library.no_padding()
+        special = {t.content: i for i, t in self._library.get_added_tokens_decoder().items() if t.special}
+        self._special = tuple(special)
+        self._between = next(iter(special.items()), None)
         self._known: dict[str, bytes] = {}
 
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """Many chunks in one text, set apart by a special token, as each call of the library has its price."""
+        if self._between is None or any(s in c for c in chunks for s in self._special):
+            return [np.array(e.ids, "<u4").tobytes() for e in self._library.encode_batch_fast(chunks, add_special_tokens=False)]
+        mark, mark_id = self._between
+        ids = np.array(self._library.encode(mark.join(chunks), add_special_tokens=False).ids, "<u4")
+        ends = [*np.flatnonzero(ids == mark_id).tolist(), len(ids)]
+        data, starts = ids.tobytes(), [0, *(e + 1 for e in ends)]
+        return [data[4 * a:4 * b] for a, b in zip(starts, ends, strict=False)]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for a NULL or empty one."""
         chunks = [(t or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         if len(self._known) > REMEMBERED_CHUNKS:
             self._known.clear()
         new = list(set().union(*chunks).difference(self._known)) if chunks else []
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for chunk, found in zip(part, self._library.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self._known[chunk] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+        for start in range(0, len(new), 500):
+            part = new[start:start + 500]
+            self._known.update(zip(part, self._encode_chunks(part), strict=True))
         encoded = [b"".join(map(self._known.__getitem__, c)) for c in chunks]
         for chunk in new:
             if len(chunk) > LONGEST_REMEMBERED:
