@@ -135,7 +135,3 @@ def regular_polygon(x: Column, y: Column, radius: float = defaults.BUFFER_RADIUS
     offsets.append(offsets[0])
     verts = [F.struct((x + F.lit(dx)).alias("x"), (y + F.lit(dy)).alias("y")) for dx, dy in offsets]
     return F.array(F.array(F.array(*verts)))
-
-
-def regular_polygon_area(radius: float = defaults.BUFFER_RADIUS_FT, segments: int = defaults.BUFFER_SEGMENTS) -> float:
-    return 0.5 * segments * radius * radius * math.sin(2 * math.pi / segments)

@@ -9,11 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed decimal number: digits with at most one point.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # An optionally signed whole number.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A GTFS service time H:M:S, each part one or more digits.
-CLOCK_TEXT = r"^[0-9]+:[0-9]+:[0-9]+$"
+CLOCK_TEXT = r"^[0-9]+:[0-9]+:[0-9]+\z"
 
 
 def col_of(c: Column | str) -> Column:
@@ -30,11 +30,6 @@ def round_half_even(c: Column | str, digits: int) -> Column:
     return F.rint(col_of(c) * F.lit(scale)) / F.lit(scale)
 
 
-def nan_to_null(c: Column | str) -> Column:
-    c = col_of(c)
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
-
-
 def decimal_or_null(c: Column | str) -> Column:
     """Text to double when it is a plain decimal number, else NULL."""
     c = col_of(c)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gapatlas import defaults, storage
 from gapatlas.functions import geometry as geo
-from gapatlas.functions.numeric import DECIMAL_TEXT, round_half_even, strict_decimal
+from gapatlas.functions.numeric import DECIMAL_TEXT, round_half_even, strict_decimal, trim_space
 from gapatlas.functions.projection import CA_ZONE5_FT
 from gapatlas.operators import census, coverage, graph, nearest, overlay, report, schedule, tracts
 from gapatlas.plans import pipeline
@@ -117,6 +117,25 @@ def acs_csv_scan(spark: SparkSession, d: str) -> DataFrame:
     return vehicle_table(spark, d)
 
 
+def census_validation_report(spark: SparkSession, d: str, vintage: int = defaults.VINTAGE) -> DataFrame:
+    """Per county, how well census rows and tract boundaries of a vintage fit together."""
+    payloads = _payloads(spark, d).where(F.col("vintage") == vintage)
+    rejected = payloads.groupBy(F.concat("state", "county").alias("county_fips")).agg(
+        F.count_if(census_src.verdict(F.col("status"), F.col("body")) != census_src.VERDICT_OK).alias("rejected_payloads"))
+    negative = (F.col("total_households") < 0) | (F.col("zero_veh_households") < 0)
+    counted = _vehicles(spark, d, vintage).where("GEOID IS NOT NULL").groupBy("GEOID").agg(
+        F.count("pct_zero_veh").alias("shares"), F.max(F.coalesce(negative, F.lit(False))).alias("negative"))
+    bounded = _tract_table(spark, d, vintage).where("GEOID IS NOT NULL").select("GEOID", F.lit(True).alias("bounded")).distinct()
+    both = counted.join(bounded, "GEOID", "full")
+    known, drawn = F.col("shares").isNotNull(), F.col("bounded").isNotNull()
+    fit = both.groupBy(F.left("GEOID", F.lit(5)).alias("county_fips")).agg(
+        F.count_if(known & drawn).alias("matched"), F.count_if(known & ~drawn).alias("census_only"),
+        F.count_if(~known & drawn).alias("boundary_only"),
+        F.count_if(drawn & (F.col("shares") == 0)).alias("no_share"), F.count_if(F.col("negative")).alias("negative_counts"))
+    counts = ("rejected_payloads", "matched", "census_only", "boundary_only", "no_share", "negative_counts")
+    return rejected.join(fit, "county_fips", "full").select("county_fips", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+
+
 def tract_row_count(spark: SparkSession, d: str) -> DataFrame:
     """Data rows of the payload each request key would use."""
     return census_src.payload_row_counts(_payloads(spark, d))
@@ -233,6 +252,18 @@ def stop_trip_count_approx(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def stop_trip_count_exact(spark: SparkSession, d: str) -> DataFrame:
+    """Exact distinct trips per stop beside the one-pass estimate, with its error in percent.
+
+    Distinct (stop, trip) rows are made first, so the trips of a busy stop are spread over tasks.
+    """
+    each = tables.gtfs_stop_times(spark, d).select("feed", "stop_id", "trip_id").distinct()
+    exact = each.groupBy("feed", "stop_id").agg(F.count("trip_id").alias("trips"))
+    return exact.join(stop_trip_count_approx(spark, d), ["feed", "stop_id"]).select(
+        "feed", "stop_id", "trips", "trips_approx",
+        ((F.col("trips_approx") - F.col("trips")) / F.col("trips") * 100).alias("error_pct"))
+
+
 def peak_window_filter(spark: SparkSession, d: str) -> DataFrame:
     """Stop times of known trips arriving in a peak window."""
     return _peak(spark, d)
@@ -348,7 +379,7 @@ def stop_coordinate_cast(spark: SparkSession, d: str) -> DataFrame:
 def stop_points(spark: SparkSession, d: str) -> DataFrame:
     """Longitude/latitude points of stops whose coordinates are numbers (srid 4326)."""
     stops = tables.gtfs_stops(spark, d)
-    lat, lon = F.trim("stop_lat"), F.trim("stop_lon")
+    lat, lon = trim_space("stop_lat"), trim_space("stop_lon")
     ok = stops.filter(lat.rlike(DECIMAL_TEXT) & lon.rlike(DECIMAL_TEXT))
     return ok.select("feed", "stop_id", lon.cast("double").alias("x"), lat.cast("double").alias("y"),
                      F.lit(defaults.SRID_WGS84).alias("srid"))

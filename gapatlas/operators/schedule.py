@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from gapatlas import defaults
 from gapatlas.functions.numeric import round_half_even, strict_decimal
 from gapatlas.sources.gtfs import distinct_by_trip, split_stop_times, typed_rows
+from gapatlas.storage import stage_table
 
 GROUP = ["feed", "stop_id", "route_id"]
 
@@ -193,22 +194,19 @@ def high_frequency_stops(stops: DataFrame, stop_times: DataFrame, trips: DataFra
     )
 
 
-def arrival_positions(peak: DataFrame, partitions: int | None = None) -> DataFrame:
+def arrival_positions(peak: DataFrame) -> DataFrame:
     """Peak arrivals in (feed, stop_id, route_id NULLs last, arrival_sec) order, numbered from 1.
 
-    Range-partitioned sort; each partition numbers its rows locally and adds
-    the row count of all earlier partitions (one small row per partition).
+    Rows are dealt to sorted ranges and written once with their range and their place in it;
+    the number of rows in earlier ranges is then added to each.
     """
     order = [F.col("feed").asc(), F.col("stop_id").asc(), F.col("route_id").asc_nulls_last(), F.col("arrival_sec").asc()]
-    base = peak.select("feed", "stop_id", "route_id", "arrival_sec")
-    n = partitions or base.sparkSession.sparkContext.defaultParallelism
-    ranged = base.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = local.groupBy("_part").agg(F.max("_local").alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("_off"),
-    )
-    return local.join(F.broadcast(offsets), "_part").select(
-        (F.col("_off") + F.col("_local")).cast("bigint").alias("position"), "feed", "stop_id", "route_id", "arrival_sec"
+    in_range = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    ranged = stage_table(
+        peak.select("feed", "stop_id", "route_id", "arrival_sec").repartitionByRange(*order).sortWithinPartitions(*order)
+        .select("*", F.spark_partition_id().alias("range"), in_range.alias("place")), "arrival-order")
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("range").count().select("range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    return ranged.join(F.broadcast(offsets), "range").select(  # one row for each range
+        (F.col("before") + F.col("place") + 1).alias("position"), "feed", "stop_id", "route_id", "arrival_sec"
     )

@@ -10,6 +10,8 @@ stay as they were.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from gapatlas.sources import tables
 
 VEHICLE_STORE_SCHEMA = (
     "GEOID string, NAME string, total_households bigint, zero_veh_households bigint, pct_zero_veh double, "
-    "fetch_id bigint, received_at timestamp, vintage int, req_state string, req_county string"
+    "no_tracts boolean, fetch_id bigint, received_at timestamp, vintage int, req_state string, req_county string"
 )
 VEHICLE_PARTS = ["vintage", "req_state", "req_county"]
 
@@ -39,16 +41,23 @@ def write_vehicle_store(payloads: DataFrame, path: str, vintage: int = defaults.
 
 
 def read_vehicle_store(spark: SparkSession, path: str) -> DataFrame:
+    """The stored tract rows."""
+    return _vehicle_store(spark, path).where("no_tracts IS NULL").drop("no_tracts")
+
+
+def _vehicle_store(spark: SparkSession, path: str) -> DataFrame:
+    """All stored rows: those of tracts, and one with ``no_tracts`` for each county whose latest payload lists none."""
     return spark.read.schema(VEHICLE_STORE_SCHEMA).option("basePath", path).parquet(path)
 
 
 def merge_payloads(spark: SparkSession, path: str, later: DataFrame, vintage: int = defaults.VINTAGE) -> int:
     """Replace the rows of every county whose latest valid payload is in ``later``.
 
+    A payload without tracts leaves its county without any.
     Returns the number of counties replaced.  Merging the same batch again
     finds nothing newer and writes nothing.
     """
-    current = read_vehicle_store(spark, path).select(
+    current = _vehicle_store(spark, path).select(
         "vintage", "req_state", "req_county", F.col("fetch_id").alias("cur_id"), F.col("received_at").alias("cur_at")
     ).distinct()
     winners = census_src.current_payloads(later, vintage).withColumnRenamed("state", "req_state").withColumnRenamed("county", "req_county")
@@ -59,7 +68,8 @@ def merge_payloads(spark: SparkSession, path: str, later: DataFrame, vintage: in
     ).drop("cur_id", "cur_at")
     keep = ("fetch_id", "received_at", "vintage", "req_state", "req_county")
     rows = census.vehicle_rows(census_src.json_rows(newer, keep=keep)).select(*census.VEHICLE_COLUMNS, *keep)
-    rows = storage.cut_lineage(rows)
+    empty = newer.select(*keep, F.lit(True).alias("no_tracts")).join(rows.select(*VEHICLE_PARTS).distinct(), VEHICLE_PARTS, "left_anti")
+    rows = storage.stage_table(rows.unionByName(empty, allowMissingColumns=True), "merged-vehicles")
     replaced = rows.select(*VEHICLE_PARTS).distinct().count()
     if replaced:
         _dynamic_overwrite(rows, path, VEHICLE_PARTS)
@@ -69,6 +79,10 @@ def merge_payloads(spark: SparkSession, path: str, later: DataFrame, vintage: in
 # ---------------------------------------------------------------- one feed's frequent stops
 
 
+FREQUENT_STORE_SCHEMA = (
+    "stop_id string, stop_lat double, stop_lon double, min_headway_sec bigint, min_headway_min double, "
+    "x double, y double, feed string"
+)
 FREQUENT_STORE_COLUMNS = ["stop_id", "stop_lat", "stop_lon", "min_headway_sec", "min_headway_min", "x", "y"]
 
 
@@ -81,7 +95,12 @@ def replace_feed(spark: SparkSession, data_dir: str, path: str, feed: str) -> No
     stops, trips, stop_times = (tables.gtfs_stops(spark, data_dir), tables.gtfs_trips(spark, data_dir),
                                 tables.gtfs_stop_times(spark, data_dir))
     fresh = schedule.high_frequency_stops(stops, stop_times, trips, feeds=[feed])
-    fresh.select(*FREQUENT_STORE_COLUMNS).write.mode("overwrite").parquet(f"{path}/feed={feed}")
+    fresh.select(*FREQUENT_STORE_COLUMNS).write.mode("overwrite").parquet(f"{path}/feed={quote(feed, safe=' ')}")
+
+
+def read_frequent_store(spark: SparkSession, path: str) -> DataFrame:
+    """The stored frequent stops; feed names are text, also those that look like numbers."""
+    return spark.read.schema(FREQUENT_STORE_SCHEMA).parquet(path)
 
 
 # ---------------------------------------------------------------- coverage update

@@ -13,6 +13,7 @@ never read.  Reading stage tables back also cuts the lineage between stages.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from dataclasses import dataclass, field
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from gapatlas import defaults, storage
 from gapatlas.operators import census, coverage, report, schedule, tracts
 from gapatlas.sources import boundaries, gtfs, tables
+from gapatlas.sources.geo_io import require_same_srid
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +32,7 @@ SUMMARY_SCHEMA = (
     "classification string, tract_count bigint, total_households bigint, zero_veh_households bigint, "
     "pct_of_total_tracts double"
 )
+INPUT_TABLES = (tables.CENSUS_PAYLOADS, tables.TRACT_SHAPES, tables.GTFS_STOPS, tables.GTFS_TRIPS, tables.GTFS_STOP_TIMES)
 CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -46,8 +49,9 @@ class Params:
     feeds: tuple | None = field(default=None)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    out = df.coalesce(1) if single_file else df
+def write_csv(df: DataFrame, path: str, sorted_by: str | None = None) -> None:
+    """Save as CSV; with ``sorted_by``, as one file whose rows are in that order (for small reports)."""
+    out = df.coalesce(1).sortWithinPartitions(sorted_by) if sorted_by else df
     w = out.write.mode("overwrite")
     for k, v in CSV_OPTIONS.items():
         w = w.option(k, v)
@@ -126,6 +130,7 @@ class Stages:
     # Stage 4: tracts + frequent stops -> desert share per tract (original tract geometry kept).
     def coverage(self) -> DataFrame:
         def build():
+            require_same_srid(self.tracts(), self.frequent_stops())
             return coverage.tract_coverage(self.tracts(), self.frequent_stops(), self.p.radius_ft, self.p.segments,
                                            self.p.cell_ft)
 
@@ -137,15 +142,17 @@ class Stages:
     # Stage 5: the summary, one CSV file sorted by class.
     def summary(self) -> DataFrame:
         path = self._stage("summary", lambda: report.class_summary(self.classified()),
-                           lambda df, p: write_csv(df, p, single_file=True))
+                           lambda df, p: write_csv(df, p, sorted_by="classification"))
         return read_csv(self.spark, path, SUMMARY_SCHEMA)
 
 
 def restart_dir(spark: SparkSession, data_dir: str, params: Params = Params()) -> str:
-    """A stable output folder for one (inputs, parameters) pair, so a rerun resumes it."""
-    import hashlib
+    """The output folder of an analysis: the same for equal inputs and parameters, in any session.
 
-    key = hashlib.sha1(f"{data_dir.rstrip('/')}|{params!r}".encode()).hexdigest()[:16]
+    Names, sizes and times of the input files are part of it, so changed input starts afresh.
+    """
+    files = [storage.file_versions(spark, f"{data_dir.rstrip('/')}/{t}.parquet") for t in INPUT_TABLES]
+    key = hashlib.sha1(repr((data_dir.rstrip("/"), params, files)).encode()).hexdigest()[:16]
     return f"{storage.shared_dir(spark)}/gapatlas/analysis-restart/{key}"
 
 

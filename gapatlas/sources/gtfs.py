@@ -143,14 +143,14 @@ def check_feeds(inventory: DataFrame) -> None:
 
 def validation_report(stops: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Data-quality counts per feed of the stop-time table."""
-    raw = stop_times.groupBy("feed").agg(F.count(F.lit(1)).alias("rows"))
-    distinct = stop_times.dropDuplicates(STOP_TIME_KEY).select("feed", "trip_id", "stop_id", "arrival_time")
+    # Rows of one key are copies, so its other columns may join the grouping; copies are counted on the way.
+    distinct = stop_times.groupBy(*STOP_TIME_KEY, "stop_id", "arrival_time").agg(F.count(F.lit(1)).alias("copies"))
     trip_keys = trips.select("feed", "trip_id").distinct().withColumn("_trip", F.lit(True))
     stop_keys = stops.select("feed", "stop_id").distinct().withColumn("_stop", F.lit(True))
     arr_sec = clock_seconds("arrival_time")
     flagged = distinct.join(trip_keys, ["feed", "trip_id"], "left").join(stop_keys, ["feed", "stop_id"], "left")
     per_feed = flagged.groupBy("feed").agg(
-        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(F.col("copies") - 1).alias("repeated_rows"),
         F.count_if(F.col("_trip").isNull()).alias("orphan_rows"),
         F.count_if(F.col("_stop").isNull()).alias("unknown_stop_rows"),
         F.count_if(F.col("arrival_time").isNull()).alias("null_arrivals"),
@@ -159,11 +159,10 @@ def validation_report(stops: DataFrame, trips: DataFrame, stop_times: DataFrame)
     )
     null_routes = trips.groupBy("feed").agg(F.count_if(F.col("route_id").isNull()).alias("null_route_trips"))
     return (
-        raw.join(per_feed, "feed")
-        .join(null_routes, "feed", "left")
+        per_feed.join(null_routes, "feed", "left")
         .select(
             "feed",
-            (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
+            "repeated_rows",
             "orphan_rows",
             "unknown_stop_rows",
             "null_arrivals",

@@ -42,6 +42,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_versions(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and modification time of the files at ``path``, by name."""
+    fs, p = _fs_path(spark, path)
+    found = fs.listStatus(p)
+    return sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in found)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when the table at ``path`` was written to the end (its commit marker exists)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
