@@ -26,6 +26,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Up to this many different repeated windows are looked up one by one; beyond it, windows are sorted with their places.
 FEW_REPEATS = 16
+#: Rules are learned from at most this many labelled documents, chosen by a hash of their id.
+TRAINING_DOCUMENTS = 20_000
 WINDOW = 3
 
 def _share(part: str, of: str) -> Callable[[Column], Column]:
@@ -204,13 +206,14 @@ def _base_failed(c: Column) -> Column:
     return (c["n_words"] < MIN_WORDS) | (100 * c["n_repeat_words"] > MAX_REPEATED_PERCENT * c["n_words"])
 
 
-def labelled_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``counts`` and ``bad`` of labelled documents that the base rule passes.
+def labelled_counts(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """``counts`` and ``bad`` of up to ``most`` labelled documents, those that the base rule passes.
 
     A fifth of the documents, by the CRC-32 of their id, is held out.
     """
     known = labels.where("quality IS NOT NULL AND crc32(CAST(doc_id AS STRING)) % 5 != 0").select(
         F.col("doc_id").alias("labelled"), (F.col("quality") == 0).alias("bad"))
+    known = known.orderBy(F.xxhash64("labelled"), "labelled", "bad").limit(most)
     texts = docs.select(column(docs, "doc_id").alias("doc_id"), column(docs, "text").alias("text"))
     return texts.join(known, F.col("doc_id") == F.col("labelled")).select(
         text_counts(F.col("text")).alias("counts"), "bad").where(~_base_failed(F.col("counts")))
