@@ -30,6 +30,8 @@ BANDS, BAND_ROWS = 42, 6
 BINS = BANDS * BAND_ROWS
 #: A document is first compared with so many of the smallest documents in its bands.
 FIRST_PAIRS = 2
+#: A set's items fall into so many bits; each bit tells whether an odd number of them did.
+PARITY_BITS = 1024
 REMEMBERED_WORDS = 400_000
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -95,7 +97,13 @@ def band_hashes(coordinates: np.ndarray) -> np.ndarray:
     return value
 
 
-SKETCHES = ("doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, short array<bigint>")
+def parity(items: np.ndarray) -> np.ndarray:
+    """The parity bits of a set, packed into bytes; two sets differ in as many items as their bits do, or more."""
+    return np.packbits(np.bincount((items % np.uint64(PARITY_BITS)).astype(np.intp), minlength=PARITY_BITS) & 1)
+
+
+SKETCHES = ("doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, short array<bigint>, "
+            "parity array<bigint>")
 
 
 def _sketch_rows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -110,6 +118,7 @@ def _sketch_rows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Re
             part = batch.slice(start, 2000)
             sizes, sets = np.zeros(part.num_rows, np.int64), np.zeros((part.num_rows, 2), np.uint64)
             bands, short = np.zeros((part.num_rows, BANDS), np.uint64), np.zeros((part.num_rows, 256), np.uint8)
+            odd = np.zeros((part.num_rows, PARITY_BITS // 8), np.uint8)
             for i, text in enumerate(part.column(1).to_pylist()):
                 items = shingles(text, size, hashes)
                 if len(items):
@@ -117,9 +126,11 @@ def _sketch_rows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Re
                     sizes[i], sets[i] = len(items), (items.sum(), mix(items + np.uint64(1)).sum())
                     bands[i] = band_hashes(coordinates)
                     short[i, :BINS] = mix(coordinates) & np.uint64(255)
+                    odd[i] = parity(items)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(sizes), *[pa.array(c) for c in sets.view(np.int64).T], lists(bands),
-                 lists(short.view(np.uint64))], ["doc_id", "n_shingles", "set_a", "set_b", "bands", "short"])
+                 lists(short.view(np.uint64)), lists(odd.view(np.uint64))],
+                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "short", "parity"])
 
 
 def _set_rows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -146,21 +157,28 @@ def _different(a: Column, b: Column) -> Column:
 def _alike(pairs: DataFrame, short: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a`` and ``b`` that need a full comparison."""
     for side in "ab":
-        pairs = pairs.join(short.select(
-            F.col("rep").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("short").alias(f"short_{side}")), side)
+        pairs = pairs.join(short.select(F.col("rep").alias(side), *_side(side)), side)
     return pairs.where(_may_link(percent)).select("a", "b")
 
 
+def _side(side: str) -> list[Column]:
+    """What ``_may_link`` needs of one document of a pair."""
+    return [F.col("n_shingles").alias(f"n_{side}"), F.col("short").alias(f"short_{side}"), F.col("parity").alias(f"parity_{side}")]
+
+
 def _may_link(percent: int) -> Column:
-    """Sets of too different size cannot be linked, and sets with too different sketches are not.
+    """Sets of too different size or parity bits cannot be linked, and sets with too different sketches are not.
 
+    Linked sets differ in at most (100 - percent) / (100 + percent) of their summed sizes.
     The coordinates that differ are five standard deviations above what linked sets show on
     average, or fewer: at a similarity of 0.8, 82 of 252.
     """
     apart = 1 - percent / 100
     most = BINS * apart + 5 * (BINS * apart * (1 - apart)) ** 0.5
     sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    return sizes & (_different(F.col("short_a"), F.col("short_b")) <= int(most))
+    odd = [F.bit_count(F.get("parity_a", F.lit(i)).bitwiseXOR(F.get("parity_b", F.lit(i)))) for i in range(PARITY_BITS // 64)]
+    near = (100 + percent) * sum(odd[1:], odd[0]) <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return sizes & near & (_different(F.col("short_a"), F.col("short_b")) <= int(most))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -213,7 +231,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     buckets = bands.groupBy("band").agg(F.min("rep").alias("first"), F.max("rep").alias("last")).where("first < last")
     shared = stage_table(bands.join(buckets.select("band"), "band", "left_semi"), "bands")
     involved = shared.select(F.col("rep").alias("doc_id")).distinct()
-    short = stage_table(reps.select("rep", "n_shingles", "short").join(
+    short = stage_table(reps.select("rep", "n_shingles", "short", "parity").join(
         involved.withColumnRenamed("doc_id", "rep"), "rep", "left_semi").dropDuplicates(["rep"]), "short-sketches")
     sets = stage_table(rows.join(involved, "doc_id", "left_semi").mapInArrow(
         lambda b: _set_rows(b, shingle_words), "doc_id bigint, items array<bigint>"), "sets")
@@ -226,7 +244,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 
     open_rows = stage_table(_components_in_bands(shared, found).join(short, "rep"), "open-bands")
     a, b = (open_rows.select("band", F.col("rep").alias(s), F.col("component").alias(f"component_{s}"),
-                             F.col("n_shingles").alias(f"n_{s}"), F.col("short").alias(f"short_{s}")) for s in "ab")
+                             *_side(s)) for s in "ab")
     across = a.join(b, (a["band"] == b["band"]) & (F.col("component_a") > F.col("component_b"))
                     & _may_link(percent)).select("a", "b").distinct()
     new = stage_table(_linked(across.join(tried, ["a", "b"], "left_anti"), sets, percent), "links")

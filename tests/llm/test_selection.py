@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapatlas.llm.license_scan import STATEMENTS, find_licenses
-from gapatlas.llm.near_duplicates import near_duplicates, sketch
+from gapatlas.llm.near_duplicates import near_duplicates, parity, sketch
 from gapatlas.llm.nearest_vectors import distances, nearest_vectors
 from gapatlas.llm.quality_rules import document_quality, labelled_counts, learn_rules, quality, text_counts
 from gapatlas.llm.sharding import assign_shards
@@ -153,6 +153,16 @@ def test_sketches_agree_as_often_as_sets_overlap():
     assert abs(np.mean(shares) - 0.8) < 0.02
 
 
+def test_parity_bits_never_overstate_a_difference():
+    rng = np.random.default_rng(3)
+    for size in (1, 50, 5000):
+        items = np.unique(rng.integers(0, 2**63, 2 * size, dtype=np.uint64))
+        a, b = items[:size], items[size // 2:]
+        apart = len(np.setxor1d(a, b))
+        assert np.bitwise_count(parity(a) ^ parity(b)).sum() <= apart
+        assert not (parity(a) ^ parity(a)).any()
+
+
 def test_licenses_are_found_anywhere_in_a_text(spark, odd):
     filler = "some other words that say nothing of rights " * 20
     rows = [(i, f"{filler[:40 * i]} {s.upper()}. {filler}") for i, s in enumerate(STATEMENTS.values())]
