@@ -329,6 +329,22 @@ def high_frequency_stops(spark: SparkSession, d: str) -> DataFrame:
     return _stage_tables(spark, d).frequent_stops().drop("srid")
 
 
+def gtfs_calendar_frequency(spark: SparkSession, d: str, limit_min: float = defaults.FREQUENT_MINUTES) -> DataFrame:
+    """Frequent stops of each service date, so that weekday and weekend trips are not pooled."""
+    stops, trips, stop_times = _gtfs(spark, d)
+    dates = gtfs.service_dates(tables.table(spark, d, "gtfs_calendar"))
+    return schedule.frequent_stops_by_date(stops, stop_times, trips, dates, limit_min)
+
+
+def text_feed_frequent_stops(spark: SparkSession, folders: dict[str, str],
+                             limit_min: float = defaults.FREQUENT_MINUTES) -> DataFrame:
+    """Frequent stops of timetable feeds given as folders of text files, by feed name."""
+    t = gtfs.read_text_feeds(spark, folders)
+    gtfs.check_feeds(gtfs.feed_inventory(t["stops"], t["trips"], t["stop_times"], strict=False))
+    frequent = schedule.frequent_filter(schedule.stop_min_headways(schedule.peak_arrivals(t["stop_times"], t["trips"])), limit_min)
+    return schedule.frequent_stop_records(t["stops"], frequent)
+
+
 def headway_threshold_sweep(spark: SparkSession, d: str, limits=(5, 10, 15, 20, 30)) -> DataFrame:
     """Frequent stops per feed under several headway limits."""
     stop_min = schedule.stop_min_headways(_peak(spark, d))

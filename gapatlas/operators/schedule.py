@@ -42,7 +42,7 @@ def headway_minutes(sec: Column) -> Column:
 
 
 def peak_arrivals(stop_times: DataFrame, trips: DataFrame, windows=defaults.PEAK_WINDOWS,
-                  feeds: list[str] | None = None) -> DataFrame:
+                  feeds: list[str] | None = None, trip_columns: tuple[str, ...] = ("route_id",)) -> DataFrame:
     """Typed stop times of known trips arriving inside a peak window, with their route.
 
     Malformed rows are set aside (as in ingest) and repeated rows count once.
@@ -53,9 +53,9 @@ def peak_arrivals(stop_times: DataFrame, trips: DataFrame, windows=defaults.PEAK
         trips = trips.filter(F.col("feed").isin(feeds))
     rows = typed_rows(stop_times).filter(in_windows(F.col("arrival_sec"), windows))
     peak = distinct_by_trip(rows.select("feed", "trip_id", "stop_sequence", "stop_id", "arrival_sec"))
-    trip_routes = trips.select("feed", "trip_id", "route_id")
+    trip_routes = trips.select("feed", "trip_id", *trip_columns)
     return peak.join(trip_routes, ["feed", "trip_id"], "inner").select(
-        "feed", "trip_id", "stop_sequence", "stop_id", "route_id", "arrival_sec"
+        "feed", "trip_id", "stop_sequence", "stop_id", *trip_columns, "arrival_sec"
     )
 
 
@@ -118,6 +118,12 @@ def arrival_headways(peak: DataFrame) -> DataFrame:
     )
 
 
+def _best_gap(arrivals: Column, secs: Column) -> Column:
+    """Smallest gap between sorted distinct seconds, 0 if more arrivals than seconds, NULL for a single arrival."""
+    gaps = F.zip_with(F.slice(secs, 2, F.greatest(F.size(secs) - 1, F.lit(1))), secs, lambda b, a: b - a)
+    return F.when(arrivals > F.size(secs), F.lit(0)).when(F.size(secs) > 1, F.array_min(F.slice(gaps, 1, F.size(secs) - 1)))
+
+
 def route_min_headways(peak: DataFrame) -> DataFrame:
     """Per (feed, stop, route): peak arrival count and smallest headway (0 when two share a second).
 
@@ -131,12 +137,7 @@ def route_min_headways(peak: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("peak_arrivals"),
         F.array_sort(F.collect_set("arrival_sec")).alias("_secs"),
     )
-    secs = F.col("_secs")
-    gaps = F.zip_with(F.slice(secs, 2, F.greatest(F.size(secs) - 1, F.lit(1))), secs, lambda b, a: b - a)
-    best = (
-        F.when(F.col("peak_arrivals") > F.size(secs), F.lit(0))
-        .when(F.size(secs) > 1, F.array_min(F.slice(gaps, 1, F.size(secs) - 1)))
-    )
+    best = _best_gap(F.col("peak_arrivals"), F.col("_secs"))
     return per.select(
         *GROUP,
         F.col("peak_arrivals").cast("bigint"),
@@ -194,6 +195,30 @@ def high_frequency_stops(stops: DataFrame, stop_times: DataFrame, trips: DataFra
     )
 
 
+def frequent_stops_by_date(stops: DataFrame, stop_times: DataFrame, trips: DataFrame, dates: DataFrame,
+                           limit_min: float = defaults.FREQUENT_MINUTES, windows=defaults.PEAK_WINDOWS) -> DataFrame:
+    """Frequent stops of each date, from the trips whose service runs on it (``dates``: feed, service_id, service_date).
+
+    Dates with the same services share one timetable, named by the first of them, so headways are
+    taken once for each timetable. Arrivals are counted per service and second before they are
+    copied to the timetables that include the service.
+    """
+    by_date = dates.groupBy("feed", "service_date").agg(F.array_sort(F.collect_set("service_id")).alias("services"))
+    timetables = stage_table(by_date.groupBy("feed", "services").agg(
+        F.min("service_date").alias("timetable"), F.collect_list("service_date").alias("dates")), "timetables")
+    peak = peak_arrivals(stop_times, trips, windows, trip_columns=("route_id", "service_id"))
+    arrivals = peak.where("route_id IS NOT NULL").groupBy(*GROUP, "service_id", "arrival_sec").agg(F.count(F.lit(1)).alias("arrivals"))
+    running = timetables.select("feed", "timetable", F.explode("services").alias("service_id"))
+    per_route = arrivals.join(running, ["feed", "service_id"]).groupBy(*GROUP, "timetable").agg(
+        F.sum("arrivals").alias("arrivals"), F.array_sort(F.collect_set("arrival_sec")).alias("secs"))
+    best = per_route.groupBy("feed", "timetable", "stop_id").agg(
+        F.min(_best_gap(F.col("arrivals"), F.col("secs"))).cast("bigint").alias("min_headway_sec"))
+    frequent = frequent_filter(best.withColumn("min_headway_min", headway_minutes(F.col("min_headway_sec"))), limit_min)
+    known = frequent.join(stops.select("feed", "stop_id"), ["feed", "stop_id"], "left_semi")
+    return known.join(timetables.select("feed", "timetable", F.explode("dates").alias("service_date")), ["feed", "timetable"]).select(
+        "feed", "service_date", "stop_id", "min_headway_sec", "min_headway_min")
+
+
 def arrival_positions(peak: DataFrame) -> DataFrame:
     """Peak arrivals in (feed, stop_id, route_id NULLs last, arrival_sec) order, numbered from 1.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapatlas.functions.numeric import clock_is_valid, clock_seconds, trim_space
@@ -17,6 +17,48 @@ from gapatlas.functions.numeric import clock_is_valid, clock_seconds, trim_space
 log = logging.getLogger(__name__)
 
 STOP_TIME_KEY = ["feed", "trip_id", "stop_sequence"]
+#: The columns of a feed's text files that the analysis reads.
+FEED_FILES = {
+    "stops": ["stop_id", "stop_name", "stop_lat", "stop_lon"],
+    "trips": ["trip_id", "route_id", "service_id"],
+    "stop_times": ["trip_id", "stop_id", "stop_sequence", "arrival_time", "departure_time"],
+}
+WEEKDAYS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
+
+
+def read_text_feeds(spark: SparkSession, folders: dict[str, str], line_breaks: bool = True) -> dict[str, DataFrame]:
+    """``stops``, ``trips`` and ``stop_times`` of timetable feeds, from each feed's folder of text files.
+
+    Every file is read under its own header, so the order of columns may differ; a column that a
+    file lacks is NULL, and so is an empty field. All fields stay text. Without ``line_breaks``
+    inside quoted fields, Spark can split large files between tasks.
+    """
+    def read(name: str, feed: str, folder: str) -> DataFrame:
+        rows = spark.read.csv(f"{folder.rstrip('/')}/{name}.txt", header=True, quote='"', escape='"', multiLine=line_breaks)
+        there = [c for c in FEED_FILES[name] if c in rows.columns]
+        return rows.select(F.lit(feed).alias("feed"), *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in there])
+
+    def whole(name: str) -> DataFrame:
+        every = spark.createDataFrame([], ", ".join(f"{c} string" for c in ["feed", *FEED_FILES[name]]))
+        return union_feeds([every, *[read(name, feed, folder) for feed, folder in sorted(folders.items())]])
+
+    return {name: whole(name) for name in FEED_FILES}
+
+
+def service_dates(calendar: DataFrame) -> DataFrame:
+    """``feed``, ``service_id`` and ``service_date`` for each date on which a service runs.
+
+    A service runs from its start to its end date, on weekdays marked '1'. One with a date that
+    is not eight digits, or not in the calendar, never runs.
+    """
+    def day(name: str) -> F.Column:
+        dashed = F.regexp_replace(name, r"\A(\d{4})(\d{2})(\d{2})\z", "$1-$2-$3")
+        return F.when(F.col(name).rlike(r"\A[0-9]{8}\z"), dashed.try_cast("date"))
+
+    spans = calendar.select("feed", "service_id", F.array(*WEEKDAYS).alias("runs"), day("start_date").alias("start"),
+                            day("end_date").alias("end")).where("start <= end")
+    dates = spans.select("feed", "service_id", "runs", F.explode(F.sequence("start", "end")).alias("service_date"))
+    return dates.where(F.get("runs", F.weekday("service_date")) == "1").select("feed", "service_id", "service_date").distinct()
 
 
 def well_formed(time_text) -> F.Column:

@@ -14,7 +14,7 @@ import pytest
 from gapatlas.session import local_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-RAW_TABLES = ("census_payloads", "tract_shapes", "gtfs_stops", "gtfs_trips", "gtfs_stop_times")
+RAW_TABLES = ("census_payloads", "tract_shapes", "gtfs_stops", "gtfs_trips", "gtfs_calendar", "gtfs_stop_times")
 
 
 @pytest.fixture(scope="session")
