@@ -8,6 +8,9 @@ written, read back.  Every job runs over the whole input tables.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,13 @@ from gapatlas.plans import pipeline
 from gapatlas.sources import boundaries, geo_io, gtfs, tables
 from gapatlas.sources import census as census_src
 
+#: The study county today, with earlier vintages, and under a stricter idea of good transit.
+SCENARIOS = {
+    "base": pipeline.Params(counties=defaults.STUDY_COUNTIES),
+    "earlier": pipeline.Params(counties=defaults.STUDY_COUNTIES, vintage=2021, boundary_vintage=2020),
+    "strict": pipeline.Params(counties=defaults.STUDY_COUNTIES, limit_min=10.0, radius_ft=1320.0),
+}
+
 # ---------------------------------------------------------------- shared plans
 
 
@@ -478,6 +488,16 @@ def tract_coverage_difference(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def tract_coverage_difference_areas(spark: SparkSession, d: str) -> DataFrame:
+    """Uncovered square miles of every tract, measured on its saved uncovered polygons."""
+    stages = _stage_tables(spark, d)
+    parts = storage.stage_table(coverage.uncovered_parts(stages.tracts(), stages.frequent_stops())
+                                .select("GEOID", "ix", "iy", "geometry"), "uncovered-polygons")
+    measured = parts.groupBy("GEOID").agg(F.sum(geo.polygon_area(F.col("geometry"))).alias("ft2"))
+    return stages.tracts().select("GEOID").join(measured, "GEOID", "left").select(
+        "GEOID", round_half_even(F.coalesce("ft2", F.lit(0.0)) / defaults.SQFT_PER_SQMI, 4).alias("uncovered_sqmi"))
+
+
 def desert_area(spark: SparkSession, d: str) -> DataFrame:
     """Uncovered square miles of tracts with any uncovered part left."""
     return _coverage(spark, d).filter(F.col("desert_ft2") > 0).select("GEOID", "desert_area_sqmi")
@@ -581,6 +601,49 @@ def top_desert_tracts_by_county(spark: SparkSession, d: str) -> DataFrame:
     return report.top_unserved_by_county(cov, k=10)
 
 
+def access_gap_scenarios(spark: SparkSession, d: str, scenarios: dict[str, pipeline.Params] = SCENARIOS) -> DataFrame:
+    """The per-class summary under several settings, by default of the study county.
+
+    All scenarios share peak windows and feeds. Frequent stops are found once, at the loosest
+    headway limit; each scenario then keeps those within its own.
+    """
+    loosest = max(scenarios.values(), key=lambda p: p.limit_min)
+    stops = pipeline.Stages(spark, d, storage.fresh_dir(spark, "scenarios"), loosest).frequent_stops()
+    summaries = []
+    for name, p in scenarios.items():
+        t = pipeline.Stages(spark, d, storage.fresh_dir(spark, "scenarios"), p).tracts()
+        covered = coverage.tract_coverage(t, schedule.frequent_filter(stops, p.limit_min), p.radius_ft, p.segments, p.cell_ft)
+        summary = report.class_summary(report.classify(report.exclude_tracts(covered, p.excluded)))
+        summaries.append(summary.select(F.lit(name).alias("scenario"), "*"))
+    return reduce(DataFrame.unionByName, summaries)
+
+
+def weekend_access_loss(spark: SparkSession, d: str, weekday: str = "2024-03-13", sunday: str = "2024-03-17") -> DataFrame:
+    """Desert share of each tract on a weekday and on a Sunday, and the zero-vehicle households that lose access.
+
+    Households are spread evenly over a tract. The loss is negative where Sunday is better
+    served, and NULL where a share or the number of households is unknown.
+    """
+    stops, trips, stop_times = _gtfs(spark, d)
+    dates = gtfs.service_dates(tables.table(spark, d, "gtfs_calendar")).where(
+        F.col("service_date").isin(dt.date.fromisoformat(weekday), dt.date.fromisoformat(sunday)))
+    by_date = schedule.frequent_stops_by_date(stops, stop_times, trips, dates)
+    x, y = CA_ZONE5_FT.columns(F.col("stop_lon"), F.col("stop_lat"))
+    placed = storage.stage_table(
+        schedule.frequent_stop_records(stops, by_date, extra=("service_date",)).select("service_date", x.alias("x"), y.alias("y")),
+        "stops-by-date")
+    t = _stage_tables(spark, d).tracts()
+
+    def share(date: str, name: str) -> DataFrame:
+        on_date = placed.where(F.col("service_date") == dt.date.fromisoformat(date))
+        return coverage.tract_coverage(t, on_date).select("GEOID", "zero_veh_households", F.col("pct_desert_area").alias(name))
+
+    both = share(weekday, "pct_desert_weekday").join(share(sunday, "pct_desert_sunday").drop("zero_veh_households"), "GEOID")
+    lost = F.col("zero_veh_households") * (F.col("pct_desert_sunday") - F.col("pct_desert_weekday")) / 100
+    return both.select("GEOID", "pct_desert_weekday", "pct_desert_sunday",
+                       F.when(F.col("zero_veh_households") >= 0, lost).alias("lost_zero_veh"))
+
+
 def frequent_stops_stream(spark: SparkSession, d: str) -> DataFrame:
     """Frequent-stop table maintained from stop times read as a stream."""
     from gapatlas.streaming import frequent_stream

@@ -39,6 +39,7 @@ CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrai
 @dataclass(frozen=True)
 class Params:
     vintage: int = defaults.VINTAGE
+    boundary_vintage: int | None = None  # that of the census figures, if None
     radius_ft: float = defaults.BUFFER_RADIUS_FT
     segments: int = defaults.BUFFER_SEGMENTS
     limit_min: float = defaults.FREQUENT_MINUTES
@@ -109,7 +110,7 @@ class Stages:
     def tracts(self) -> DataFrame:
         def build():
             shapes = tables.tract_shapes(self.spark, self.data_dir)
-            t = boundaries.tract_table(shapes, self.p.vintage, self.p.counties)
+            t = boundaries.tract_table(shapes, self.p.boundary_vintage or self.p.vintage, self.p.counties)
             return tracts.tracts_with_vehicles(t, self.vehicles())
 
         return self.spark.read.parquet(self._stage("tracts", build, storage.write_parquet))
