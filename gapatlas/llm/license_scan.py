@@ -6,21 +6,28 @@ statements themselves; those that share a band are compared on all their shingle
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapatlas.llm.text import column, let, table
 
 #: Statements by which works announce their license, under the SPDX identifier of the license.
+#: Words in brackets tell it from similar licenses and must follow each other in the document exactly.
 STATEMENTS = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
+    "AGPL-3.0": "This work is licensed under the [GNU Affero General Public License, version 3]",
+    "Apache-2.0": "Licensed under the [Apache License, Version 2.0]",
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "CC-BY-4.0": "Licensed under [CC BY 4.0]",
+    "CC-BY-NC-4.0": "Licensed under [CC BY-NC 4.0]",
+    "CC-BY-SA-4.0": "Licensed under [CC BY-SA 4.0]",
+    "GPL-2.0": "This work is licensed under the [GNU General Public License, version 2]",
+    "GPL-3.0": "This work is licensed under the [GNU General Public License, version 3]",
+    "LGPL-2.1": "This work is licensed under the [GNU Lesser General Public License, version 2.1]",
+    "LGPL-3.0": "This work is licensed under the [GNU Lesser General Public License, version 3]",
+    "MIT": "Released under [the MIT License]",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]",
 }
 SHINGLE_WORDS = 3
 CONTAINED_PERCENT = 80
@@ -46,31 +53,37 @@ def find_licenses(docs: DataFrame, statements: dict[str, str] | None = None, doc
                   text: str = "text") -> DataFrame:
     """``doc_id``, ``license``, ``containment`` and ``first_word`` for each license that a document states.
 
-    A statement is found where a window holds ``CONTAINED_PERCENT`` of its shingles or more;
-    ``first_word`` is the earliest such window. Documents without one, empty and NULL ones among
+    A statement is found where a window holds ``CONTAINED_PERCENT`` of its shingles or more, and
+    its words in brackets, if three or more, in a row; ``first_word`` is the earliest such window. Documents without one, empty and NULL ones among
     them, give no row; rows with equal ids count as one document. Statements need three words.
     Other columns play no part.
 
-    Documents without any shingle of a statement cannot hold one and are not sketched.
+    Documents without any shingle of a statement's brackets, or of a statement without them, cannot
+    hold one and are not sketched.
     """
     spark = docs.sparkSession
     known = spark.createDataFrame(sorted((statements or STATEMENTS).items()), "license string, statement string")
-    known = known.select("license", F.array_distinct(_shingles(F.col("statement"))).alias("wanted")).where("size(wanted) > 0")
+    items, name = _shingles(F.col("statement")), _shingles(F.regexp_extract("statement", r"\[(.*?)\]", 1))
+    known = known.select("license", F.size(items).alias("size"), F.array_distinct(items).alias("wanted"), name.alias("name")).where("size > 0")
     templates = known.collect()  # the statements given by the caller
     if not templates:
         return docs.select(column(docs, doc_id).alias("doc_id"), F.lit("").alias("license"), F.lit(0.0).alias("containment"),
                            F.lit(0).alias("first_word")).where(F.lit(False))
-    every = F.array(*[F.lit(k) for k in sorted({k for t in templates for k in t["wanted"]})])
-    sizes = F.array(*[F.lit(n) for n in sorted({len(t["wanted"]) for t in templates})])
+    keys: dict[int, set[int]] = defaultdict(set)
+    for t in templates:
+        keys[t["size"]].update(t["name"] or t["wanted"])
+    every = F.array(*[F.lit(k) for k in sorted(set().union(*keys.values()))])
+    sizes = F.array(*[F.struct(F.lit(n).alias("size"), F.array(*[F.lit(k) for k in sorted(keys[n])]).alias("keys")) for n in sorted(keys)])
 
     rows = docs.select(column(docs, doc_id).alias("doc_id"), _shingles(column(docs, text)).alias("items"))
     rows = rows.where(F.arrays_overlap("items", every))
-    windows = rows.select("doc_id", "items", F.explode(sizes).alias("size")).select(
-        "doc_id", "size", "items", F.explode(F.sequence(F.lit(0), F.size("items") - 1, F.col("size"))).alias("first_word"))
-    windows = windows.select("doc_id", "size", "first_word", F.slice("items", F.col("first_word") + 1, 2 * F.col("size")).alias("window"))
-    windows = windows.where(F.arrays_overlap("window", every))
-    marked = known.select("license", "wanted", F.size("wanted").alias("size"), F.explode(_bands(F.col("wanted"))).alias("key"))
+    sized = rows.select("doc_id", "items", F.inline(sizes)).where(F.arrays_overlap("items", "keys"))
+    windows = sized.select("doc_id", "size", "items", "keys", F.explode(F.sequence(F.lit(0), F.size("items") - 1, F.col("size"))).alias("first_word"))
+    windows = windows.withColumn("window", F.slice("items", F.col("first_word") + 1, 2 * F.col("size")))
+    windows = windows.where(F.arrays_overlap("window", "keys")).select("doc_id", "size", "first_word", "window")
+    marked = known.select("license", "wanted", "name", "size", F.explode(_bands(F.col("wanted"))).alias("key"))
     found = windows.withColumn("key", F.explode(_bands(F.col("window")))).join(F.broadcast(marked), ["size", "key"])
+    found = found.where(F.exists(F.sequence(F.lit(1), F.size("window")), lambda i: F.slice("window", i, F.size("name")) == F.col("name")))
     share = F.size(F.array_intersect("window", "wanted")) / F.size("wanted")
     return (found.withColumn("containment", share).where(100 * F.col("containment") >= CONTAINED_PERCENT)
             .groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word")))

@@ -172,6 +172,22 @@ def test_licenses_are_found_anywhere_in_a_text(spark, odd):
     assert find_licenses(odd).count() == 0 and find_licenses(odd, {"none": ""}).count() == 0
 
 
+def test_similar_licenses_are_told_apart(spark):
+    """Statements made up for the test that differ in one word or number."""
+    start = "This work is licensed under the GNU"
+    texts = {
+        "GPL-2.0": [f"{start} General Public License, version 2."],
+        "GPL-3.0": [f"{start} General Public License, version 3."],
+        "LGPL-3.0": [f"{start} Lesser General Public License, version 3."],
+        "AGPL-3.0": [f"{start} Affero General Public License, version 3."],
+        "": [f"{start} General Public License, version 1."],
+        "GPL-2.0 LGPL-3.0": [f"{start} General Public License, version 2. {start} Lesser General Public License, version 3."],
+    }
+    docs = spark.createDataFrame([(k, t) for k, v in texts.items() for t in v], "doc_id string, text string")
+    got = {(r.doc_id, r.license) for r in find_licenses(docs).collect()}
+    assert got == {(k, name) for k in texts for name in k.split()}
+
+
 def test_nearest_vectors_recall_and_odd_vectors(spark):
     pick = np.random.default_rng(6)
     points = pick.normal(size=(3000, 24)).astype(np.float32)
