@@ -172,6 +172,37 @@ def test_licenses_are_found_anywhere_in_a_text(spark, odd):
     assert find_licenses(odd).count() == 0 and find_licenses(odd, {"none": ""}).count() == 0
 
 
+def test_license_texts_and_headers_are_found(spark):
+    """Beginnings of license texts and file headers; the names in them are made up for the test."""
+    gnu = """This {0} is free software{1} you can redistribute it and/or modify
+        # it under the terms of the GNU {2} as published by
+        # the Free Software Foundation{1} either version {3} of the License, or (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: 2. Redistributions in binary form must reproduce the above copyright notice, this list of
+        conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. """
+    texts = [
+        ("All-Rights-Reserved", "Some text.\n(c) 2020 Jo Example. All rights reserved.\nMore text."),
+        ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+            documentation files (the "Software"), to deal in the Software without restriction, including the rights to use"""),
+        ("MIT", "The code is licensed under the MIT license."),
+        ("GPL-3.0", gnu.format("program", ":", "General Public License", "3")),
+        ("GPL-2.0", gnu.format("program", ";", "General Public License", "2")),
+        ("LGPL-2.1", gnu.format("library", ";", "Lesser General Public License", "2.1")),
+        ("AGPL-3.0", gnu.format("program", ":", "Affero General Public License", "3")),
+        ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation"),
+        ("Apache-2.0", "Apache License\n Version 2.0, January 2004\n http://www.apache.org/licenses/"),
+        ("BSD BSD-2-Clause", bsd + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS"),
+        ("BSD BSD-3-Clause", bsd + """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+            endorse or promote products derived from this software without specific prior written permission."""),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("CC-BY-NC-ND-3.0", "see https://creativecommons.org/licenses/by-nc-nd/3.0/"),
+        ("", "You have rights, reserved for all."),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id int, text string")
+    got = {(r.doc_id, r.license) for r in find_licenses(docs).collect()}
+    assert got == {(i, name) for i, (names, _) in enumerate(texts) for name in names.split()}
+
+
 def test_similar_licenses_are_told_apart(spark):
     """Statements made up for the test that differ in one word or number."""
     start = "This work is licensed under the GNU"
