@@ -1,8 +1,8 @@
 """Packing of tokenized documents into training sequences of one length.
 
 Each task packs the documents that it reads, so nothing is shuffled. It gathers pieces up to
-a fixed number of tokens, packs them, hands full sequences on and carries the rest over, so
-its memory does not grow with its input.
+a fixed number of tokens, packs them, hands full sequences on and carries at most half as many
+tokens over, so its memory does not grow with its input.
 """
 
 from __future__ import annotations
@@ -72,11 +72,12 @@ def fullest_choice(counts: dict[int, int], capacity: int) -> dict[int, int]:
     return dict(chosen)
 
 
-def pack_pool(pieces: Iterable[Piece], capacity: int, last: bool) -> tuple[list[list[Piece]], list[Piece]]:
-    """Sequences of pieces, and the pieces left for the next pool (none if ``last``).
+def pack_pool(pieces: Iterable[Piece], capacity: int, most_left: int) -> tuple[list[list[Piece]], list[Piece]]:
+    """Full sequences of pieces, and the pieces left for the next pool.
 
     The longest piece left opens each sequence. A sequence that cannot be filled waits for
-    the next pool; in the last one, pieces are cut so that only one sequence is not full.
+    the next pool; if more than ``most_left`` tokens would wait, their pieces are cut to fill
+    sequences, and what is left fits in one.
     """
     by_length: dict[int, list[Piece]] = defaultdict(list)
     for p in sorted(pieces, key=lambda p: (p.doc_id is None, p.doc_id or 0, p.start, p.ids), reverse=True):
@@ -100,7 +101,7 @@ def pack_pool(pieces: Iterable[Piece], capacity: int, last: bool) -> tuple[list[
             rest += sequence
             if sum(n * many for n, many in counts.items()) < capacity:
                 rest += [take(n) for n in list(counts) for _ in range(counts[n])]
-    if not last:
+    if sum(p.length for p in rest) <= most_left:
         return full, rest
     sequence, room = [], capacity
     for p in rest:
@@ -110,7 +111,7 @@ def pack_pool(pieces: Iterable[Piece], capacity: int, last: bool) -> tuple[list[
             sequence, room = [], capacity
         sequence.append(p)
         room -= p.length
-    return [*full, sequence] if sequence else full, []
+    return full, sequence
 
 
 PACKED = "doc_id bigint, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -153,11 +154,11 @@ def packed_rows(batches: Iterable[pa.RecordBatch], vocabulary: str, capacity: in
                     pool.append(piece)
                     gathered += piece.length
             if gathered >= pool_tokens:
-                full, pool = pack_pool(pool, capacity, last=False)
+                full, pool = pack_pool(pool, capacity, pool_tokens // 2)
                 gathered = sum(p.length for p in pool)
                 yield from rows(full)
-    full, _ = pack_pool(pool, capacity, last=True)
-    yield from rows(full)
+    full, left = pack_pool(pool, capacity, 0)
+    yield from rows([*full, left] if left else full)
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID,

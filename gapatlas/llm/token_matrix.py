@@ -22,7 +22,7 @@ END_ID = 2
 PAD_ID = 0
 #: Tokens that a task gathers before it packs them.
 POOL_TOKENS = 2_000_000
-#: A sequence with more room than this share waits for the next pool.
+#: A sequence with more room than this share waits for the next pool, unless over half a pool would wait.
 OPEN_SHARE = 0.02
 SEQUENCES_PER_TASK = 1 << 32
 
@@ -120,12 +120,16 @@ def matrix_rows(batches: Iterable[pa.RecordBatch], vocabulary: str, capacity: in
                 gathered += len(whole)
             if gathered >= pool_tokens:
                 sequences = packed(pool)
-                full = [sum(len(p[2]) for p in s) >= (1 - OPEN_SHARE) * capacity for s in sequences]
-                if not any(full):
-                    full = [True] * len(sequences)
+                sizes = [sum(len(p[2]) for p in s) for s in sequences]
+                full = [n >= (1 - OPEN_SHARE) * capacity for n in sizes]
+                gathered = sum(n for n, f in zip(sizes, full, strict=True) if not f)
+                for i in sorted((i for i, f in enumerate(full) if not f), key=lambda i: -sizes[i]):
+                    if gathered <= pool_tokens // 2:
+                        break
+                    full[i] = True
+                    gathered -= sizes[i]
                 yield from rows([s for s, f in zip(sequences, full, strict=True) if f])
                 pool = [p for s, f in zip(sequences, full, strict=True) if not f for p in s]
-                gathered = sum(len(p[2]) for p in pool)
     yield from rows(packed(pool))
 
 

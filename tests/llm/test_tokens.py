@@ -6,15 +6,16 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from gapatlas.llm.packing import fullest_choice, pack_documents
+from gapatlas.llm.packing import fullest_choice, pack_documents, packed_rows
 from gapatlas.llm.pieces import decode_documents, encode_documents
 from gapatlas.llm.token_counts import TokenCounter, count_tokens
 from gapatlas.llm.token_ids import ChunkEncoder, vocabulary_path
-from gapatlas.llm.token_matrix import best_fit_decreasing, pack_token_matrix
+from gapatlas.llm.token_matrix import best_fit_decreasing, matrix_rows, pack_token_matrix
 from odd_rows import ODD_DOCUMENTS, ODD_SCHEMA
 
 BYTES, LOWER_CASE, PIECES = map(vocabulary_path, ("byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"))
@@ -80,6 +81,26 @@ def test_packing_loses_no_token(spark, pool_tokens):
     assert max(fills.values()) <= 64 and sum(f < 64 for f in fills.values()) <= 1
 
 
+@pytest.mark.parametrize("matrix", [False, True])
+def test_pools_stay_small_when_texts_do_not_fill_sequences(matrix):
+    """Copies of a text of 40 tokens, of which no number fills 64, and one text that does."""
+    texts = [" ".join(["word"] * n) for n in [63, *[39] * 50]]
+    read = given = most = 0
+
+    def batches():
+        nonlocal read, most
+        for _ in range(30):
+            yield pa.RecordBatch.from_arrays([pa.array(range(51)), pa.array(texts)], ["doc_id", "text"])
+            read += 64 + 50 * 40
+            most = max(most, read - given)
+
+    found = matrix_rows(batches(), LOWER_CASE, 64, 2, 0, 4000) if matrix else packed_rows(batches(), LOWER_CASE, 64, 2, 4000)
+    for batch in found:
+        given += sum(e[-1] for e in batch["segment_ends"].to_pylist()) if matrix else sum(len(i) // 4 for i in batch["ids"].to_pylist())
+    assert given == read == 30 * 2064
+    assert most <= 4000 + 2064
+
+
 def test_packing_of_odd_rows(spark):
     docs = spark.createDataFrame(ODD_DOCUMENTS, ODD_SCHEMA)
     packed = pack_documents(docs, LOWER_CASE).collect()
