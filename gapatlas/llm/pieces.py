@@ -87,7 +87,7 @@ def encode_documents(docs: DataFrame, model: str, doc_id: str = "doc_id", text:
     """``doc_id`` and ``ids``, the model's piece ids of each whole text; none for an empty or NULL one.
 
     Holds for models of merges with byte fallback that only replace spaces. Rows with equal id and
-    text are encoded once; other columns play no part.
+    text are encoded once and returned as often as they are there; other columns play no part.
     """
     spark = docs.sparkSession
     pieces = piece_table(spark, model)
@@ -107,24 +107,28 @@ def encode_documents(docs: DataFrame, model: str, doc_id: str = "doc_id", text:
     encoded = stage_table(short.unionAll(long), "encoded-words")
     placed = keyed.select("doc_id", "version", F.posexplode_outer("words").alias("place", "word"))
     joined = placed.join(encoded, "word", "left").groupBy("doc_id", "version").agg(
-        F.sort_array(F.collect_set(F.struct("place", "ids"))).alias("parts"))
-    return joined.select("doc_id", F.flatten(F.transform("parts", lambda p: F.coalesce(p["ids"], F.array()))).alias("ids"))
+        F.sort_array(F.collect_set(F.struct("place", "ids"))).alias("parts"),
+        F.count_if(F.coalesce("place", F.lit(0)) == 0).cast("int").alias("copies"))  # each row has one first place
+    rows = joined.select("doc_id", "parts", F.explode(F.sequence(F.lit(1), "copies")))
+    return rows.select("doc_id", F.flatten(F.transform("parts", lambda p: F.coalesce(p["ids"], F.array()))).alias("ids"))
 
 
-def decode_documents(encoded: DataFrame, model: str, doc_id: str = "doc_id", ids: str = "ids") -> DataFrame:
-    """``doc_id`` and ``text`` from piece ids, empty where there are none.
+def decoded_text(ids: Column, model: str) -> Column:
+    """The text of piece ids, empty where there are none; control and unknown ids give no text.
 
     Pieces and single bytes are put together as bytes, so characters spelled in bytes return whole.
-    Rows with equal id and ids are decoded once.
     """
-    pieces = piece_table(encoded.sparkSession, model).select("id", F.hex(F.encode("piece", "UTF-8")).alias("code"))
-    rows = encoded.select(column(encoded, doc_id).alias("doc_id"), column(encoded, ids).alias("ids"))
-    placed = rows.select("doc_id", F.xxhash64("ids").alias("version"), F.posexplode_outer("ids").alias("place", "id"))
-    code = F.coalesce("code", F.lpad(F.hex(F.col("id") - 3), 2, "0"))
-    parts = placed.join(F.broadcast(pieces), "id", "left").groupBy("doc_id", "version").agg(  # one row a piece of the model
-        F.sort_array(F.collect_set(F.struct("place", code.alias("code")))).alias("parts"))
-    whole = F.decode(F.unhex(F.array_join(F.transform("parts", lambda p: p["code"]), "")), "UTF-8")
-    return parts.select("doc_id", F.substring(F.replace(whole, F.lit(SPACE), F.lit(" ")), 2, 2**31 - 1).alias("text"))
+    sp = _library(model)
+    codes = ["" if sp.is_control(i) or sp.is_unknown(i) else sp.id_to_piece(i)[3:5] if sp.is_byte(i) else sp.id_to_piece(i).encode().hex()
+             for i in range(sp.get_piece_size())]
+    by_id = F.split(F.lit(" ".join(codes)), " ")  # constant, so it is split once and not for each row
+    whole = F.decode(F.unhex(F.array_join(F.transform(F.coalesce(ids, F.array()), lambda i: F.get(by_id, i)), "")), "UTF-8")
+    return F.substring(F.replace(whole, F.lit(SPACE), F.lit(" ")), 2, 2**31 - 1)
+
+
+def decode_documents(encoded: DataFrame, model: str, doc_id: str = "doc_id", ids: str = "ids") -> DataFrame:
+    """``doc_id`` and ``text`` from piece ids, one row for each."""
+    return encoded.select(column(encoded, doc_id).alias("doc_id"), decoded_text(column(encoded, ids), model).alias("text"))
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

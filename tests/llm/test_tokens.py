@@ -141,5 +141,13 @@ def test_pieces_equal_the_library_and_decode_again(spark):
     assert encode_documents(docs.limit(0), PIECES).count() == 0
 
 
+def test_pieces_keep_repeated_rows(spark):
+    rows = [(1, "a b a"), (1, "a b a"), (1, "b"), (None, "same"), (None, "same"), (None, "same"), (2, ""), (2, ""), (3, None)]
+    encoded = encode_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), PIECES)
+    library = SentencePieceProcessor(model_file=PIECES)
+    assert sorted(map(str, map(tuple, encoded.collect()))) == sorted(str((i, library.encode(t or ""))) for i, t in rows)
+    assert decode_documents(encoded, PIECES).count() == len(rows)
+
+
 def test_vocabulary_folder():
     assert vocabulary_path("a", "b") == os.path.join("b", "a")
