@@ -36,6 +36,25 @@ def test_frequent_stops_of_feeds_with_different_headers(spark, feeds, caplog):
     assert "none" in caplog.text
 
 
+def test_large_files_without_line_breaks_are_split(spark, feeds, monkeypatch):
+    read, parts = gtfs.read_text_feeds, []
+
+    def counted(*args):
+        t = read(*args)
+        parts.append(t["stop_times"].rdd.getNumPartitions())
+        return t
+
+    monkeypatch.setattr(gtfs, "read_text_feeds", counted)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        whole, split = (jobs.text_feed_frequent_stops(spark, {"b": feeds["b"]}, line_breaks=b).collect() for b in (True, False))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert whole == split and len(split) == 1
+    assert parts[1] > parts[0]
+
+
 def test_feeds_without_any_stop_fail(spark, feeds):
     with pytest.raises(RuntimeError, match="no timetable feed has stops"):
         jobs.text_feed_frequent_stops(spark, {"none": feeds["none"]})
