@@ -132,5 +132,7 @@ def decode_documents(encoded: DataFrame, model: str, doc_id: str = "doc_id", ids
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Piece ids of all documents, for models with that vocabulary."""
-    return encode_documents(table(spark, data_dir, "documents"), vocabulary_path("piece_bpe_32k.model"))
+    """Piece ids of all documents, for models with that vocabulary, and a checksum of the text that they decode to."""
+    model = vocabulary_path("piece_bpe_32k.model")
+    encoded = encode_documents(table(spark, data_dir, "documents"), model)
+    return encoded.select("doc_id", "ids", F.crc32(decoded_text(F.col("ids"), model).cast("binary")).alias("text_crc32"))

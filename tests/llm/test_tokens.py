@@ -12,7 +12,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from gapatlas.llm.packing import fullest_choice, pack_documents, packed_rows
-from gapatlas.llm.pieces import decode_documents, encode_documents
+from gapatlas.llm.pieces import decode_documents, document_pieces, encode_documents
+from gapatlas.llm.text import table
 from gapatlas.llm.token_counts import TokenCounter, count_tokens
 from gapatlas.llm.token_ids import ChunkEncoder, vocabulary_path
 from gapatlas.llm.token_matrix import best_fit_decreasing, matrix_rows, pack_token_matrix
@@ -149,5 +150,12 @@ def test_pieces_keep_repeated_rows(spark):
     assert decode_documents(encoded, PIECES).count() == len(rows)
 
 
+def test_pieces_of_all_documents_decode_to_their_texts(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    expected = table(spark, data, "documents").selectExpr("doc_id", "crc32(CAST(coalesce(text, '') AS BINARY)) AS text_crc32")
+    got = document_pieces(spark, data).select("doc_id", "text_crc32")
+    assert sorted(got.collect()) == sorted(expected.collect())
+
+
 def test_vocabulary_folder():
     assert vocabulary_path("a", "b") == os.path.join("b", "a")
