@@ -77,3 +77,25 @@ def stage_table(df: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class RewrittenTable:
+    """A table that each round of an iterative job writes anew.
+
+    A round reads the state that the one before it wrote, so that state is deleted as soon as
+    the new one is complete. Only folders made by this object are deleted.
+    """
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._path: str | None = None
+
+    def write(self, df: DataFrame) -> DataFrame:
+        spark, before = df.sparkSession, self._path
+        path = fresh_dir(spark, self._label)
+        df.write.parquet(path)
+        self._path = path
+        if before:
+            fs, old = _fs_path(spark, before)
+            fs.delete(old, True)
+        return spark.read.schema(df.schema).parquet(path)
