@@ -215,7 +215,7 @@ def labelled_counts(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOC
         F.col("doc_id").alias("labelled"), (F.col("quality") == 0).alias("bad"))
     known = known.orderBy(F.xxhash64("labelled"), "labelled", "bad").limit(most)
     texts = docs.select(column(docs, "doc_id").alias("doc_id"), column(docs, "text").alias("text"))
-    counted = texts.join(known, F.col("doc_id") == F.col("labelled")).select(text_counts(F.col("text")).alias("counts"), "bad")
+    counted = texts.join(F.broadcast(known), F.col("doc_id") == F.col("labelled")).select(text_counts(F.col("text")).alias("counts"), "bad")
     # Written first, as Spark would otherwise move the condition below the join and count all texts.
     return stage_table(counted, "quality-counts").where(~_base_failed(F.col("counts")))
 
