@@ -6,8 +6,11 @@ learned from labelled documents. Beginnings stand for words whose endings vary.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from unicodedata import category
 
 import numpy as np
 import pandas as pd
@@ -62,13 +65,21 @@ class WordKinds(dict):
         return kind
 
 
-def _classes() -> np.ndarray:
-    """For each Latin-1 character: letter, capital, exclamation mark, other punctuation."""
-    chars = [chr(i) for i in range(256)]
-    return np.array([[c.isalpha(), c.isupper(), c == "!", c in EDGES and c != "!"] for c in chars], np.int64)
+@lru_cache
+def character_classes() -> np.ndarray:
+    """For each code point: 1 for a letter or 2 for a capital, 4 for an exclamation mark, 8 for other punctuation."""
+    capitals, marks = {"Lu", "Lt"}, {*EDGES, *"¡¿"} - {"!"}
+    classes = np.zeros(sys.maxunicode + 1, np.uint8)
+    for i in range(len(classes)):
+        kind = category(chr(i))
+        if kind[0] == "L":
+            classes[i] = 2 if kind in capitals else 1
+        elif kind[0] == "P" or i < 256 and chr(i) in marks:
+            classes[i] = 4 if chr(i) in "!！" else 8
+    return classes
 
 
-def text_features(text: str | None, kinds: WordKinds, classes: np.ndarray) -> list[float]:
+def text_features(text: str | None, kinds: WordKinds) -> list[float]:
     """The features of one text in the order of FEATURES, all 0 for an empty or NULL one."""
     if not text:
         return [0.0] * len(FEATURES)
@@ -77,17 +88,18 @@ def text_features(text: str | None, kinds: WordKinds, classes: np.ndarray) -> li
     hits = [i for i, k in enumerate(found) if k and k != "2nd"]
     disguised = sum(found[i][0] == "?" for i in hits)
     near = sum("2nd" in found[max(0, i - NEAR):i + NEAR + 1] for i in hits)
-    counts = np.bincount(np.frombuffer(text.encode("latin-1", "replace"), np.uint8), minlength=256) @ classes
+    points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    counts = np.bincount(character_classes()[points], minlength=9)
     return [len(hits) / n, float(len(hits)), float(len({found[i].lstrip("?") for i in hits})), disguised / n,
-            near / max(1, len(hits)), counts[1] / max(1, counts[0]), counts[2] / n, counts[3] / n]
+            near / max(1, len(hits)), counts[2] / max(1, counts[1] + counts[2]), counts[4] / n, counts[8] / n]
 
 
 def features(text: Column, lexicon: frozenset[str]) -> Column:
     @F.pandas_udf("array<double>")
     def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        kinds, classes = WordKinds(lexicon), _classes()
+        kinds = WordKinds(lexicon)
         for texts in batches:
-            yield pd.Series([text_features(t, kinds, classes) for t in texts])
+            yield pd.Series([text_features(t, kinds) for t in texts])
 
     return of_texts(text)
 
@@ -139,7 +151,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCU
         F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic"))
     known = known.orderBy(F.xxhash64("labelled"), "labelled", "toxic").limit(most)
     texts = docs.select(column(docs, "doc_id").alias("doc_id"), column(docs, "text").alias("text"))
-    rows = stage_table(texts.join(known, F.col("doc_id") == F.col("labelled")).select(
+    rows = stage_table(texts.join(F.broadcast(known), F.col("doc_id") == F.col("labelled")).select(
         "text", "toxic", (F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(4)) == 0).alias("calibrate")),
         "toxicity-texts")
     growing = rows.where("NOT calibrate")

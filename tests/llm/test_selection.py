@@ -16,7 +16,7 @@ from gapatlas.llm.nearest_vectors import distances, nearest_vectors
 from gapatlas.llm.quality_rules import document_quality, labelled_counts, learn_rules, quality, text_counts
 from gapatlas.llm.sharding import assign_shards
 from gapatlas.llm.text import table
-from gapatlas.llm.toxicity import document_toxicity, score_toxicity
+from gapatlas.llm.toxicity import FEATURES, WordKinds, document_toxicity, score_toxicity, text_features
 from odd_rows import ODD_DOCUMENTS, ODD_SCHEMA
 
 DATA = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -240,3 +240,48 @@ def test_nearest_vectors_recall_and_odd_vectors(spark):
     assert got[(got.query_id == 4) & (got["rank"] == 1)][["vec_id", "score"]].values.tolist() == [[5, 0]]
     few = nearest_vectors(vectors.where("vec_id < 4"), F.col("vec_id") == 1)
     assert few.count() == 3 and nearest_vectors(vectors.where("vec_id >= 9000"), F.lit(True)).count() == 0
+
+
+def test_shards_equal_plain_jump_hashing(spark):
+    """A key visits shards in rising order; from each it jumps to floor((b + 1) / u) of that shard's draw."""
+    keys = spark.range(300).selectExpr("id AS doc_id", "'x' AS text", "transform(sequence(0, 12), b -> xxhash64(id, CAST(b AS BIGINT))) AS draws")
+    got = {n: {r.doc_id: (r.shard, r.grown_shard) for r in assign_shards(keys, n).collect()} for n in (1, 5, 12)}
+    for key, _, draws in keys.collect():
+        for n in got:
+            homes = []
+            for shards in (n, n + 1):
+                at = following = 0
+                while following < shards:
+                    at = following
+                    following = int((at + 1) / (((draws[at] % 2 ** 64 >> 33) + 1) / 2 ** 31))
+                homes.append(at)
+            assert got[n][key] == tuple(homes)
+
+
+def test_toxicity_features_by_hand():
+    kinds = WordKinds(frozenset({"grob", "mean"}))
+    got = dict(zip(FEATURES, text_features("YOU are Mean! So m3an, grobian.", kinds), strict=True))
+    assert got == pytest.approx({"lexicon_density": 3 / 6, "lexicon_words": 3, "different_lexicon_words": 2, "disguised_density": 1 / 6,
+                                 "near_second_person": 1, "capital_share": 5 / 22, "exclamation_share": 1 / 6, "punctuation_share": 2 / 6})
+    assert text_features("Это просто тихий текст без знаков", kinds)[5:] == [1 / 28, 0, 0]
+    assert text_features("\ud800", kinds)[5:] == text_features(None, kinds)[5:] == [0, 0, 0]
+
+
+def test_licenses_equal_a_plain_search(spark):
+    """A statement is stated where a run of words twice as long holds 80 % of its runs of three."""
+    known = {"A": "free to use and to share with all who ask for it", "B": "no rights are given to anyone by this text at all"}
+    said = [known["A"].split(), known["B"].split(), "some other words that are put between the statements here".split()]
+    texts = []
+    for seed in range(60):
+        draw = np.random.default_rng(seed)
+        found = [w if draw.random() > 0.04 else "changed" for part in draw.integers(0, 3, 5) for w in said[part]]
+        texts.append(" ".join(found))
+    got = {(r.doc_id, r.license) for r in find_licenses(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string"), known).collect()}
+    want = set()
+    for i, text in enumerate(texts):
+        runs = [tuple(text.split()[k:k + 3]) for k in range(len(text.split()) - 2)]
+        for name, statement in known.items():
+            wanted = [tuple(statement.split()[k:k + 3]) for k in range(len(statement.split()) - 2)]
+            windows = (runs[k:k + 2 * len(wanted)] for k in range(0, len(runs), len(wanted)))
+            want |= {(i, name) for w in windows if 10 * len(set(w) & set(wanted)) >= 8 * len(set(wanted))}
+    assert got == want and 20 < len(want) < 120

@@ -159,3 +159,19 @@ def test_pieces_of_all_documents_decode_to_their_texts(spark):
 
 def test_vocabulary_folder():
     assert vocabulary_path("a", "b") == os.path.join("b", "a")
+
+
+def test_best_fit_equals_a_plain_search():
+    draw = np.random.default_rng(4)
+    for _ in range(200):
+        capacity = int(draw.integers(5, 60))
+        lengths = draw.integers(1, capacity + 1, int(draw.integers(1, 40))).tolist()
+        rooms: list[int] = []
+        for n in sorted(lengths, reverse=True):
+            fits = [r for r in rooms if r >= n]
+            if fits:
+                rooms.remove(min(fits))
+            rooms.append((min(fits) if fits else capacity) - n)
+        packed = best_fit_decreasing(lengths, capacity)
+        assert sorted(i for s in packed for i in s) == list(range(len(lengths)))
+        assert sorted(capacity - sum(lengths[i] for i in s) for s in packed) == sorted(rooms)
