@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: one filter or transformation per stage.
 
 Each stage takes the session, the documents that the one before it kept, and the folder with
-the input tables. Its result is written before the next stage reads it.
+the input tables. Its result is written before the next stage reads it. A NULL text counts as
+empty and is rejected by the first stage. Repeated rows are near copies, so one of them stays;
+documents without an id are treated like others. Without documents every stage gives no rows.
 """
 
 from __future__ import annotations
@@ -30,9 +32,18 @@ def drop_toxic_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: that with the smallest id."""
-    copies = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """One document of each group of near copies: that with the smallest id.
+
+    If ids are missing or repeated, rows are numbered first, so that a text stays whatever becomes of
+    another with its id.
+    """
+    ambiguous = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
+    if ambiguous.isEmpty():
+        return docs.join(near_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti")
+    rows = docs.select(F.struct("*").alias("document"), "text").withColumn("row", F.monotonically_increasing_id())
+    rows = stage_table(rows, "numbered-documents")
+    copies = near_duplicates(rows, doc_id="row").where("NOT kept").select(F.col("doc_id").alias("row"))
+    return rows.join(copies, "row", "left_anti").select("document.*")
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
