@@ -33,6 +33,7 @@ class LambertConic:
     false_easting: float
     false_northing: float
     unit_m: float = 1.0
+    srid: int | None = None  # noted on projected columns, so that tables tell their system without a scan
 
     # Derived constants, folded once.
     @property
@@ -59,6 +60,13 @@ class LambertConic:
 
     def columns(self, lon: Column, lat: Column) -> tuple[Column, Column]:
         """Projected (x, y) columns in the projection's unit from degree columns."""
+        x, y = self._xy(lon, lat)
+        return self._noted(x, "x"), self._noted(y, "y")
+
+    def _noted(self, c: Column, name: str) -> Column:
+        return c.alias(name, metadata={"srid": self.srid}) if self.srid else c
+
+    def _xy(self, lon: Column, lat: Column) -> tuple[Column, Column]:
         e, n, af, r0 = self._consts
         phi = F.radians(lat)
         es = F.lit(e) * F.sin(phi)
@@ -71,12 +79,12 @@ class LambertConic:
 
     def point(self, v: Column) -> Column:
         """struct<x,y> in degrees (x = longitude) to a projected struct<x,y>."""
-        x, y = self.columns(v["x"], v["y"])
+        x, y = self._xy(v["x"], v["y"])
         return F.struct(x.alias("x"), y.alias("y"))
 
     def geometry(self, g: Column) -> Column:
         """Project every vertex of parts -> rings -> vertices; structure and order kept."""
-        return F.transform(g, lambda part: F.transform(part, lambda ring: F.transform(ring, self.point)))
+        return self._noted(F.transform(g, lambda part: F.transform(part, lambda ring: F.transform(ring, self.point))), "geometry")
 
     def forward(self, lon, lat):
         """NumPy version, for checks and small driver-side constants."""
@@ -102,4 +110,5 @@ CA_ZONE5_FT = LambertConic(
     false_easting=6561666.667,
     false_northing=1640416.667,
     unit_m=US_SURVEY_FOOT_M,
+    srid=2229,
 )

@@ -1,15 +1,13 @@
 """Transit-desert measure: the part of each tract beyond walking distance of frequent stops.
 
-Plan.  Space is cut into a square grid.  Each tract is listed once per grid
-cell its bounding box touches, and each stop once per cell its catchment box
-touches; an equi-join on the cell pairs tracts with the stops that may reach
-them (a bare distance predicate would be a nested-loop join).  Only stop
-centres travel, never catchment polygons.  Each (tract, cell) unit then goes
-through the exact area kernel in a vectorized Python task (``mapInArrow``),
-so the work per task is bounded by the cell size however large a tract or
-however dense a downtown is.  The covered areas are summed per tract (a small
-aggregate), and tracts that no catchment reaches keep their whole area: the
-join back to the tract table is a left join.
+Each tract is cut along grid cells where it is read, and each cell's stops are gathered in one
+list; an equi-join on the cell brings them together (a bare distance predicate would be a
+nested-loop join).  Only stop centres travel, never catchment polygons, and a tract's boundary
+travels once.  Each (tract, cell) unit then goes through the exact area kernel in a vectorized
+Python task (``mapInArrow``), so the work per row is bounded by the cell however large a tract or
+however dense a downtown is.  The covered areas are summed per tract (a small aggregate), and
+tracts that no catchment reaches keep their whole area: the join back to the tract table is a
+left join.
 """
 
 from __future__ import annotations
@@ -19,139 +17,44 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.session import python_tasks_ready
 from gapatlas import defaults
-from gapatlas.functions import geometry as geo
-from gapatlas.functions.numeric import round_half_even
 from gapatlas.functions.arrow_geometry import GEOMETRY, geometry_array
+from gapatlas.functions.numeric import round_half_even
 from gapatlas.operators import area_kernel, difference_kernel
+from gapatlas.operators.grid import CELL_FT, by_cell, cell_box, points_of_batch, rings_of_batch, stops_of_cells, tract_pieces
+from gapatlas.sources.geo_io import require_same_srid
 
-# Grid cell side in feet, and a non-round origin so cell edges never coincide
-# with surveyed, round-numbered boundaries.
-CELL_FT = 5280.0
-GRID_ORIGIN = (0.318309886, 0.271828183)
 # Uncovered areas below this many square feet are rounding noise of a fully covered tract.
 AREA_TOLERANCE_FT2 = 1e-3
 
 
-def cell_index(v: Column, origin: float, size: float) -> Column:
-    return F.floor((v - F.lit(origin)) / F.lit(size)).cast("long")
-
-
-def cells_over(min_x: Column, min_y: Column, max_x: Column, max_y: Column, size: float) -> Column:
-    """Array of struct<ix, iy> of every grid cell a box touches."""
-    ox, oy = GRID_ORIGIN
-    xs = F.sequence(cell_index(min_x, ox, size), cell_index(max_x, ox, size))
-    ys = F.sequence(cell_index(min_y, oy, size), cell_index(max_y, oy, size))
-    return F.flatten(F.transform(xs, lambda i: F.transform(ys, lambda j: F.struct(i.alias("ix"), j.alias("iy")))))
-
-
-def ring_table(geometry: Column) -> Column:
-    """Geometry as array<struct<shell, xs, ys>>, the layout the area kernel reads."""
-    return F.flatten(
-        F.transform(
-            geometry,
-            lambda part: F.transform(
-                part,
-                lambda ring, i: F.struct(
-                    (i == 0).alias("shell"),
-                    F.transform(ring, lambda v: v["x"]).alias("xs"),
-                    F.transform(ring, lambda v: v["y"]).alias("ys"),
-                ),
-            ),
-        )
-    )
-
-
-def with_bbox(df: DataFrame, geometry: str = "geometry") -> DataFrame:
-    x0, y0, x1, y1 = geo.bbox(F.col(geometry))
-    return df.withColumn("min_x", x0).withColumn("min_y", y0).withColumn("max_x", x1).withColumn("max_y", y1)
-
+def units(tracts: DataFrame, stops: DataFrame, radius: float, size: float, how: str = "inner") -> DataFrame:
+    """GEOID, ix, iy, rings and centres for every cell that a tract reaches, and by default a catchment too."""
+    require_same_srid(tracts, stops)
+    return by_cell(tract_pieces(tracts, size)).join(by_cell(stops_of_cells(stops, radius, size=size)), ["ix", "iy"], how)
 
-def _rings_of_batch(batch: pa.RecordBatch, name: str = "rings"):
-    """Per row of an Arrow batch, the list of (xs, ys, is_shell) arrays, read without Python loops per vertex."""
-    col = batch.column(batch.schema.get_field_index(name))
-    offs = col.offsets.to_numpy()
-    structs = col.values
-    shell = structs.field("shell").to_numpy(zero_copy_only=False)
-    xs_l, ys_l = structs.field("xs"), structs.field("ys")
-    xo, yo = xs_l.offsets.to_numpy(), ys_l.offsets.to_numpy()
-    xv, yv = xs_l.values.to_numpy(), ys_l.values.to_numpy()
-    out = []
-    for r in range(batch.num_rows):
-        rings = []
-        for q in range(offs[r], offs[r + 1]):
-            rings.append((xv[xo[q]:xo[q + 1]], yv[yo[q]:yo[q + 1]], bool(shell[q])))
-        out.append(rings)
-    return out
 
-
-def _points_of_batch(batch: pa.RecordBatch, name: str = "centres"):
-    col = batch.column(batch.schema.get_field_index(name))
-    offs = col.offsets.to_numpy()
-    pts = col.values
-    px = pts.field("x").to_numpy(zero_copy_only=False)
-    py = pts.field("y").to_numpy(zero_copy_only=False)
-    return [np.stack([px[offs[r]:offs[r + 1]], py[offs[r]:offs[r + 1]]], axis=1) for r in range(batch.num_rows)]
+def _units_of_batch(batch: pa.RecordBatch, size: float):
+    """Per row the tract's rings, the stops' positions and the cell's box."""
+    cells = zip(batch.column("ix").to_numpy(), batch.column("iy").to_numpy(), strict=True)
+    return zip(rings_of_batch(batch), points_of_batch(batch), [cell_box(ix, iy, size) for ix, iy in cells], strict=True)
 
 
 def _covered_units(radius: float, segments: int, size: float):
-    ox, oy = GRID_ORIGIN
-
     def run(batches):
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            rings = _rings_of_batch(batch)
-            centres = _points_of_batch(batch)
-            ix = batch.column(batch.schema.get_field_index("ix")).to_numpy()
-            iy = batch.column(batch.schema.get_field_index("iy")).to_numpy()
-            areas = np.empty(batch.num_rows)
-            for r in range(batch.num_rows):
-                cell = (ox + ix[r] * size, oy + iy[r] * size, ox + (ix[r] + 1) * size, oy + (iy[r] + 1) * size)
-                areas[r] = area_kernel.covered_area(rings[r], centres[r], radius, segments, cell=cell)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(batch.schema.get_field_index("GEOID")), pa.array(areas)], names=["GEOID", "covered_ft2"]
-            )
+            areas = [area_kernel.covered_area(rings, centres, radius, segments, cell=box)
+                     for rings, centres, box in _units_of_batch(batch, size)]
+            yield pa.RecordBatch.from_arrays([batch.column("GEOID"), pa.array(areas, pa.float64())], names=["GEOID", "covered_ft2"])
 
     return run
 
 
-def stop_positions(stops: DataFrame) -> DataFrame:
-    """Distinct catchment centres; a repeated stop position adds nothing."""
-    return stops.select("x", "y").filter(F.col("x").isNotNull() & F.col("y").isNotNull()).distinct()
-
-
-def _task_count(df: DataFrame) -> int:
-    return max(8, df.sparkSession.sparkContext.defaultParallelism * 4)
-
-
-def candidate_units(tracts: DataFrame, stops: DataFrame, radius: float, size: float) -> DataFrame:
-    """(GEOID, ix, iy, centres) for every grid cell where a tract box meets a catchment box."""
-    t = with_bbox(tracts.select("GEOID", "geometry")).select(
-        "GEOID", "min_x", "min_y", "max_x", "max_y",
-        F.explode(cells_over(F.col("min_x"), F.col("min_y"), F.col("max_x"), F.col("max_y"), size)).alias("cell"),
-    ).select("GEOID", "min_x", "min_y", "max_x", "max_y", F.col("cell.ix").alias("ix"), F.col("cell.iy").alias("iy"))
-    r = F.lit(radius)
-    s = stop_positions(stops).select(
-        "x", "y",
-        F.explode(cells_over(F.col("x") - r, F.col("y") - r, F.col("x") + r, F.col("y") + r, size)).alias("cell"),
-    ).select("x", "y", F.col("cell.ix").alias("ix"), F.col("cell.iy").alias("iy"))
-    pairs = t.join(s, ["ix", "iy"]).filter(
-        (F.col("x") + r >= F.col("min_x")) & (F.col("x") - r <= F.col("max_x"))
-        & (F.col("y") + r >= F.col("min_y")) & (F.col("y") - r <= F.col("max_y"))
-    )
-    return pairs.groupBy("GEOID", "ix", "iy").agg(F.collect_list(F.struct("x", "y")).alias("centres"))
-
-
 def covered_per_tract(tracts: DataFrame, stops: DataFrame, radius: float = defaults.BUFFER_RADIUS_FT,
                       segments: int = defaults.BUFFER_SEGMENTS, cell_ft: float = CELL_FT) -> DataFrame:
     """(GEOID, covered_ft2): area of each tract within any catchment, for tracts any catchment reaches."""
-    units = candidate_units(tracts, stops, radius, cell_ft)
-    shapes = tracts.select("GEOID", ring_table(F.col("geometry")).alias("rings"))
-    work = units.join(shapes, "GEOID").repartition(_task_count(tracts), "GEOID", "ix", "iy")
-    python_tasks_ready(tracts.sparkSession)
-    covered = work.mapInArrow(_covered_units(radius, segments, cell_ft), "GEOID string, covered_ft2 double")
+    covered = units(tracts, stops, radius, cell_ft).mapInArrow(
+        _covered_units(radius, segments, cell_ft), "GEOID string, covered_ft2 double")
     return covered.groupBy("GEOID").agg(F.sum("covered_ft2").alias("covered_ft2"))
 
 
@@ -183,59 +86,36 @@ def tract_coverage(tracts: DataFrame, stops: DataFrame, radius: float = defaults
 # ---------------------------------------------------------------- uncovered polygons
 
 
+def _square(box: tuple[float, float, float, float]) -> np.ndarray:
+    """The box as a closed ring, clockwise like all shells."""
+    x0, y0, x1, y1 = box
+    return np.array([[x0, y0], [x0, y1], [x1, y1], [x1, y0], [x0, y0]])
+
+
+def _uncovered(rings, centres, box, radius: float, segments: int) -> tuple[list, float]:
+    """Parts of what a tract has in a cell beyond all catchments, and their area."""
+    if rings is None and not len(centres):
+        return [[_square(box)]], (box[2] - box[0]) * (box[3] - box[1])
+    if rings is None:
+        wider = _square((box[0] - 1, box[1] - 1, box[2] + 1, box[3] + 1))
+        rings = [(wider[:, 0], wider[:, 1], True)]
+    return difference_kernel.uncovered_polygons(rings, centres, radius, segments, cell=box)
+
+
 def _uncovered_units(radius: float, segments: int, size: float):
-    ox, oy = GRID_ORIGIN
-    schema = pa.schema([("GEOID", pa.string()), ("ix", pa.int64()), ("iy", pa.int64()),
-                        ("geometry", GEOMETRY), ("area_ft2", pa.float64())])
+    schema = pa.schema([("GEOID", pa.string()), ("ix", pa.int64()), ("iy", pa.int64()), ("geometry", GEOMETRY), ("area_ft2", pa.float64())])
 
     def run(batches):
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            rings = _rings_of_batch(batch)
-            centres = _points_of_batch(batch)
-            ix = batch.column(batch.schema.get_field_index("ix")).to_numpy()
-            iy = batch.column(batch.schema.get_field_index("iy")).to_numpy()
-            keep, shapes, areas = [], [], []
-            for r in range(batch.num_rows):
-                cell = (ox + ix[r] * size, oy + iy[r] * size, ox + (ix[r] + 1) * size, oy + (iy[r] + 1) * size)
-                parts, area = difference_kernel.uncovered_polygons(rings[r], centres[r], radius, segments, cell=cell)
-                if parts and area >= AREA_TOLERANCE_FT2:
-                    keep.append(r)
-                    shapes.append(parts)
-                    areas.append(area)
-            if not keep:
-                continue
-            take = pa.array(keep, pa.int64())
-            yield pa.RecordBatch.from_arrays([
-                batch.column(batch.schema.get_field_index("GEOID")).take(take),
-                pa.array(ix[keep], pa.int64()), pa.array(iy[keep], pa.int64()),
-                geometry_array(shapes), pa.array(areas, pa.float64()),
-            ], schema=schema)
+            found = [_uncovered(rings, centres, box, radius, segments) for rings, centres, box in _units_of_batch(batch, size)]
+            keep = [r for r, (parts, area) in enumerate(found) if parts and area >= AREA_TOLERANCE_FT2]
+            kept = batch.select(["GEOID", "ix", "iy"]).take(pa.array(keep, pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [*kept.columns, geometry_array([found[r][0] for r in keep]), pa.array([found[r][1] for r in keep], pa.float64())], schema=schema)
 
     return run
 
 
-def tract_cells(tracts: DataFrame, stops: DataFrame, radius: float, size: float) -> DataFrame:
-    """(GEOID, ix, iy, centres) for every grid cell a tract box touches; centres may be empty."""
-    t = with_bbox(tracts.select("GEOID", "geometry")).select(
-        "GEOID", "min_x", "min_y", "max_x", "max_y",
-        F.explode(cells_over(F.col("min_x"), F.col("min_y"), F.col("max_x"), F.col("max_y"), size)).alias("cell"),
-    ).select("GEOID", "min_x", "min_y", "max_x", "max_y", F.col("cell.ix").alias("ix"), F.col("cell.iy").alias("iy"))
-    r = F.lit(radius)
-    s = stop_positions(stops).select(
-        "x", "y",
-        F.explode(cells_over(F.col("x") - r, F.col("y") - r, F.col("x") + r, F.col("y") + r, size)).alias("cell"),
-    ).select("x", "y", F.col("cell.ix").alias("s_ix"), F.col("cell.iy").alias("s_iy"))
-    cond = (
-        (F.col("ix") == F.col("s_ix")) & (F.col("iy") == F.col("s_iy"))
-        & (F.col("x") + r >= F.col("min_x")) & (F.col("x") - r <= F.col("max_x"))
-        & (F.col("y") + r >= F.col("min_y")) & (F.col("y") - r <= F.col("max_y"))
-    )
-    centre = F.when(F.col("x").isNotNull(), F.struct("x", "y"))
-    return t.join(s, cond, "left").groupBy("GEOID", "ix", "iy").agg(F.collect_list(centre).alias("centres"))
-
-
 def uncovered_parts(tracts: DataFrame, stops: DataFrame, radius: float = defaults.BUFFER_RADIUS_FT,
                     segments: int = defaults.BUFFER_SEGMENTS, cell_ft: float = CELL_FT) -> DataFrame:
     """(GEOID, ix, iy, geometry, area_ft2): the part of each tract in each grid cell beyond every catchment.
@@ -243,13 +123,12 @@ def uncovered_parts(tracts: DataFrame, stops: DataFrame, radius: float = default
     The difference is cut along grid cells so that each task works on a
     bounded piece; the pieces of one tract together are the tract minus the
     union of catchments, and their areas add up to its desert area.  Cells
-    where nothing is left produce no row.
+    where nothing is left produce no row, and cells that a tract fills and no
+    catchment reaches are squares.
     """
-    units = tract_cells(tracts, stops, radius, cell_ft)
-    shapes = tracts.select("GEOID", ring_table(F.col("geometry")).alias("rings"))
-    work = units.join(shapes, "GEOID").repartition(_task_count(tracts), "GEOID", "ix", "iy")
-    python_tasks_ready(tracts.sparkSession)
-    return work.mapInArrow(
+    every = units(tracts, stops, radius, cell_ft, "left").withColumn(
+        "centres", F.coalesce("centres", F.array().cast("array<struct<x:double,y:double>>")))
+    return every.mapInArrow(
         _uncovered_units(radius, segments, cell_ft),
         "GEOID string, ix bigint, iy bigint, geometry array<array<array<struct<x:double,y:double>>>>, area_ft2 double",
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gapatlas import storage
 from gapatlas.functions import geometry as geo
+from gapatlas.sources.geo_io import require_same_srid
 
 FIRST_CELL_FT = 5280.0
 GROWTH = 4.0
@@ -22,6 +23,7 @@ LEVELS = 14
 
 def nearest_stop(tracts: DataFrame, stops: DataFrame) -> DataFrame:
     """(GEOID, distance_ft, nearest_feed, nearest_stop_id); ties go to the smallest (feed, stop_id)."""
+    require_same_srid(tracts, stops)
     c = tracts.select("GEOID", geo.centroid(F.col("geometry")).alias("c"))
     centres = c.filter(F.col("c").isNotNull()).select("GEOID", F.col("c.x").alias("tx"), F.col("c.y").alias("ty"))
     pts = stops.select("feed", "stop_id", "x", "y").filter(F.col("x").isNotNull() & F.col("y").isNotNull())

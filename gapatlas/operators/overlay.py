@@ -1,9 +1,9 @@
 """Overlay jobs between tracts, stop points and catchments.
 
-All of them pair objects through a grid-cell equi-join (tract boxes and
-catchment boxes exploded to the cells they touch), then do the exact geometry
-in a vectorized Python task per group.  Only stop centres travel; catchment
-polygons are rebuilt inside the task.
+All of them pair objects through a grid-cell equi-join, then do the exact geometry in a
+vectorized Python task per row.  A row holds what one tract has near one cell, and that cell's
+stops, so no row grows with a tract.  Only stop centres travel; catchment polygons are rebuilt
+inside the task.
 """
 
 from __future__ import annotations
@@ -13,94 +13,64 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapatlas.session import python_tasks_ready
 from gapatlas import defaults
+from gapatlas.functions.geometry import bbox
 from gapatlas.functions.numeric import round_half_even
 from gapatlas.operators import area_kernel
-from gapatlas.operators.coverage import (
+from gapatlas.operators.grid import (
     CELL_FT,
-    GRID_ORIGIN,
-    _points_of_batch,
-    _rings_of_batch,
-    _task_count,
+    by_cell,
+    cell_box,
     cells_over,
-    ring_table,
-    stop_positions,
-    with_bbox,
+    placed,
+    points_of_batch,
+    rings_of_batch,
+    stops_of_cells,
+    tract_pieces,
 )
+from gapatlas.session import python_tasks_ready
+from gapatlas.sources.geo_io import require_same_srid
 
+#: Cells for the area of the union: small enough for one catchment to cover many of them.
+UNION_CELL_FT = 2640.0
 
-def _tract_cells(tracts: DataFrame, size: float, pad: float = 0.0) -> DataFrame:
-    t = with_bbox(tracts.select("GEOID", "geometry"))
-    p = F.lit(pad)
-    return t.select(
-        "GEOID", "min_x", "min_y", "max_x", "max_y",
-        F.explode(cells_over(F.col("min_x") - p, F.col("min_y") - p, F.col("max_x") + p, F.col("max_y") + p, size)).alias("cell"),
-    ).select("GEOID", "min_x", "min_y", "max_x", "max_y", F.col("cell.ix").alias("ix"), F.col("cell.iy").alias("iy"))
-
-
-def _stop_cells(stops: DataFrame, reach: float, size: float, cols=("feed", "stop_id")) -> DataFrame:
-    r = F.lit(reach)
-    return stops.select(*cols, "x", "y").filter(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
-        *cols, "x", "y",
-        F.explode(cells_over(F.col("x") - r, F.col("y") - r, F.col("x") + r, F.col("y") + r, size)).alias("cell"),
-    ).select(*cols, "x", "y", F.col("cell.ix").alias("ix"), F.col("cell.iy").alias("iy"))
-
-
-def tract_stop_candidates(tracts: DataFrame, stops: DataFrame, reach: float, size: float = CELL_FT) -> DataFrame:
-    """Distinct (GEOID, feed, stop_id, x, y) whose tract box and stop box (± reach) overlap."""
-    r = F.lit(reach)
-    pairs = _tract_cells(tracts, size).join(_stop_cells(stops, reach, size), ["ix", "iy"]).filter(
-        (F.col("x") + r >= F.col("min_x")) & (F.col("x") - r <= F.col("max_x"))
-        & (F.col("y") + r >= F.col("min_y")) & (F.col("y") - r <= F.col("max_y"))
-    )
-    return pairs.select("GEOID", "feed", "stop_id", "x", "y").distinct()
 
+def tracts_near(tracts: DataFrame, stops: DataFrame, reach: float, size: float = CELL_FT) -> DataFrame:
+    """GEOID of the tracts whose box lies within ``reach`` of a stop along both axes."""
+    r, (x0, y0, x1, y1) = F.lit(reach), bbox(F.col("geometry"))
+    boxes = tracts.select("GEOID", x0.alias("min_x"), y0.alias("min_y"), x1.alias("max_x"), y1.alias("max_y"))
+    boxes = boxes.withColumn("cell", F.explode(cells_over(F.col("min_x") - r, F.col("min_y") - r, F.col("max_x") + r, F.col("max_y") + r, size)))
+    points = placed(stops).select("x", "y", cells_over(F.col("x"), F.col("y"), F.col("x"), F.col("y"), size)[0].alias("cell")).distinct()
+    near = F.col("x").between(F.col("min_x") - r, F.col("max_x") + r) & F.col("y").between(F.col("min_y") - r, F.col("max_y") + r)
+    return boxes.join(points, "cell").where(near).select("GEOID").distinct()
 
-def _grouped_with_rings(tracts: DataFrame, candidates: DataFrame) -> DataFrame:
-    grouped = candidates.groupBy("GEOID").agg(
-        F.collect_list(F.struct("feed", "stop_id", "x", "y")).alias("stops")
-    ).select("GEOID", F.col("stops.feed").alias("feeds"), F.col("stops.stop_id").alias("stop_ids"),
-             F.transform("stops", lambda s: F.struct(s["x"].alias("x"), s["y"].alias("y"))).alias("centres"))
-    shapes = tracts.select("GEOID", ring_table(F.col("geometry")).alias("rings"))
-    return grouped.join(shapes, "GEOID").repartition(_task_count(tracts), "GEOID")
 
+def _with_home_stops(tracts: DataFrame, stops: DataFrame, reach: float) -> DataFrame:
+    """What each tract has within ``reach`` of a cell, and the stops that lie in the cell.
 
-def _list_column(batch: pa.RecordBatch, name: str):
-    col = batch.column(batch.schema.get_field_index(name))
-    return col.offsets.to_numpy(), col.values
+    Each stop is in one cell only, and all of its catchment is within reach.
+    """
+    require_same_srid(tracts, stops)
+    homes = stops_of_cells(stops, 0.0, ("x", "y", "feed", "stop_id"))
+    return by_cell(tract_pieces(tracts, CELL_FT, pad=reach)).join(by_cell(homes), ["ix", "iy"])
 
 
 def tract_stop_overlaps(tracts: DataFrame, stops: DataFrame, radius: float = defaults.BUFFER_RADIUS_FT,
                         segments: int = defaults.BUFFER_SEGMENTS) -> DataFrame:
     """(GEOID, feed, stop_id, overlap_ft2): area shared by each tract and each nearby catchment (unrounded)."""
-    python_tasks_ready(tracts.sparkSession)
-    work = _grouped_with_rings(tracts, tract_stop_candidates(tracts, stops, radius))
 
     def run(batches):
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            rings = _rings_of_batch(batch)
-            centres = _points_of_batch(batch)
-            geoids = batch.column(batch.schema.get_field_index("GEOID"))
-            f_off, f_val = _list_column(batch, "feeds")
-            s_off, s_val = _list_column(batch, "stop_ids")
-            out_g, out_f, out_s, out_a = [], [], [], []
-            for r in range(batch.num_rows):
-                areas = area_kernel.covered_area(rings[r], centres[r], radius, segments, per_catchment=True)
-                n = len(areas)
-                out_g.append(pa.array([geoids[r].as_py()] * n, pa.string()))
-                out_f.append(f_val.slice(f_off[r], n))
-                out_s.append(s_val.slice(s_off[r], n))
-                out_a.append(pa.array(areas, pa.float64()))
-            if out_g:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.concat_arrays(out_g), pa.concat_arrays(out_f), pa.concat_arrays(out_s), pa.concat_arrays(out_a)],
-                    names=["GEOID", "feed", "stop_id", "overlap_ft2"],
-                )
-
-    return work.mapInArrow(run, "GEOID string, feed string, stop_id string, overlap_ft2 double")
+            areas = [np.atleast_1d(area_kernel.covered_area(rings, centres, radius, segments, per_catchment=True))
+                     for rings, centres in zip(rings_of_batch(batch), points_of_batch(batch), strict=True)]
+            rows = pa.array(np.repeat(np.arange(len(areas)), [len(a) for a in areas]))
+            stop = batch.column("centres").flatten()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("GEOID").take(rows), stop.field("feed"), stop.field("stop_id"), pa.array(np.concatenate([np.empty(0), *areas]))],
+                names=["GEOID", "feed", "stop_id", "overlap_ft2"])
+
+    found = _with_home_stops(tracts, stops, radius).mapInArrow(run, "GEOID string, feed string, stop_id string, overlap_ft2 double")
+    return found.where("overlap_ft2 != 0")
 
 
 def catchment_households(tracts: DataFrame, stops: DataFrame) -> DataFrame:
@@ -122,57 +92,44 @@ def catchment_households(tracts: DataFrame, stops: DataFrame) -> DataFrame:
 
 def stops_in_tracts(tracts: DataFrame, stops: DataFrame) -> DataFrame:
     """(GEOID, frequent_stops): stops inside or on the boundary of each tract, zero included."""
-    python_tasks_ready(tracts.sparkSession)
-    work = _grouped_with_rings(tracts, tract_stop_candidates(tracts, stops, 0.0))
 
     def run(batches):
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            rings = _rings_of_batch(batch)
-            centres = _points_of_batch(batch)
-            counts = np.array([int(area_kernel.points_in_or_on(rings[r], centres[r]).sum()) for r in range(batch.num_rows)],
-                              dtype=np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(batch.schema.get_field_index("GEOID")), pa.array(counts)],
-                                             names=["GEOID", "n"])
-
-    counted = work.mapInArrow(run, "GEOID string, n long")
+            counts = [len(centres) if rings is None else int(area_kernel.points_in_or_on(rings, centres).sum())
+                      for rings, centres in zip(rings_of_batch(batch), points_of_batch(batch), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("GEOID"), pa.array(counts, pa.int64())], names=["GEOID", "n"])
+
+    counted = _with_home_stops(tracts, stops, 0.0).mapInArrow(run, "GEOID string, n long").groupBy("GEOID").agg(F.sum("n").alias("n"))
     return tracts.select("GEOID").join(counted, "GEOID", "left").select(
         "GEOID", F.coalesce("n", F.lit(0)).cast("bigint").alias("frequent_stops")
     )
 
 
 def union_area(stops: DataFrame, radius: float = defaults.BUFFER_RADIUS_FT, segments: int = defaults.BUFFER_SEGMENTS,
-               size: float = CELL_FT) -> DataFrame:
+               size: float = UNION_CELL_FT) -> DataFrame:
     """One row: number of catchments and the area of their union in square miles (4 decimals).
 
-    The union is measured cell by cell (area is additive over disjoint cells),
-    so no task ever holds more than one cell's catchments.
+    The union is measured cell by cell, as areas of disjoint cells add up. Where one catchment
+    covers a whole cell, the cell's area counts and no geometry is worked out.
     """
-    ox, oy = GRID_ORIGIN
-    r = F.lit(radius)
-    cells = stop_positions(stops).select(
-        "x", "y", F.explode(cells_over(F.col("x") - r, F.col("y") - r, F.col("x") + r, F.col("y") + r, size)).alias("cell")
-    ).groupBy(F.col("cell.ix").alias("ix"), F.col("cell.iy").alias("iy")).agg(
-        F.collect_list(F.struct("x", "y")).alias("centres")
-    ).repartition(_task_count(stops), "ix", "iy")
+    r, inner = F.lit(radius), radius * np.cos(np.pi / segments)
+    rows = placed(stops).select("x", "y").distinct().select(
+        "x", "y", F.explode(cells_over(F.col("x") - r, F.col("y") - r, F.col("x") + r, F.col("y") + r, size)).alias("cell"))
+    x0, y0, x1, y1 = cell_box(F.col("cell.ix"), F.col("cell.iy"), size)
+    farthest = F.hypot(F.greatest(F.col("x") - x0, x1 - F.col("x")), F.greatest(F.col("y") - y0, y1 - F.col("y")))
+    centre = F.when(farthest > inner, F.struct("x", "y"))
+    cells = rows.groupBy("cell.ix", "cell.iy").agg(F.min(farthest).alias("farthest"), F.collect_list(centre).alias("centres"))
+    whole = F.col("farthest") <= inner
 
     def run(batches):
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            centres = _points_of_batch(batch)
-            ix = batch.column(batch.schema.get_field_index("ix")).to_numpy()
-            iy = batch.column(batch.schema.get_field_index("iy")).to_numpy()
-            areas = np.array([
-                area_kernel.covered_area(None, centres[k], radius, segments,
-                                         cell=(ox + ix[k] * size, oy + iy[k] * size, ox + (ix[k] + 1) * size, oy + (iy[k] + 1) * size))
-                for k in range(batch.num_rows)
-            ])
-            yield pa.RecordBatch.from_arrays([pa.array(areas)], names=["a"])
+            cells = zip(batch.column("ix").to_numpy(), batch.column("iy").to_numpy(), points_of_batch(batch), strict=True)
+            areas = [area_kernel.covered_area(None, centres, radius, segments, cell=cell_box(ix, iy, size)) for ix, iy, centres in cells]
+            yield pa.RecordBatch.from_arrays([pa.array(areas, pa.float64())], names=["a"])
 
     python_tasks_ready(stops.sparkSession)
-    covered = cells.mapInArrow(run, "a double").agg(F.sum("a").alias("a"))
+    measured = by_cell(cells.where(~whole).select("ix", "iy", "centres")).mapInArrow(run, "a double")
+    covered = measured.unionAll(cells.where(whole).select(F.lit(size * size))).agg(F.sum("a").alias("a"))
     n = stops.agg(F.count(F.lit(1)).alias("stops")).withColumn("_k", F.lit(1))
     return n.join(covered.withColumn("_k", F.lit(1)), "_k", "left").select(
         "stops", round_half_even(F.coalesce(F.col("a"), F.lit(0.0)) / defaults.SQFT_PER_SQMI, 4).alias("covered_sqmi")

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from gapatlas import defaults, storage
 from gapatlas.operators import census, coverage, schedule
-from gapatlas.operators.overlay import tract_stop_candidates
+from gapatlas.operators.overlay import tracts_near
 from gapatlas.sources import census as census_src
 from gapatlas.sources import tables
+from gapatlas.sources.geo_io import with_bbox
 
 VEHICLE_STORE_SCHEMA = (
     "GEOID string, NAME string, total_households bigint, zero_veh_households bigint, pct_zero_veh double, "
@@ -110,7 +111,7 @@ COVERAGE_STORE_COLUMNS = ["GEOID", "area_ft2", "area_sqmi", "desert_ft2", "deser
 
 
 def _with_zone(df: DataFrame, tracts: DataFrame) -> DataFrame:
-    b = coverage.with_bbox(tracts.select("GEOID", "geometry")).select(
+    b = with_bbox(tracts.select("GEOID", "geometry")).select(
         "GEOID", F.floor(F.col("min_x") / ZONE_FT).cast("long").alias("zx"), F.floor(F.col("min_y") / ZONE_FT).cast("long").alias("zy")
     )
     return df.join(b, "GEOID")
@@ -138,7 +139,7 @@ def update_coverage(spark: SparkSession, path: str, tracts: DataFrame, old_stops
                     radius: float = defaults.BUFFER_RADIUS_FT) -> int:
     """Recompute only tracts near changed stops and rewrite their zones; returns tracts recomputed."""
     changed = changed_stops(old_stops, new_stops)
-    affected = tract_stop_candidates(tracts, changed, radius).select("GEOID").distinct()
+    affected = tracts_near(tracts, changed, radius)
     affected = storage.cut_lineage(affected)
     n = affected.count()
     if n == 0:

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from gapatlas import defaults, storage
 from gapatlas.operators import census, coverage, report, schedule, tracts
 from gapatlas.sources import boundaries, gtfs, tables
-from gapatlas.sources.geo_io import require_same_srid
 
 log = logging.getLogger(__name__)
 
@@ -131,7 +130,6 @@ class Stages:
     # Stage 4: tracts + frequent stops -> desert share per tract (original tract geometry kept).
     def coverage(self) -> DataFrame:
         def build():
-            require_same_srid(self.tracts(), self.frequent_stops())
             return coverage.tract_coverage(self.tracts(), self.frequent_stops(), self.p.radius_ft, self.p.segments,
                                            self.p.cell_ft)
 

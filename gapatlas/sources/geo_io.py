@@ -31,7 +31,16 @@ def read_geo_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def table_srid(df: DataFrame) -> int | None:
-    """The one srid of a table; fails when rows disagree."""
+    """The srid of a table's positions, or None if it tells none.
+
+    Projected columns carry it in their metadata, which Parquet keeps, so it is known while a job is
+    planned. For other tables the column ``srid`` is read; rows that disagree are an error.
+    """
+    for name in ("geometry", "x"):
+        if name in df.columns and "srid" in df.schema[name].metadata:
+            return df.schema[name].metadata["srid"]
+    if "srid" not in df.columns:
+        return None
     row = df.agg(F.min("srid").alias("lo"), F.max("srid").alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
