@@ -18,7 +18,7 @@ from gapatlas import defaults, storage
 from gapatlas.functions import geometry as geo
 from gapatlas.functions.numeric import DECIMAL_TEXT, round_half_even, strict_decimal, trim_space
 from gapatlas.functions.projection import CA_ZONE5_FT
-from gapatlas.operators import census, coverage, graph, nearest, overlay, report, schedule, tracts
+from gapatlas.operators import census, coverage, graph, marginal, nearest, overlay, report, schedule, tracts
 from gapatlas.plans import pipeline
 from gapatlas.sources import boundaries, geo_io, gtfs, tables
 from gapatlas.sources import census as census_src
@@ -68,6 +68,13 @@ def _frequent_stops(spark, d, feeds=None) -> DataFrame:
     return schedule.high_frequency_stops(stops, stop_times, trips, feeds=feeds)
 
 
+def _located(stops: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Feed, stop_id and projected position of the chosen stops, written once."""
+    x, y = CA_ZONE5_FT.columns(F.col("stop_lon"), F.col("stop_lat"))
+    records = schedule.frequent_stop_records(stops, chosen, extra=())
+    return storage.stage_table(records.select("feed", "stop_id", x.alias("x"), y.alias("y")), "located-stops")
+
+
 def _stage_tables(spark, d) -> pipeline.Stages:
     """Stage tables of a fresh analysis run; later calls reuse what is written."""
     return pipeline.Stages(spark, d, storage.fresh_dir(spark, "analysis"))
@@ -647,6 +654,26 @@ def weekend_access_loss(spark: SparkSession, d: str, weekday: str = "2024-03-13"
                        F.when(F.col("zero_veh_households") >= 0, lost).alias("lost_zero_veh"))
 
 
+def route_withdrawal_impact(spark: SparkSession, d: str) -> DataFrame:
+    """The frequent stops of each route, and the households near them, that only this route serves frequently."""
+    headways = storage.stage_table(schedule.route_min_headways(_peak(spark, d)), "route-headways")
+    best = headways.groupBy("feed", "stop_id").agg(F.min("min_headway_min").alias("min_headway_min"))
+    stops = _located(tables.gtfs_stops(spark, d), schedule.frequent_filter(best))
+    return marginal.route_withdrawal_impact(_stage_tables(spark, d).tracts(), stops, headways)
+
+
+def stop_upgrade_gain(spark: SparkSession, d: str, service_date: str = "2024-03-17") -> DataFrame:
+    """Households that would gain frequent transit on a date if a stop without it had it, for every stop with peak service."""
+    stops, trips, stop_times = _gtfs(spark, d)
+    peak = schedule.peak_arrivals(stop_times, trips, trip_columns=("route_id", "service_id"))
+    # Neither frequencies nor candidates need a trip's identity, so few rows are kept.
+    peak = storage.stage_table(peak.select("feed", "stop_id", "route_id", "service_id", "arrival_sec"), "peak-arrivals")
+    dates = gtfs.service_dates(tables.table(spark, d, "gtfs_calendar")).where(F.col("service_date") == dt.date.fromisoformat(service_date))
+    frequent = storage.stage_table(schedule.frequent_stops_by_date(stops, stop_times, trips, dates, peak=peak).select("feed", "stop_id"), "frequent-stops")
+    others = peak.select("feed", "stop_id").distinct().join(frequent, ["feed", "stop_id"], "left_anti")
+    return marginal.stop_upgrade_gain(_stage_tables(spark, d).tracts(), _located(stops, frequent), _located(stops, others))
+
+
 def frequent_stops_stream(spark: SparkSession, d: str) -> DataFrame:
     """Frequent-stop table maintained from stop times read as a stream."""
     from gapatlas.streaming import frequent_stream

@@ -196,17 +196,20 @@ def high_frequency_stops(stops: DataFrame, stop_times: DataFrame, trips: DataFra
 
 
 def frequent_stops_by_date(stops: DataFrame, stop_times: DataFrame, trips: DataFrame, dates: DataFrame,
-                           limit_min: float = defaults.FREQUENT_MINUTES, windows=defaults.PEAK_WINDOWS) -> DataFrame:
+                           limit_min: float = defaults.FREQUENT_MINUTES, windows=defaults.PEAK_WINDOWS,
+                           peak: DataFrame | None = None) -> DataFrame:
     """Frequent stops of each date, from the trips whose service runs on it (``dates``: feed, service_id, service_date).
 
     Dates with the same services share one timetable, named by the first of them, so headways are
     taken once for each timetable. Arrivals are counted per service and second before they are
-    copied to the timetables that include the service.
+    copied to the timetables that include the service. ``peak`` can give the peak arrivals, with
+    route_id and service_id, in place of ``stop_times`` and ``trips``.
     """
     by_date = dates.groupBy("feed", "service_date").agg(F.array_sort(F.collect_set("service_id")).alias("services"))
     timetables = stage_table(by_date.groupBy("feed", "services").agg(
         F.min("service_date").alias("timetable"), F.collect_list("service_date").alias("dates")), "timetables")
-    peak = peak_arrivals(stop_times, trips, windows, trip_columns=("route_id", "service_id"))
+    if peak is None:
+        peak = peak_arrivals(stop_times, trips, windows, trip_columns=("route_id", "service_id"))
     arrivals = peak.where("route_id IS NOT NULL").groupBy(*GROUP, "service_id", "arrival_sec").agg(F.count(F.lit(1)).alias("arrivals"))
     running = timetables.select("feed", "timetable", F.explode("services").alias("service_id"))
     per_route = arrivals.join(running, ["feed", "service_id"]).groupBy(*GROUP, "timetable").agg(
