@@ -353,14 +353,10 @@ def gtfs_calendar_frequency(spark: SparkSession, d: str, limit_min: float = defa
     return schedule.frequent_stops_by_date(stops, stop_times, trips, dates, limit_min)
 
 
-def text_feed_frequent_stops(spark: SparkSession, folders: dict[str, str],
-                             limit_min: float = defaults.FREQUENT_MINUTES, line_breaks: bool = True) -> DataFrame:
-    """Frequent stops of timetable feeds given as folders of text files, by feed name.
-
-    Without ``line_breaks`` inside quoted fields, large files are split between tasks.
-    """
-    t = gtfs.read_text_feeds(spark, folders, line_breaks)
-    gtfs.check_feeds(gtfs.feed_inventory(t["stops"], t["trips"], t["stop_times"], strict=False))
+def text_feed_frequent_stops(spark: SparkSession, folders: dict[str, str], limit_min: float = defaults.FREQUENT_MINUTES) -> DataFrame:
+    """Frequent stops of timetable feeds given as folders of text files, by feed name."""
+    t = gtfs.read_text_feeds(spark, folders)
+    gtfs.warn_without_stops(gtfs.feeds_with_stops(t["stops"]), folders)
     frequent = schedule.frequent_filter(schedule.stop_min_headways(schedule.peak_arrivals(t["stop_times"], t["trips"])), limit_min)
     return schedule.frequent_stop_records(t["stops"], frequent)
 

@@ -17,7 +17,7 @@ import hashlib
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gapatlas import defaults, storage
@@ -116,16 +116,21 @@ class Stages:
 
     # Stage 3: timetables -> frequent stops with projected positions (srid 2229).
     def frequent_stops(self) -> DataFrame:
+        stops, trips = tables.gtfs_stops(self.spark, self.data_dir), tables.gtfs_trips(self.spark, self.data_dir)
+        names = Observation()
+
         def build():
-            st = tables.gtfs_stop_times(self.spark, self.data_dir)
-            tr = tables.gtfs_trips(self.spark, self.data_dir)
-            sp = tables.gtfs_stops(self.spark, self.data_dir)
-            gtfs.check_feeds(gtfs.feed_inventory(sp, tr, st, strict=False))
-            hf = schedule.high_frequency_stops(sp, st, tr, self.p.limit_min, self.p.windows,
+            gtfs.feeds_with_stops(stops)  # fails before any work if there are none
+            times = gtfs.noting_feeds(tables.gtfs_stop_times(self.spark, self.data_dir), names)
+            hf = schedule.high_frequency_stops(stops, times, trips, self.p.limit_min, self.p.windows,
                                                list(self.p.feeds) if self.p.feeds else None)
             return hf.withColumn("srid", F.lit(defaults.SRID_CA_ZONE5_FT))
 
-        return self.spark.read.parquet(self._stage("frequent_stops", build, storage.write_parquet))
+        def write(df: DataFrame, path: str) -> None:
+            storage.write_parquet(df, path)
+            gtfs.warn_without_stops(gtfs.feeds_with_stops(stops), [*names.get["feeds"], *gtfs.feed_names(trips)])
+
+        return self.spark.read.parquet(self._stage("frequent_stops", build, write))
 
     # Stage 4: tracts + frequent stops -> desert share per tract (original tract geometry kept).
     def coverage(self) -> DataFrame:

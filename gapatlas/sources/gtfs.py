@@ -8,10 +8,12 @@ unique within a feed, so ``feed`` is part of every key.  Service times are
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gapatlas import storage
 from gapatlas.functions.numeric import clock_is_valid, clock_seconds, trim_space
 
 log = logging.getLogger(__name__)
@@ -26,25 +28,41 @@ FEED_FILES = {
 WEEKDAYS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
 
 
-def read_text_feeds(spark: SparkSession, folders: dict[str, str], line_breaks: bool = True) -> dict[str, DataFrame]:
+def read_text_feeds(spark: SparkSession, folders: dict[str, str]) -> dict[str, DataFrame]:
     """``stops``, ``trips`` and ``stop_times`` of timetable feeds, from each feed's folder of text files.
 
     Every file is read under its own header, so the order of columns may differ; a column that a
-    file lacks is NULL, and so is an empty field. All fields stay text. Without ``line_breaks``
-    inside quoted fields, Spark can split large files between tasks.
+    file lacks is NULL, and so is an empty field. All fields stay text. A folder without
+    ``stops.txt`` gives no rows. Large files are split between tasks unless a field holds a line break.
     """
     def read(name: str, feed: str, folder: str) -> DataFrame:
-        rows = spark.read.csv(f"{folder.rstrip('/')}/{name}.txt", header=True, quote='"', escape='"', multiLine=line_breaks)
+        path = f"{folder.rstrip('/')}/{name}.txt"
+        rows = spark.read.csv(path, header=True, quote='"', escape='"', multiLine=_needs_one_task(spark, path))
         there = [c for c in FEED_FILES[name] if c in rows.columns]
         return rows.select(F.lit(feed).alias("feed"), *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in there])
 
+    used = {feed: folder for feed, folder in sorted(folders.items()) if storage.exists(spark, f"{folder.rstrip('/')}/stops.txt")}
+
     def whole(name: str) -> DataFrame:
         every = spark.createDataFrame([], ", ".join(f"{c} string" for c in ["feed", *FEED_FILES[name]]))
-        return union_feeds([every, *[read(name, feed, folder) for feed, folder in sorted(folders.items())]])
+        return union_feeds([every, *[read(name, feed, folder) for feed, folder in used.items()]])
 
     return {name: whole(name) for name in FEED_FILES}
 
 
+def _needs_one_task(spark: SparkSession, path: str) -> bool:
+    """Whether a file, or any in a folder, has line breaks inside fields, or is too small to be split.
+
+    A line that ends inside a field has an odd number of quotes. All lines of a large file are looked at
+    in parallel, which needs no knowledge of where records begin.
+    """
+    largest = max((size for _, size, _ in storage.file_versions(spark, path)), default=0)
+    if largest <= storage.split_bytes(spark):
+        return True
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def service_dates(calendar: DataFrame) -> DataFrame:
     """``feed``, ``service_id`` and ``service_date`` for each date on which a service runs.
 
@@ -147,7 +165,7 @@ def clock_texts(stop_times: DataFrame) -> DataFrame:
     )
 
 
-def feed_inventory(stops: DataFrame, trips: DataFrame, stop_times: DataFrame, strict: bool = True) -> DataFrame:
+def feed_inventory(stops: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Row counts per feed and table; warns on a feed without stops, fails when none has any.
 
     Counts are partial aggregates, so only one small row per feed and task
@@ -166,21 +184,31 @@ def feed_inventory(stops: DataFrame, trips: DataFrame, stop_times: DataFrame, st
         )
         .withColumn("has_stops", F.col("stops") > 0)
     )
-    if strict:
-        check_feeds(inv)
+    warn_without_stops(feeds_with_stops(stops), feed_names(inv))
     return inv
 
 
-def check_feeds(inventory: DataFrame) -> None:
-    """Warn about feeds without stops; raise when no feed has stops."""
-    flags = inventory.agg(
-        F.max(F.col("has_stops").cast("int")).alias("any"),
-        F.collect_list(F.when(~F.col("has_stops"), F.col("feed"))).alias("missing"),
-    ).first()
-    if flags is None or not flags["any"]:
+def feed_names(df: DataFrame) -> set[str | None]:
+    return {r["feed"] for r in df.select("feed").distinct().collect()}
+
+
+def feeds_with_stops(stops: DataFrame) -> set[str | None]:
+    """Names of the feeds in the stop table; fails when there are none."""
+    found = feed_names(stops)
+    if not found:
         raise RuntimeError("no timetable feed has stops")
-    if flags["missing"]:
-        log.warning("feeds without stops are skipped: %s", ", ".join(sorted(flags["missing"])))
+    return found
+
+
+def warn_without_stops(with_stops: set[str | None], feeds: Iterable[str | None]) -> None:
+    missing = set(feeds) - with_stops
+    if missing:
+        log.warning("feeds without stops are skipped: %s", ", ".join(sorted(map(str, missing))))
+
+
+def noting_feeds(stop_times: DataFrame, names: Observation) -> DataFrame:
+    """The columns that headways need; whatever reads them also tells which feeds there are."""
+    return stop_times.select("feed", *FEED_FILES["stop_times"]).observe(names, F.collect_set("feed").alias("feeds"))
 
 
 def validation_report(stops: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:

@@ -49,6 +49,12 @@ def file_versions(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in found)
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """Most bytes of a file that one task reads, if the file can be split."""
+    return spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.files.maxPartitionBytes"))
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when the table at ``path`` was written to the end (its commit marker exists)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -36,23 +36,27 @@ def test_frequent_stops_of_feeds_with_different_headers(spark, feeds, caplog):
     assert "none" in caplog.text
 
 
-def test_large_files_without_line_breaks_are_split(spark, feeds, monkeypatch):
-    read, parts = gtfs.read_text_feeds, []
-
-    def counted(*args):
-        t = read(*args)
-        parts.append(t["stop_times"].rdd.getNumPartitions())
-        return t
-
-    monkeypatch.setattr(gtfs, "read_text_feeds", counted)
+def test_large_files_are_split_unless_fields_hold_line_breaks(spark, feeds):
     size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    whole = {name: rows.collect() for name, rows in gtfs.read_text_feeds(spark, feeds).items()}
     spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
     try:
-        whole, split = (jobs.text_feed_frequent_stops(spark, {"b": feeds["b"]}, line_breaks=b).collect() for b in (True, False))
+        t = gtfs.read_text_feeds(spark, feeds)
+        assert t["stop_times"].rdd.getNumPartitions() > gtfs.read_text_feeds(spark, {"b": feeds["b"]})["stops"].rdd.getNumPartitions() + 3
+        assert {name: sorted(map(str, rows.collect())) for name, rows in t.items()} == {
+            name: sorted(map(str, rows)) for name, rows in whole.items()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
-    assert whole == split and len(split) == 1
-    assert parts[1] > parts[0]
+
+
+def test_feed_without_a_stop_file_is_skipped(spark, feeds, tmp_path, caplog):
+    (tmp_path / "bare").mkdir()
+    (tmp_path / "bare" / "trips.txt").write_text("trip_id,route_id\nt1,R\n")
+    with caplog.at_level(logging.WARNING):
+        got = jobs.text_feed_frequent_stops(spark, {"b": feeds["b"], "bare": str(tmp_path / "bare")}).collect()
+    assert [r.feed for r in got] == ["b"] and "bare" in caplog.text
+    with pytest.raises(RuntimeError, match="no timetable feed has stops"):
+        jobs.text_feed_frequent_stops(spark, {"bare": str(tmp_path / "bare")})
 
 
 def test_feeds_without_any_stop_fail(spark, feeds):
