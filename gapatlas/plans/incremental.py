@@ -1,11 +1,12 @@
 """In-place refreshes of stored tables: county payload merges, one-feed replacement,
 and coverage updates limited to tracts near changed stops.
 
-Stored tables are Parquet folders partitioned by the unit of replacement
-(county request, feed, coarse grid zone).  A refresh computes the new rows of
-the affected units, checkpoints them (so the write never reads the folder it
-replaces) and overwrites only those partitions; every other partition's files
-stay as they were.
+Vehicles and frequent stops are Parquet folders partitioned by the unit of
+replacement (county request, feed).  A refresh computes the new rows of the
+affected units, writes them elsewhere first (so the write never reads the folder
+it replaces) and overwrites only those partitions; every other partition's files
+stay as they were.  Coverage is stored in versions: a refresh adds the rows of
+affected tracts, and readers take each tract's latest row.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from gapatlas.operators import census, coverage, schedule
 from gapatlas.operators.overlay import tracts_near
 from gapatlas.sources import census as census_src
 from gapatlas.sources import tables
-from gapatlas.sources.geo_io import with_bbox
 
 VEHICLE_STORE_SCHEMA = (
     "GEOID string, NAME string, total_households bigint, zero_veh_households bigint, pct_zero_veh double, "
@@ -33,12 +33,17 @@ def _dynamic_overwrite(df: DataFrame, path: str, parts: list[str]) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
+def _overwrite_all(df: DataFrame, path: str, parts: list[str]) -> None:
+    """Replaces the whole store, partitions that the new rows don't have included."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*parts).parquet(path)
+
+
 # ---------------------------------------------------------------- vehicle table merge
 
 
 def write_vehicle_store(payloads: DataFrame, path: str, vintage: int = defaults.VINTAGE) -> None:
     rows = census.vehicle_table(payloads, vintage, lineage=True)
-    _dynamic_overwrite(rows, path, VEHICLE_PARTS)
+    _overwrite_all(rows, path, VEHICLE_PARTS)
 
 
 def read_vehicle_store(spark: SparkSession, path: str) -> DataFrame:
@@ -88,7 +93,7 @@ FREQUENT_STORE_COLUMNS = ["stop_id", "stop_lat", "stop_lon", "min_headway_sec",
 
 
 def write_frequent_store(frequent: DataFrame, path: str) -> None:
-    frequent.select("feed", *FREQUENT_STORE_COLUMNS).write.mode("overwrite").partitionBy("feed").parquet(path)
+    _overwrite_all(frequent.select("feed", *FREQUENT_STORE_COLUMNS), path, ["feed"])
 
 
 def replace_feed(spark: SparkSession, data_dir: str, path: str, feed: str) -> None:
@@ -106,20 +111,19 @@ def read_frequent_store(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- coverage update
 
-ZONE_FT = 26400.0
 COVERAGE_STORE_COLUMNS = ["GEOID", "area_ft2", "area_sqmi", "desert_ft2", "desert_area_sqmi", "pct_desert_area"]
 
 
-def _with_zone(df: DataFrame, tracts: DataFrame) -> DataFrame:
-    b = with_bbox(tracts.select("GEOID", "geometry")).select(
-        "GEOID", F.floor(F.col("min_x") / ZONE_FT).cast("long").alias("zx"), F.floor(F.col("min_y") / ZONE_FT).cast("long").alias("zy")
-    )
-    return df.join(b, "GEOID")
-
-
 def write_coverage_store(tracts: DataFrame, stops: DataFrame, path: str) -> None:
+    """The first version of a store, with all tracts; replaces earlier ones."""
     cov = coverage.tract_coverage(tracts, stops).select(*COVERAGE_STORE_COLUMNS)
-    _with_zone(cov, tracts).write.mode("overwrite").partitionBy("zx", "zy").parquet(path)
+    _overwrite_all(cov.withColumn("version", F.lit(0)), path, ["version"])
+
+
+def read_coverage_store(spark: SparkSession, path: str) -> DataFrame:
+    """Each tract as of the latest version that has it."""
+    latest = F.max_by(F.struct(*COVERAGE_STORE_COLUMNS[1:]), "version").alias("row")
+    return spark.read.parquet(path).groupBy("GEOID").agg(latest).select("GEOID", "row.*")
 
 
 def changed_stops(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -137,18 +141,11 @@ def changed_stops(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def update_coverage(spark: SparkSession, path: str, tracts: DataFrame, old_stops: DataFrame, new_stops: DataFrame,
                     radius: float = defaults.BUFFER_RADIUS_FT) -> int:
-    """Recompute only tracts near changed stops and rewrite their zones; returns tracts recomputed."""
-    changed = changed_stops(old_stops, new_stops)
-    affected = tracts_near(tracts, changed, radius)
-    affected = storage.cut_lineage(affected)
+    """Recompute only tracts near changed stops and add their rows as a new version; returns tracts recomputed."""
+    affected = storage.stage_table(tracts_near(tracts, changed_stops(old_stops, new_stops), radius), "affected-tracts")
     n = affected.count()
-    if n == 0:
-        return 0
-    fresh = coverage.tract_coverage(tracts.join(affected, "GEOID", "left_semi"), new_stops, radius).select(*COVERAGE_STORE_COLUMNS)
-    fresh = _with_zone(fresh, tracts)
-    stored = spark.read.parquet(path)
-    zones = fresh.select("zx", "zy").distinct()
-    kept = stored.join(zones, ["zx", "zy"], "left_semi").join(affected, "GEOID", "left_anti")
-    rows = storage.cut_lineage(kept.unionByName(fresh))
-    _dynamic_overwrite(rows, path, ["zx", "zy"])
+    if n:
+        fresh = coverage.tract_coverage(tracts.join(affected, "GEOID", "left_semi"), new_stops, radius).select(*COVERAGE_STORE_COLUMNS)
+        version = spark.read.parquet(path).agg(F.max("version")).first()[0] + 1
+        storage.write_parquet(fresh, f"{path}/version={version}")
     return n

@@ -7,11 +7,13 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from gapatlas import jobs, storage
-from gapatlas.operators import graph, schedule
+from gapatlas.operators import coverage, graph, schedule
 from gapatlas.plans import incremental, pipeline
 from gapatlas.sources import gtfs
 from gapatlas.sources.geo_io import require_same_srid
 
+from conftest import rows_of
+
 HEADER = '["NAME","B25044_001E","B25044_003E","B25044_010E","state","county","tract"]'
 
 
@@ -109,3 +111,25 @@ def test_census_report_adds_up(spark, small_dir):
         assert (row.matched, row.census_only, row.boundary_only) == (
             len(drawn & known), len(known - drawn), len(drawn - known))
     assert report.matched.sum() + report.boundary_only.sum() == len(boundaries)
+
+
+def test_coverage_update_writes_only_affected_tracts(spark, small_dir):
+    stages = pipeline.Stages(spark, small_dir, storage.fresh_dir(spark, "coverage-store"))
+    tracts, new = stages.tracts(), stages.frequent_stops()
+    old, path = new.where("feed != 'rail'"), storage.fresh_dir(spark, "coverage-store")
+    incremental.write_coverage_store(tracts, old, path)
+    n = incremental.update_coverage(spark, path, tracts, old, new)
+    assert 0 < n < tracts.count()
+    assert spark.read.parquet(path).where("version = 1").count() == n
+    assert incremental.update_coverage(spark, path, tracts, new, new) == 0
+    got = incremental.read_coverage_store(spark, path)
+    assert rows_of(got) == rows_of(coverage.tract_coverage(tracts, new).select(got.columns))
+
+
+def test_full_writes_leave_no_old_parts(spark, tmp_path):
+    rows = spark.createDataFrame([("a", "1"), ("b", "2")], "feed string, stop_id string")
+    for c in incremental.FREQUENT_STORE_COLUMNS[1:]:
+        rows = rows.withColumn(c, F.lit(None).cast("bigint" if c == "min_headway_sec" else "double"))
+    for part in (rows, rows.where("feed = 'a'")):
+        incremental.write_frequent_store(part, str(tmp_path / "stops"))
+    assert [r.feed for r in incremental.read_frequent_store(spark, str(tmp_path / "stops")).collect()] == ["a"]
