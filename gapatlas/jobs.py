@@ -3,7 +3,9 @@
 ``data_dir`` holds the raw tables (census payloads, tract shapes, GTFS stops,
 trips and stop times) as Parquet.  Jobs that produce a stage table write it
 under the shared work folder (``spark.checkpoint.dir``) and return what was
-written, read back.  Every job runs over the whole input tables.
+written, read back.  Every job runs over the whole input tables.  Jobs that need
+census figures or boundaries take a ``vintage``, and those that build on the staged
+analysis take its ``params``, which also hold counties, headway limit and radius.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from gapatlas.plans import pipeline
 from gapatlas.sources import boundaries, geo_io, gtfs, tables
 from gapatlas.sources import census as census_src
 
+#: Both vintages of 2022, all counties and feeds, and the usual limits.
+BASE = pipeline.Params()
 #: The study county today, with earlier vintages, and under a stricter idea of good transit.
 SCENARIOS = {
     "base": pipeline.Params(counties=defaults.STUDY_COUNTIES),
@@ -54,10 +58,6 @@ def _tract_table(spark, d, vintage=defaults.VINTAGE) -> DataFrame:
     return boundaries.tract_table(tables.tract_shapes(spark, d), vintage)
 
 
-def _tracts_with_vehicles(spark, d) -> DataFrame:
-    return tracts.tracts_with_vehicles(_tract_table(spark, d), _vehicles(spark, d))
-
-
 def _peak(spark, d) -> DataFrame:
     _, trips, stop_times = _gtfs(spark, d)
     return schedule.peak_arrivals(stop_times, trips)
@@ -75,13 +75,13 @@ def _located(stops: DataFrame, chosen: DataFrame) -> DataFrame:
     return storage.stage_table(records.select("feed", "stop_id", x.alias("x"), y.alias("y")), "located-stops")
 
 
-def _stage_tables(spark, d) -> pipeline.Stages:
+def _stage_tables(spark, d, params=BASE) -> pipeline.Stages:
     """Stage tables of a fresh analysis run; later calls reuse what is written."""
-    return pipeline.Stages(spark, d, storage.fresh_dir(spark, "analysis"))
+    return pipeline.Stages(spark, d, storage.fresh_dir(spark, "analysis"), params)
 
 
-def _coverage(spark, d) -> DataFrame:
-    return _stage_tables(spark, d).coverage()
+def _coverage(spark, d, params: pipeline.Params = BASE) -> DataFrame:
+    return _stage_tables(spark, d, params).coverage()
 
 
 # ---------------------------------------------------------------- census
@@ -122,10 +122,10 @@ def pct_zero_vehicle(spark: SparkSession, d: str) -> DataFrame:
     return est.select("fetch_id", "row_number", census.share_pct(zero, F.col("total")).alias("pct_zero_veh"))
 
 
-def vehicle_table(spark: SparkSession, d: str) -> DataFrame:
+def vehicle_table(spark: SparkSession, d: str, vintage: int = defaults.VINTAGE) -> DataFrame:
     """Vehicle access per tract from the current payloads, saved as a CSV table and read back."""
     out = storage.fresh_dir(spark, "vehicles")
-    pipeline.write_csv(_vehicles(spark, d), out)
+    pipeline.write_csv(_vehicles(spark, d, vintage), out)
     return pipeline.read_csv(spark, out, pipeline.VEHICLE_SCHEMA)
 
 
@@ -179,10 +179,10 @@ def vehicle_table_stream(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- boundaries
 
 
-def tract_boundary_ingest(spark: SparkSession, d: str) -> DataFrame:
+def tract_boundary_ingest(spark: SparkSession, d: str, vintage: int = defaults.VINTAGE) -> DataFrame:
     """One cleaned boundary row per tract of the vintage, saved with geometry and srid."""
     out = storage.fresh_dir(spark, "tracts")
-    storage.write_parquet(_tract_table(spark, d), out)
+    storage.write_parquet(_tract_table(spark, d, vintage), out)
     return spark.read.parquet(out).drop("geometry")
 
 
@@ -201,22 +201,22 @@ def tract_boundary_changes(spark: SparkSession, d: str) -> DataFrame:
     return boundaries.boundary_changes(tables.tract_shapes(spark, d))
 
 
-def tract_exclusion(spark: SparkSession, d: str) -> DataFrame:
+def tract_exclusion(spark: SparkSession, d: str, vintage: int = defaults.VINTAGE) -> DataFrame:
     """Tract table without the offshore island tracts."""
-    return report.exclude_tracts(_tract_table(spark, d)).select("GEOID", "COUNTYFP")
+    return report.exclude_tracts(_tract_table(spark, d, vintage)).select("GEOID", "COUNTYFP")
 
 
-def geo_table_sink(spark: SparkSession, d: str) -> DataFrame:
+def geo_table_sink(spark: SparkSession, d: str, vintage: int = defaults.VINTAGE) -> DataFrame:
     """Tract table saved with geometry, srid and bounding boxes; the saved rows read back."""
     out = storage.fresh_dir(spark, "geo_sink")
-    geo_io.write_geo_table(_tract_table(spark, d), out)
+    geo_io.write_geo_table(_tract_table(spark, d, vintage), out)
     return spark.read.parquet(out).select("GEOID", "srid", "min_x", "min_y", "max_x", "max_y")
 
 
-def geo_table_scan(spark: SparkSession, d: str) -> DataFrame:
+def geo_table_scan(spark: SparkSession, d: str, vintage: int = defaults.VINTAGE) -> DataFrame:
     """A saved geo table read back with its coordinate system checked."""
     out = storage.fresh_dir(spark, "geo_sink")
-    geo_io.write_geo_table(_tract_table(spark, d), out)
+    geo_io.write_geo_table(_tract_table(spark, d, vintage), out)
     t = geo_io.read_geo_table(spark, out)
     return t.select("GEOID", "srid", geo.part_count(F.col("geometry")).cast("int").alias("parts"),
                     geo.vertex_count(F.col("geometry")).cast("int").alias("vertices"))
@@ -341,9 +341,9 @@ def stop_headway_join(spark: SparkSession, d: str) -> DataFrame:
     return schedule.frequent_stop_records(stops, frequent).drop("stop_name")
 
 
-def high_frequency_stops(spark: SparkSession, d: str) -> DataFrame:
+def high_frequency_stops(spark: SparkSession, d: str, params: pipeline.Params = BASE) -> DataFrame:
     """Frequent stops with headway and projected position, saved as a stage table (srid 2229)."""
-    return _stage_tables(spark, d).frequent_stops().drop("srid")
+    return _stage_tables(spark, d, params).frequent_stops().drop("srid")
 
 
 def gtfs_calendar_frequency(spark: SparkSession, d: str, limit_min: float = defaults.FREQUENT_MINUTES) -> DataFrame:
@@ -427,9 +427,9 @@ def project_stops(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- tracts and geometry
 
 
-def project_tracts(spark: SparkSession, d: str) -> DataFrame:
+def project_tracts(spark: SparkSession, d: str, vintage: int = defaults.VINTAGE) -> DataFrame:
     """Tract boundaries projected to state-plane feet, saved with srid 2229."""
-    t = tracts.project_tracts(_tract_table(spark, d))
+    t = tracts.project_tracts(_tract_table(spark, d, vintage))
     out = storage.fresh_dir(spark, "projected_tracts")
     geo_io.write_geo_table(t, out)
     return spark.read.parquet(out).select(
@@ -437,21 +437,21 @@ def project_tracts(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
-def tract_area(spark: SparkSession, d: str) -> DataFrame:
+def tract_area(spark: SparkSession, d: str, vintage: int = defaults.VINTAGE) -> DataFrame:
     """Planar area of each projected tract in square miles."""
-    t = tracts.with_area(tracts.project_tracts(_tract_table(spark, d)))
+    t = tracts.with_area(tracts.project_tracts(_tract_table(spark, d, vintage)))
     return t.select("GEOID", "area_sqmi")
 
 
-def tract_demographics_join(spark: SparkSession, d: str) -> DataFrame:
+def tract_demographics_join(spark: SparkSession, d: str, vintage: int = defaults.VINTAGE) -> DataFrame:
     """Every tract with census vehicle figures where they exist."""
-    j = tracts.demographics_join(_tract_table(spark, d), _vehicles(spark, d))
+    j = tracts.demographics_join(_tract_table(spark, d, vintage), _vehicles(spark, d, vintage))
     return j.select("GEOID", "NAME_tract", "NAME_census", "total_households", "zero_veh_households", "pct_zero_veh")
 
 
-def tracts_with_vehicles(spark: SparkSession, d: str) -> DataFrame:
+def tracts_with_vehicles(spark: SparkSession, d: str, params: pipeline.Params = BASE) -> DataFrame:
     """Projected tracts with need figures and area, saved as a stage table (srid 2229)."""
-    return _stage_tables(spark, d).tracts().select(
+    return _stage_tables(spark, d, params).tracts().select(
         "GEOID", "COUNTYFP", "total_households", "zero_veh_households", "pct_zero_veh", "area_sqmi"
     )
 
@@ -477,101 +477,93 @@ def coverage_dissolve(spark: SparkSession, d: str) -> DataFrame:
     return overlay.union_area(hf)
 
 
-def tract_coverage(spark: SparkSession, d: str) -> DataFrame:
+def tract_coverage(spark: SparkSession, d: str, params: pipeline.Params = BASE) -> DataFrame:
     """Desert area and share of every tract, saved with the tract geometry."""
-    return _coverage(spark, d).select(
+    return _coverage(spark, d, params).select(
         "GEOID", "total_households", "zero_veh_households", "pct_zero_veh", "area_sqmi", "desert_area_sqmi", "pct_desert_area"
     )
 
 
-def tract_coverage_difference(spark: SparkSession, d: str) -> DataFrame:
+def tract_coverage_difference(spark: SparkSession, d: str, params: pipeline.Params = BASE) -> DataFrame:
     """Uncovered part of every tract as polygons in state-plane feet, cut along the grid cells of the plan."""
-    stages = _stage_tables(spark, d)
-    parts = coverage.uncovered_parts(stages.tracts(), stages.frequent_stops())
+    stages = _stage_tables(spark, d, params)
+    parts = coverage.uncovered_parts(stages.tracts(), stages.frequent_stops(), *params.catchment)
     return parts.select(
         "GEOID", "ix", "iy", "geometry", F.lit(defaults.SRID_CA_ZONE5_FT).alias("srid"),
         round_half_even(F.col("area_ft2") / defaults.SQFT_PER_SQMI, 6).alias("area_sqmi"),
     )
 
 
-def tract_coverage_difference_areas(spark: SparkSession, d: str) -> DataFrame:
+def tract_coverage_difference_areas(spark: SparkSession, d: str, params: pipeline.Params = BASE) -> DataFrame:
     """Uncovered square miles of every tract, measured on its saved uncovered polygons."""
-    stages = _stage_tables(spark, d)
-    parts = storage.stage_table(coverage.uncovered_parts(stages.tracts(), stages.frequent_stops())
+    stages = _stage_tables(spark, d, params)
+    parts = storage.stage_table(coverage.uncovered_parts(stages.tracts(), stages.frequent_stops(), *params.catchment)
                                 .select("GEOID", "ix", "iy", "geometry"), "uncovered-polygons")
     measured = parts.groupBy("GEOID").agg(F.sum(geo.polygon_area(F.col("geometry"))).alias("ft2"))
     return stages.tracts().select("GEOID").join(measured, "GEOID", "left").select(
         "GEOID", round_half_even(F.coalesce("ft2", F.lit(0.0)) / defaults.SQFT_PER_SQMI, 4).alias("uncovered_sqmi"))
 
 
-def desert_area(spark: SparkSession, d: str) -> DataFrame:
+def desert_area(spark: SparkSession, d: str, params: pipeline.Params = BASE) -> DataFrame:
     """Uncovered square miles of tracts with any uncovered part left."""
-    return _coverage(spark, d).filter(F.col("desert_ft2") > 0).select("GEOID", "desert_area_sqmi")
+    return _coverage(spark, d, params).filter(F.col("desert_ft2") > 0).select("GEOID", "desert_area_sqmi")
 
 
-def mean_desert_pct(spark: SparkSession, d: str) -> DataFrame:
+def mean_desert_pct(spark: SparkSession, d: str, params: pipeline.Params = BASE) -> DataFrame:
     """Unweighted mean desert share over all tracts, islands included."""
-    return _coverage(spark, d).agg(
+    return _coverage(spark, d, params).agg(
         F.avg("pct_desert_area").alias("mean_pct_desert"),
         F.count(F.lit(1)).alias("tracts"),
         F.count_if(F.col("pct_desert_area").isNull()).alias("null_pct"),
     )
 
 
-def buffer_radius_sweep(spark: SparkSession, d: str, radii=(1320, 2640, 5280)) -> DataFrame:
+def buffer_radius_sweep(spark: SparkSession, d: str, radii=(1320, 2640, 5280), params: pipeline.Params = BASE) -> DataFrame:
     """Mean desert share and low-access tract count per walking radius."""
-    stages = _stage_tables(spark, d)
-    t, hf = stages.tracts(), stages.frequent_stops()
-    rows = []
-    for r in radii:
-        cov = coverage.tract_coverage(t, hf, radius=float(r))
-        rows.append(cov.agg(
-            F.lit(int(r)).alias("radius_ft"),
-            F.avg("pct_desert_area").alias("mean_pct_desert"),
-            F.count_if(F.col("pct_desert_area") > F.lit(defaults.LOW_ACCESS_PCT)).alias("low_access_tracts"),
-        ))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
-
-
-def tract_buffer_spatial_join(spark: SparkSession, d: str) -> DataFrame:
+    stages = _stage_tables(spark, d, params)
+    every = stages.tracts().select("GEOID", "area_ft2", "area_sqmi", F.explode(F.array(*[F.lit(float(r)) for r in radii])).alias("radius"))
+    covered = coverage.covered_at_radii(stages.tracts(), stages.frequent_stops(), tuple(map(float, radii)))
+    _, _, pct = coverage.desert_measures(F.col("area_ft2"), F.col("covered_ft2"), F.col("area_sqmi"))
+    return every.join(covered, ["GEOID", "radius"], "left").groupBy(F.col("radius").cast("int").alias("radius_ft")).agg(
+        F.avg(pct).alias("mean_pct_desert"), F.count_if(pct > F.lit(defaults.LOW_ACCESS_PCT)).alias("low_access_tracts"))
+
+
+def tract_buffer_spatial_join(spark: SparkSession, d: str, params: pipeline.Params = BASE) -> DataFrame:
     """(tract, frequent stop) pairs whose catchment shares area with the tract, with that area."""
-    stages = _stage_tables(spark, d)
-    pairs = overlay.tract_stop_overlaps(stages.tracts(), stages.frequent_stops())
+    stages = _stage_tables(spark, d, params)
+    pairs = overlay.tract_stop_overlaps(stages.tracts(), stages.frequent_stops(), *params.catchment)
     return pairs.filter(F.col("overlap_ft2") / defaults.SQFT_PER_SQMI > 1e-6).select(
         "GEOID", "feed", "stop_id", round_half_even(F.col("overlap_ft2") / defaults.SQFT_PER_SQMI, 4).alias("overlap_sqmi")
     )
 
 
-def stop_catchment_households(spark: SparkSession, d: str) -> DataFrame:
+def stop_catchment_households(spark: SparkSession, d: str, params: pipeline.Params = BASE) -> DataFrame:
     """Households within each frequent stop's catchment, spread evenly over tract area."""
-    stages = _stage_tables(spark, d)
-    return overlay.catchment_households(stages.tracts(), stages.frequent_stops())
+    stages = _stage_tables(spark, d, params)
+    return overlay.catchment_households(stages.tracts(), stages.frequent_stops(), *params.catchment)
 
 
-def frequent_stop_counts_by_tract(spark: SparkSession, d: str) -> DataFrame:
+def frequent_stop_counts_by_tract(spark: SparkSession, d: str, params: pipeline.Params = BASE) -> DataFrame:
     """Frequent stops inside (or on the boundary of) each tract, zero included."""
-    stages = _stage_tables(spark, d)
+    stages = _stage_tables(spark, d, params)
     return overlay.stops_in_tracts(stages.tracts(), stages.frequent_stops())
 
 
-def nearest_frequent_stop(spark: SparkSession, d: str) -> DataFrame:
+def nearest_frequent_stop(spark: SparkSession, d: str, params: pipeline.Params = BASE) -> DataFrame:
     """Distance from each tract's centroid to its nearest frequent stop."""
-    stages = _stage_tables(spark, d)
+    stages = _stage_tables(spark, d, params)
     return nearest.nearest_stop(stages.tracts(), stages.frequent_stops())
 
 
-def frequent_zone_components(spark: SparkSession, d: str) -> DataFrame:
+def frequent_zone_components(spark: SparkSession, d: str, params: pipeline.Params = BASE) -> DataFrame:
     """Frequent stops grouped into zones of transitively overlapping catchments."""
-    hf = _stage_tables(spark, d).frequent_stops()
-    return graph.stop_zones(hf, link_ft=2 * defaults.BUFFER_RADIUS_FT)
+    hf = _stage_tables(spark, d, params).frequent_stops()
+    return graph.stop_zones(hf, link_ft=2 * params.radius_ft)
 
 
-def desert_tract_clusters(spark: SparkSession, d: str) -> DataFrame:
+def desert_tract_clusters(spark: SparkSession, d: str, params: pipeline.Params = BASE) -> DataFrame:
     """Neighbouring high-need, low-access tracts joined into contiguous desert areas."""
-    stages = _stage_tables(spark, d)
+    stages = _stage_tables(spark, d, params)
     classified = stages.classified()
     desert = classified.filter(F.col("classification") == F.lit(defaults.CLASS_DESERT))
     return graph.tract_clusters(desert, link_ft=100.0)
@@ -580,30 +572,30 @@ def desert_tract_clusters(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- report
 
 
-def access_gap_summary(spark: SparkSession, d: str) -> DataFrame:
+def access_gap_summary(spark: SparkSession, d: str, params: pipeline.Params = BASE) -> DataFrame:
     """The whole analysis from raw inputs to the per-class summary."""
-    return _stage_tables(spark, d).summary()
+    return _stage_tables(spark, d, params).summary()
 
 
-def access_gap_restart(spark: SparkSession, d: str) -> DataFrame:
+def access_gap_restart(spark: SparkSession, d: str, params: pipeline.Params = BASE) -> DataFrame:
     """The whole analysis, reusing complete stage tables of an earlier run over the same inputs."""
-    return pipeline.run_analysis(spark, d, pipeline.restart_dir(spark, d), resume=True)
+    return pipeline.run_analysis(spark, d, pipeline.restart_dir(spark, d, params), params)
 
 
-def county_need_access_summary(spark: SparkSession, d: str) -> DataFrame:
+def county_need_access_summary(spark: SparkSession, d: str, params: pipeline.Params = BASE) -> DataFrame:
     """The need/access summary per county."""
-    return report.county_summary(_stage_tables(spark, d).classified())
+    return report.county_summary(_stage_tables(spark, d, params).classified())
 
 
-def county_unserved_households(spark: SparkSession, d: str) -> DataFrame:
+def county_unserved_households(spark: SparkSession, d: str, params: pipeline.Params = BASE) -> DataFrame:
     """Zero-vehicle households beyond walking distance of frequent transit, per county."""
-    cov = report.exclude_tracts(_coverage(spark, d))
+    cov = report.exclude_tracts(_coverage(spark, d, params))
     return report.county_unserved(cov)
 
 
-def top_desert_tracts_by_county(spark: SparkSession, d: str) -> DataFrame:
+def top_desert_tracts_by_county(spark: SparkSession, d: str, params: pipeline.Params = BASE) -> DataFrame:
     """Ten tracts per county with the most zero-vehicle households far from frequent transit."""
-    cov = report.exclude_tracts(_coverage(spark, d))
+    cov = report.exclude_tracts(_coverage(spark, d, params))
     return report.top_unserved_by_county(cov, k=10)
 
 
@@ -618,13 +610,14 @@ def access_gap_scenarios(spark: SparkSession, d: str, scenarios: dict[str, pipel
     summaries = []
     for name, p in scenarios.items():
         t = pipeline.Stages(spark, d, storage.fresh_dir(spark, "scenarios"), p).tracts()
-        covered = coverage.tract_coverage(t, schedule.frequent_filter(stops, p.limit_min), p.radius_ft, p.segments, p.cell_ft)
+        covered = coverage.tract_coverage(t, schedule.frequent_filter(stops, p.limit_min), *p.catchment, p.cell_ft)
         summary = report.class_summary(report.classify(report.exclude_tracts(covered, p.excluded)))
         summaries.append(summary.select(F.lit(name).alias("scenario"), "*"))
     return reduce(DataFrame.unionByName, summaries)
 
 
-def weekend_access_loss(spark: SparkSession, d: str, weekday: str = "2024-03-13", sunday: str = "2024-03-17") -> DataFrame:
+def weekend_access_loss(spark: SparkSession, d: str, weekday: str = "2024-03-13", sunday: str = "2024-03-17",
+                        params: pipeline.Params = BASE) -> DataFrame:
     """Desert share of each tract on a weekday and on a Sunday, and the zero-vehicle households that lose access.
 
     Households are spread evenly over a tract. The loss is negative where Sunday is better
@@ -638,11 +631,11 @@ def weekend_access_loss(spark: SparkSession, d: str, weekday: str = "2024-03-13"
     placed = storage.stage_table(
         schedule.frequent_stop_records(stops, by_date, extra=("service_date",)).select("service_date", x.alias("x"), y.alias("y")),
         "stops-by-date")
-    t = _stage_tables(spark, d).tracts()
+    t = _stage_tables(spark, d, params).tracts()
 
     def share(date: str, name: str) -> DataFrame:
         on_date = placed.where(F.col("service_date") == dt.date.fromisoformat(date))
-        return coverage.tract_coverage(t, on_date).select("GEOID", "zero_veh_households", F.col("pct_desert_area").alias(name))
+        return coverage.tract_coverage(t, on_date, *params.catchment).select("GEOID", "zero_veh_households", F.col("pct_desert_area").alias(name))
 
     both = share(weekday, "pct_desert_weekday").join(share(sunday, "pct_desert_sunday").drop("zero_veh_households"), "GEOID")
     lost = F.col("zero_veh_households") * (F.col("pct_desert_sunday") - F.col("pct_desert_weekday")) / 100
@@ -650,24 +643,25 @@ def weekend_access_loss(spark: SparkSession, d: str, weekday: str = "2024-03-13"
                        F.when(F.col("zero_veh_households") >= 0, lost).alias("lost_zero_veh"))
 
 
-def route_withdrawal_impact(spark: SparkSession, d: str) -> DataFrame:
+def route_withdrawal_impact(spark: SparkSession, d: str, params: pipeline.Params = BASE) -> DataFrame:
     """The frequent stops of each route, and the households near them, that only this route serves frequently."""
     headways = storage.stage_table(schedule.route_min_headways(_peak(spark, d)), "route-headways")
     best = headways.groupBy("feed", "stop_id").agg(F.min("min_headway_min").alias("min_headway_min"))
-    stops = _located(tables.gtfs_stops(spark, d), schedule.frequent_filter(best))
-    return marginal.route_withdrawal_impact(_stage_tables(spark, d).tracts(), stops, headways)
+    stops = _located(tables.gtfs_stops(spark, d), schedule.frequent_filter(best, params.limit_min))
+    return marginal.route_withdrawal_impact(_stage_tables(spark, d, params).tracts(), stops, headways, params.limit_min, *params.catchment)
 
 
-def stop_upgrade_gain(spark: SparkSession, d: str, service_date: str = "2024-03-17") -> DataFrame:
+def stop_upgrade_gain(spark: SparkSession, d: str, service_date: str = "2024-03-17", params: pipeline.Params = BASE) -> DataFrame:
     """Households that would gain frequent transit on a date if a stop without it had it, for every stop with peak service."""
     stops, trips, stop_times = _gtfs(spark, d)
     peak = schedule.peak_arrivals(stop_times, trips, trip_columns=("route_id", "service_id"))
     # Neither frequencies nor candidates need a trip's identity, so few rows are kept.
     peak = storage.stage_table(peak.select("feed", "stop_id", "route_id", "service_id", "arrival_sec"), "peak-arrivals")
     dates = gtfs.service_dates(tables.table(spark, d, "gtfs_calendar")).where(F.col("service_date") == dt.date.fromisoformat(service_date))
-    frequent = storage.stage_table(schedule.frequent_stops_by_date(stops, stop_times, trips, dates, peak=peak).select("feed", "stop_id"), "frequent-stops")
+    frequent = storage.stage_table(schedule.frequent_stops_by_date(stops, stop_times, trips, dates, params.limit_min, peak=peak).select("feed", "stop_id"), "frequent-stops")
     others = peak.select("feed", "stop_id").distinct().join(frequent, ["feed", "stop_id"], "left_anti")
-    return marginal.stop_upgrade_gain(_stage_tables(spark, d).tracts(), _located(stops, frequent), _located(stops, others))
+    return marginal.stop_upgrade_gain(_stage_tables(spark, d, params).tracts(), _located(stops, frequent), _located(stops, others),
+                                      *params.catchment)
 
 
 def frequent_stops_stream(spark: SparkSession, d: str) -> DataFrame:

@@ -40,22 +40,22 @@ def _units_of_batch(batch: pa.RecordBatch, size: float):
     return zip(rings_of_batch(batch), points_of_batch(batch), [cell_box(ix, iy, size) for ix, iy in cells], strict=True)
 
 
-def _covered_units(radius: float, segments: int, size: float):
+def covered_at_radii(tracts: DataFrame, stops: DataFrame, radii: tuple[float, ...], segments: int = defaults.BUFFER_SEGMENTS,
+                     cell_ft: float = CELL_FT) -> DataFrame:
+    """(GEOID, radius, covered_ft2): area of each tract within any catchment of each radius.
+
+    Tracts and stops meet once, at the largest radius; tracts that no such catchment reaches have no rows.
+    """
     def run(batches):
         for batch in batches:
             areas = [area_kernel.covered_area(rings, centres, radius, segments, cell=box)
-                     for rings, centres, box in _units_of_batch(batch, size)]
-            yield pa.RecordBatch.from_arrays([batch.column("GEOID"), pa.array(areas, pa.float64())], names=["GEOID", "covered_ft2"])
-
-    return run
-
+                     for rings, centres, box in _units_of_batch(batch, cell_ft) for radius in radii]
+            tract = batch.column("GEOID").take(pa.array(np.repeat(np.arange(batch.num_rows), len(radii))))
+            yield pa.RecordBatch.from_arrays([tract, pa.array([*radii] * batch.num_rows, pa.float64()), pa.array(areas, pa.float64())],
+                                             names=["GEOID", "radius", "covered_ft2"])
 
-def covered_per_tract(tracts: DataFrame, stops: DataFrame, radius: float = defaults.BUFFER_RADIUS_FT,
-                      segments: int = defaults.BUFFER_SEGMENTS, cell_ft: float = CELL_FT) -> DataFrame:
-    """(GEOID, covered_ft2): area of each tract within any catchment, for tracts any catchment reaches."""
-    covered = units(tracts, stops, radius, cell_ft).mapInArrow(
-        _covered_units(radius, segments, cell_ft), "GEOID string, covered_ft2 double")
-    return covered.groupBy("GEOID").agg(F.sum("covered_ft2").alias("covered_ft2"))
+    covered = units(tracts, stops, max(radii), cell_ft).mapInArrow(run, "GEOID string, radius double, covered_ft2 double")
+    return covered.groupBy("GEOID", "radius").agg(F.sum("covered_ft2").alias("covered_ft2"))
 
 
 def desert_measures(area_ft2: Column, covered_ft2: Column, area_sqmi: Column) -> tuple[Column, Column, Column]:
@@ -75,7 +75,7 @@ def tract_coverage(tracts: DataFrame, stops: DataFrame, radius: float = defaults
     ``tracts`` carries projected ``geometry``, ``area_ft2`` and ``area_sqmi``;
     ``stops`` carries projected ``x`` and ``y`` in the same system.
     """
-    covered = covered_per_tract(tracts, stops, radius, segments, cell_ft)
+    covered = covered_at_radii(tracts, stops, (float(radius),), segments, cell_ft).drop("radius")
     joined = tracts.join(covered, "GEOID", "left")
     raw, sqmi, pct = desert_measures(F.col("area_ft2"), F.col("covered_ft2"), F.col("area_sqmi"))
     return joined.withColumn("desert_ft2", raw).withColumn("desert_area_sqmi", sqmi).withColumn(

@@ -224,8 +224,9 @@ def nest(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
     for _, h in holes:
         px, py = (h[0] + h[1]) / 2.0
         home = next((k for k, (_, s) in enumerate(shells) if _contains(s, px, py)), None)
-        if home is not None:
-            parts[home].append(h[::-1])
+        if home is None:
+            raise ValueError("a hole lies in no shell: the boundary was not closed")
+        parts[home].append(h[::-1])
     return parts
 
 

@@ -77,7 +77,7 @@ def added_by_groups(tracts: DataFrame, stops: DataFrame, groups: DataFrame, keys
 
 
 def route_withdrawal_impact(tracts: DataFrame, stops: DataFrame, route_headways: DataFrame, limit_min: float = defaults.FREQUENT_MINUTES,
-                            radius: float = defaults.BUFFER_RADIUS_FT) -> DataFrame:
+                            radius: float = defaults.BUFFER_RADIUS_FT, segments: int = defaults.BUFFER_SEGMENTS) -> DataFrame:
     """What each route of ``route_headways`` is worth: stops_lost, lost_sqmi and lost_zero_veh if it alone were withdrawn.
 
     A frequent stop is lost with a route if that is the only one to make it frequent. ``stops`` has the
@@ -87,7 +87,7 @@ def route_withdrawal_impact(tracts: DataFrame, stops: DataFrame, route_headways:
         F.count("*").alias("n"), F.min("route_id").alias("route_id"))
     judged = stops.select("feed", "stop_id", "x", "y").join(frequent, ["feed", "stop_id"])
     lost = judged.where("n = 1")
-    added = added_by_groups(tracts, judged.where("n > 1"), lost, ("feed", "route_id"), among_groups=True, radius=radius)
+    added = added_by_groups(tracts, judged.where("n > 1"), lost, ("feed", "route_id"), True, radius, segments)
     routes = route_headways.select("feed", "route_id").distinct()
     counted = lost.groupBy("feed", "route_id").agg(F.count("*").alias("stops_lost"))
     return routes.join(counted, ["feed", "route_id"], "left").join(added, ["feed", "route_id"], "left").select(
@@ -96,12 +96,13 @@ def route_withdrawal_impact(tracts: DataFrame, stops: DataFrame, route_headways:
         F.coalesce("added_zero_veh", F.lit(0.0)).alias("lost_zero_veh"))
 
 
-def stop_upgrade_gain(tracts: DataFrame, frequent: DataFrame, candidates: DataFrame, radius: float = defaults.BUFFER_RADIUS_FT) -> DataFrame:
+def stop_upgrade_gain(tracts: DataFrame, frequent: DataFrame, candidates: DataFrame, radius: float = defaults.BUFFER_RADIUS_FT,
+                      segments: int = defaults.BUFFER_SEGMENTS) -> DataFrame:
     """gained_sqmi and gained_zero_veh for each candidate (feed, stop_id, x, y) if it alone became frequent as well.
 
     Both are 0 where frequent stops cover the catchment already, and NULL without a position.
     """
-    added = added_by_groups(tracts, frequent, candidates, ("feed", "stop_id"), among_groups=False, radius=radius)
+    added = added_by_groups(tracts, frequent, candidates, ("feed", "stop_id"), False, radius, segments)
 
     def known(value: Column) -> Column:
         return F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), F.coalesce(value, F.lit(0.0)))

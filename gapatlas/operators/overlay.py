@@ -73,9 +73,10 @@ def tract_stop_overlaps(tracts: DataFrame, stops: DataFrame, radius: float = def
     return found.where("overlap_ft2 != 0")
 
 
-def catchment_households(tracts: DataFrame, stops: DataFrame) -> DataFrame:
+def catchment_households(tracts: DataFrame, stops: DataFrame, radius: float = defaults.BUFFER_RADIUS_FT,
+                         segments: int = defaults.BUFFER_SEGMENTS) -> DataFrame:
     """Households within each stop's catchment, spread evenly over each tract's area."""
-    ov = tract_stop_overlaps(tracts, stops)
+    ov = tract_stop_overlaps(tracts, stops, radius, segments)
     t = tracts.select("GEOID", "total_households", "zero_veh_households", "area_ft2")
     share = F.when(F.col("area_ft2") > 0, F.col("overlap_ft2") / F.col("area_ft2")).otherwise(F.lit(0.0))
     per = ov.join(t, "GEOID").select(

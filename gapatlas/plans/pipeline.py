@@ -48,6 +48,10 @@ class Params:
     cell_ft: float = coverage.CELL_FT
     feeds: tuple | None = field(default=None)
 
+    @property
+    def catchment(self) -> tuple[float, int]:
+        return self.radius_ft, self.segments
+
 
 def write_csv(df: DataFrame, path: str, sorted_by: str | None = None) -> None:
     """Save as CSV; with ``sorted_by``, as one file whose rows are in that order (for small reports)."""
@@ -135,7 +139,7 @@ class Stages:
     # Stage 4: tracts + frequent stops -> desert share per tract (original tract geometry kept).
     def coverage(self) -> DataFrame:
         def build():
-            return coverage.tract_coverage(self.tracts(), self.frequent_stops(), self.p.radius_ft, self.p.segments,
+            return coverage.tract_coverage(self.tracts(), self.frequent_stops(), *self.p.catchment,
                                            self.p.cell_ft)
 
         return self.spark.read.parquet(self._stage("coverage", build, storage.write_parquet))
