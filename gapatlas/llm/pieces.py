@@ -1,18 +1,28 @@
 """Encoding and decoding with a SentencePiece vocabulary, as joins with its piece table.
 
-Every distinct word is cut into all substrings up to the longest piece; an equi-join keeps
-those that are pieces, the edges of the word's lattice. A fold over the edges then picks the
-path. For vocabularies of merges that is the path that joining the best-scored neighbours
-leads to, which a search for the highest total score would not find.
+Words are first cut between characters that stand side by side in no piece, as no piece can lie
+across. The most frequent stretches of all texts form a lexicon. Each is cut into all substrings up
+to the longest piece; an equi-join keeps those that are pieces, the edges of its lattice. A fold over
+the edges then picks the path. For vocabularies of merges that is the path that joining the best-scored
+neighbours leads to, which a search for the highest total score would not find.
+
+The lexicon is of bounded size and goes to all tasks, so texts are encoded where they are read. Words
+with a stretch outside the lexicon are encoded there by the sentencepiece library, with equal ids.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 from sentencepiece import SentencePieceProcessor
 
 from gapatlas.llm.text import column, let, table
@@ -21,8 +31,12 @@ from gapatlas.session import python_tasks_ready
 from gapatlas.storage import stage_table
 
 SPACE = "▁"
-#: Words up to this many characters are folded, with a bit for each boundary; the library encodes longer ones.
+#: Stretches up to this many characters are folded, with a bit for each boundary.
 LONGEST_WORD = 60
+#: So many of the most frequent stretches are encoded for all tasks.
+LEXICON_SIZE = 100_000
+REMEMBERED_WORDS = 400_000
+_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 @lru_cache
@@ -38,10 +52,59 @@ def piece_table(spark: SparkSession, model: str) -> DataFrame:
     return spark.createDataFrame(rows, "piece string, id int, score float")
 
 
-def _words(text: Column) -> Column:
+def words_of(text: str | None) -> list[str]:
     """The text's words, each with the spaces before it; together they are the whole normalized text."""
-    marked = F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE)))
-    return F.when(text != "", F.regexp_extract_all(marked, F.lit(f"(?s){SPACE}*[^{SPACE}]+|{SPACE}+"), 0)).otherwise(F.array())
+    return _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+
+
+def stretches(word: str, neighbours: frozenset[str]) -> list[str]:
+    """The word cut wherever two characters are no neighbours in any piece."""
+    cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in neighbours]
+    return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)], strict=True)]
+
+
+def _counted_stretches(batches: Iterable[pa.RecordBatch], neighbours: frozenset[str]) -> Iterator[pa.RecordBatch]:
+    counts: Counter[str] = Counter()
+
+    def told() -> pa.RecordBatch:
+        found: Counter[str] = Counter()
+        for word, n in counts.items():
+            for part in stretches(word, neighbours):
+                found[part] += n
+        return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
+
+    for batch in batches:
+        for text in batch.column(0):
+            counts.update(words_of(text.as_py()))
+            if len(counts) > REMEMBERED_WORDS:
+                yield told()
+                counts.clear()
+    yield told()
+
+
+class WordIds(dict):
+    """The ids of each word, put together from the lexicon or else from the library while there is room to remember them."""
+
+    def __init__(self, lexicon: dict[str, list[int]], neighbours: frozenset[str], model: str) -> None:
+        super().__init__()
+        self._lexicon, self._neighbours, self._model = lexicon, neighbours, model
+
+    def __missing__(self, word: str) -> list[int]:
+        parts = [self._lexicon.get(part) for part in stretches(word, self._neighbours)]
+        ids = _library(self._model).encode(word.replace(SPACE, " ")[1:]) if None in parts else [i for part in parts for i in part]
+        if len(self) < REMEMBERED_WORDS and len(word) < 64:
+            self[word] = ids
+        return ids
+
+
+def _encoded_rows(batches: Iterable[pa.RecordBatch], known: WordIds) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, 500):
+            part = batch.slice(start, 500)
+            ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, words_of(text.as_py()))), np.int32) for text in part.column(1)]
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))],
+                                             ["doc_id", "ids"])
 
 
 def _bit(at: Column) -> Column:
@@ -56,7 +119,7 @@ def _inside(bounds: Column, e: Column) -> Column:
 
 
 def encode_words(distinct: DataFrame, pieces: DataFrame, longest_piece: int) -> DataFrame:
-    """``word`` and ``ids`` for distinct words of at most LONGEST_WORD characters."""
+    """``word`` and ``ids`` for distinct words or stretches of at most LONGEST_WORD characters."""
     n = F.length("word")
     spans = distinct.select("word", F.explode(F.sequence(F.lit(0), n - 1)).alias("start")).select(
         "word", "start", F.explode(F.sequence(F.col("start") + 1, F.least(n, F.col("start") + longest_piece))).alias("end"))
@@ -83,34 +146,25 @@ def encode_words(distinct: DataFrame, pieces: DataFrame, longest_piece: int) ->
     return lattice.select("word", F.flatten(F.transform(ordered, lambda e: e["ids"])).alias("ids"))
 
 
-def encode_documents(docs: DataFrame, model: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, model: str, doc_id: str = "doc_id", text: str = "text", lexicon_size: int = LEXICON_SIZE) -> DataFrame:
     """``doc_id`` and ``ids``, the model's piece ids of each whole text; none for an empty or NULL one.
 
-    Holds for models of merges with byte fallback that only replace spaces. Rows with equal id and
-    text are encoded once and returned as often as they are there; other columns play no part.
+    Holds for models of merges with byte fallback that only replace spaces. Every row gives one row,
+    repeated ones too; other columns play no part. The size of the lexicon changes no result.
     """
     spark = docs.sparkSession
-    pieces = piece_table(spark, model)
-    longest = pieces.agg(F.max(F.length("piece"))).first()[0]
-    rows = docs.select(column(docs, doc_id).alias("doc_id"), F.coalesce(column(docs, text), F.lit("")).alias("text"))
-    keyed = rows.select("doc_id", F.md5(F.col("text").cast("binary")).alias("version"), _words(F.col("text")).alias("words"))
-    distinct = keyed.select(F.explode("words").alias("word")).distinct()
-    short = encode_words(distinct.where(F.length("word") <= LONGEST_WORD), pieces, longest)
-
     python_tasks_ready(spark)
-
-    @F.pandas_udf("array<int>")
-    def by_library(words: pd.Series) -> pd.Series:
-        return pd.Series([_library(model).encode(w.replace(SPACE, " ")[1:]) for w in words])
-
-    long = distinct.where(F.length("word") > LONGEST_WORD).select("word", by_library("word").alias("ids"))
-    encoded = stage_table(short.unionAll(long), "encoded-words")
-    placed = keyed.select("doc_id", "version", F.posexplode_outer("words").alias("place", "word"))
-    joined = placed.join(encoded, "word", "left").groupBy("doc_id", "version").agg(
-        F.sort_array(F.collect_set(F.struct("place", "ids"))).alias("parts"),
-        F.count_if(F.coalesce("place", F.lit(0)) == 0).cast("int").alias("copies"))  # each row has one first place
-    rows = joined.select("doc_id", "parts", F.explode(F.sequence(F.lit(1), "copies")))
-    return rows.select("doc_id", F.flatten(F.transform("parts", lambda p: F.coalesce(p["ids"], F.array()))).alias("ids"))
+    pieces = piece_table(spark, model)
+    known = [r.piece for r in pieces.select("piece").collect()]
+    neighbours = frozenset(piece[i:i + 2] for piece in known for i in range(len(piece) - 1))
+    rows = docs.select(column(docs, doc_id).alias("doc_id"), column(docs, text).alias("text"))
+    counts = rows.select("text").mapInArrow(lambda b: _counted_stretches(b, neighbours), "word string, n bigint")
+    frequent = counts.where(F.length("word") <= LONGEST_WORD).groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word")
+    frequent = stage_table(frequent.limit(lexicon_size).select("word"), "frequent-words")
+    encoded = encode_words(frequent.repartition("word"), pieces, max(map(len, known))).toArrow()
+    lexicon = spark.sparkContext.broadcast(dict(zip(*(encoded.column(c).to_pylist() for c in ("word", "ids")), strict=True)))
+    schema = rows.select("doc_id").schema.add("ids", ArrayType(IntegerType()))
+    return rows.mapInArrow(lambda b: _encoded_rows(b, WordIds(lexicon.value, neighbours, model)), schema)
 
 
 def decoded_text(ids: Column, model: str) -> Column:

@@ -131,6 +131,15 @@ def test_matrix_rows_spell_the_documents(spark):
     assert pack_token_matrix(docs.limit(0), LOWER_CASE).count() == 0
 
 
+@pytest.mark.parametrize("lexicon_size", [100_000, 40, 0])
+def test_pieces_equal_the_library_for_any_lexicon(spark, lexicon_size):
+    texts = [r.text for r in table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "documents").select("text").collect()]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    library = SentencePieceProcessor(model_file=PIECES)
+    got = {r.doc_id: r.ids for r in encode_documents(docs, PIECES, lexicon_size=lexicon_size).collect()}
+    assert got == {i: library.encode(t or "") for i, t in enumerate(texts)}
+
+
 def test_pieces_equal_the_library_and_decode_again(spark):
     texts = ["", "  a  b", "hello world\nfoo  bar\t日本 😀x", "x" * 100 + " y", " ", "▁ a", "don't stop", "123   456", "trail  "]
     docs = spark.createDataFrame([*enumerate(texts), (90, None)], "doc_id bigint, text string")
