@@ -13,13 +13,15 @@ with a stretch outside the lexicon are encoded there by the sentencepiece librar
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
@@ -53,58 +55,102 @@ def piece_table(spark: SparkSession, model: str) -> DataFrame:
 
 
 def words_of(text: str | None) -> list[str]:
-    """The text's words, each with the spaces before it; together they are the whole normalized text."""
-    return _WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
-
-
-def stretches(word: str, neighbours: frozenset[str]) -> list[str]:
-    """The word cut wherever two characters are no neighbours in any piece."""
-    cuts = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in neighbours]
-    return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)], strict=True)]
-
-
-def _counted_stretches(batches: Iterable[pa.RecordBatch], neighbours: frozenset[str]) -> Iterator[pa.RecordBatch]:
+    """The text's words, each with the spaces before it but one; every word has that one, a text's first too."""
+    if not text:
+        return []
+    if SPACE not in text and "  " not in text and text[0] != " " and text[-1] != " ":
+        return text.split(" ")
+    return [word.replace(SPACE, " ")[1:] for word in _WORD.findall(SPACE + text.replace(" ", SPACE))]
+
+
+class Neighbours:
+    """Which characters stand side by side in any piece."""
+
+    def __init__(self, pieces: list[str]) -> None:
+        pairs = {piece[i:i + 2] for piece in pieces for i in range(len(piece) - 1)}
+        places = {c: i for i, c in enumerate(sorted({c for pair in pairs for c in pair}), 1)}
+        self._place = np.zeros(sys.maxunicode + 1, np.int16)  # 0 for characters without neighbours
+        self._place[[ord(c) for c in places]] = list(places.values())
+        self._joined = np.zeros((len(places) + 1, len(places) + 1), bool)
+        self._joined[[places[p[0]] for p in pairs], [places[p[1]] for p in pairs]] = True
+
+    def stretches(self, words: list[str]) -> tuple[list[str], np.ndarray]:
+        """All words as pieces spell them, cut wherever no piece lies across, and the place of each word's first stretch.
+
+        The last of these places is the number of stretches.
+        """
+        spelled = [SPACE + w.replace(" ", SPACE) for w in words]
+        text, ends = "".join(spelled), np.cumsum([0, *map(len, spelled)])
+        at = self._place[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")]
+        cut = np.ones(len(text) + 1, bool)
+        cut[1:-1] = ~self._joined[at[:-1], at[1:]]
+        cut[ends] = True
+        cuts = np.flatnonzero(cut)
+        places = cuts.tolist()
+        return [text[i:j] for i, j in zip(places, places[1:], strict=False)], np.searchsorted(cuts, ends)
+
+
+def _counted_stretches(batches: Iterable[pa.RecordBatch], neighbours: Neighbours) -> Iterator[pa.RecordBatch]:
     counts: Counter[str] = Counter()
 
-    def told() -> pa.RecordBatch:
-        found: Counter[str] = Counter()
-        for word, n in counts.items():
-            for part in stretches(word, neighbours):
-                found[part] += n
-        return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
+    def told() -> Iterator[pa.RecordBatch]:
+        parts, first = neighbours.stretches(list(counts))
+        many = np.repeat(np.fromiter(counts.values(), np.int64, len(counts)), np.diff(first))
+        table = pa.table({"word": pa.array(parts, pa.string()), "n": pa.array(many)})
+        yield from table.group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"]).to_batches()
 
     for batch in batches:
         for text in batch.column(0):
             counts.update(words_of(text.as_py()))
             if len(counts) > REMEMBERED_WORDS:
-                yield told()
+                yield from told()
                 counts.clear()
-    yield told()
+    if counts:
+        yield from told()
 
 
-class WordIds(dict):
-    """The ids of each word, put together from the lexicon or else from the library while there is room to remember them."""
+class WordIds:
+    """The ids of words as bytes, put together from the lexicon or else from the library, and remembered."""
 
-    def __init__(self, lexicon: dict[str, list[int]], neighbours: frozenset[str], model: str) -> None:
-        super().__init__()
+    def __init__(self, lexicon: dict[str, bytes], neighbours: Neighbours, model: str) -> None:
         self._lexicon, self._neighbours, self._model = lexicon, neighbours, model
-
-    def __missing__(self, word: str) -> list[int]:
-        parts = [self._lexicon.get(part) for part in stretches(word, self._neighbours)]
-        ids = _library(self._model).encode(word.replace(SPACE, " ")[1:]) if None in parts else [i for part in parts for i in part]
-        if len(self) < REMEMBERED_WORDS and len(word) < 64:
-            self[word] = ids
-        return ids
-
-
-def _encoded_rows(batches: Iterable[pa.RecordBatch], known: WordIds) -> Iterator[pa.RecordBatch]:
+        self._known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        found = [words_of(text) for text in texts]
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known.clear()
+        new = list(set().union(*found) - self._known.keys())
+        parts, first = self._neighbours.stretches(new)
+        ids, places = list(map(self._lexicon.get, parts)), first.tolist()
+        missing = []
+        for word, a, b in zip(new, places, places[1:], strict=False):
+            own = ids[a:b]
+            if None in own:
+                missing.append(word)
+            else:
+                self._known[word] = b"".join(own)
+        for word, own in zip(missing, _library(self._model).encode(missing), strict=True):
+            self._known[word] = np.array(own, "<i4").tobytes()
+        return [b"".join(map(self._known.__getitem__, words)) for words in found]
+
+
+#: What one worker remembers from task to task, for the last lexicon only.
+_REMEMBERED: dict[str, WordIds] = {}
+
+
+def _encoded_rows(batches: Iterable[pa.RecordBatch], name: str, lexicon: Broadcast, neighbours: Neighbours, model: str
+                  ) -> Iterator[pa.RecordBatch]:
+    if name not in _REMEMBERED:
+        _REMEMBERED.clear()
+        _REMEMBERED[name] = WordIds(lexicon.value, neighbours, model)
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
-            ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, words_of(text.as_py()))), np.int32) for text in part.column(1)]
-            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))],
-                                             ["doc_id", "ids"])
+            ids = _REMEMBERED[name].encode(part.column(1).to_pylist())
+            ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))], ["doc_id", "ids"])
 
 
 def _bit(at: Column) -> Column:
@@ -156,15 +202,17 @@ def encode_documents(docs: DataFrame, model: str, doc_id: str = "doc_id", text:
     python_tasks_ready(spark)
     pieces = piece_table(spark, model)
     known = [r.piece for r in pieces.select("piece").collect()]
-    neighbours = frozenset(piece[i:i + 2] for piece in known for i in range(len(piece) - 1))
+    neighbours = Neighbours(known)
     rows = docs.select(column(docs, doc_id).alias("doc_id"), column(docs, text).alias("text"))
     counts = rows.select("text").mapInArrow(lambda b: _counted_stretches(b, neighbours), "word string, n bigint")
     frequent = counts.where(F.length("word") <= LONGEST_WORD).groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word")
     frequent = stage_table(frequent.limit(lexicon_size).select("word"), "frequent-words")
-    encoded = encode_words(frequent.repartition("word"), pieces, max(map(len, known))).toArrow()
-    lexicon = spark.sparkContext.broadcast(dict(zip(*(encoded.column(c).to_pylist() for c in ("word", "ids")), strict=True)))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # a number, as Spark would give so few bytes to one task
+    encoded = encode_words(frequent.repartition(tasks), pieces, max(map(len, known))).toArrow()
+    ids = (np.array(i, "<i4").tobytes() for i in encoded.column("ids").to_pylist())
+    lexicon, name = spark.sparkContext.broadcast(dict(zip(encoded.column("word").to_pylist(), ids, strict=True))), uuid4().hex
     schema = rows.select("doc_id").schema.add("ids", ArrayType(IntegerType()))
-    return rows.mapInArrow(lambda b: _encoded_rows(b, WordIds(lexicon.value, neighbours, model)), schema)
+    return rows.mapInArrow(lambda b: _encoded_rows(b, name, lexicon, neighbours, model), schema)
 
 
 def decoded_text(ids: Column, model: str) -> Column:
