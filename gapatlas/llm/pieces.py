@@ -22,7 +22,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 from sentencepiece import SentencePieceProcessor
@@ -192,6 +192,16 @@ def encode_words(distinct: DataFrame, pieces: DataFrame, longest_piece: int) ->
     return lattice.select("word", F.flatten(F.transform(ordered, lambda e: e["ids"])).alias("ids"))
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows with the largest ``n``, at most so many and all that are equal or none.
+
+    The least ``n`` to keep comes from how often each value occurs, so no task sorts all rows.
+    """
+    values = counts.groupBy("n").count().withColumn("rows", F.sum("count").over(Window.orderBy(F.desc("n"))))
+    least = values.where(F.col("rows") <= most).agg(F.min("n")).first()[0]
+    return counts.where(F.lit(False) if least is None else F.col("n") >= least)
+
+
 def encode_documents(docs: DataFrame, model: str, doc_id: str = "doc_id", text: str = "text", lexicon_size: int = LEXICON_SIZE) -> DataFrame:
     """``doc_id`` and ``ids``, the model's piece ids of each whole text; none for an empty or NULL one.
 
@@ -205,8 +215,8 @@ def encode_documents(docs: DataFrame, model: str, doc_id: str = "doc_id", text:
     neighbours = Neighbours(known)
     rows = docs.select(column(docs, doc_id).alias("doc_id"), column(docs, text).alias("text"))
     counts = rows.select("text").mapInArrow(lambda b: _counted_stretches(b, neighbours), "word string, n bigint")
-    frequent = counts.where(F.length("word") <= LONGEST_WORD).groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word")
-    frequent = stage_table(frequent.limit(lexicon_size).select("word"), "frequent-words")
+    counts = counts.where(F.length("word") <= LONGEST_WORD).groupBy("word").agg(F.sum("n").alias("n"))
+    frequent = most_frequent(stage_table(counts, "word-counts"), lexicon_size).select("word")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # a number, as Spark would give so few bytes to one task
     encoded = encode_words(frequent.repartition(tasks), pieces, max(map(len, known))).toArrow()
     ids = (np.array(i, "<i4").tobytes() for i in encoded.column("ids").to_pylist())

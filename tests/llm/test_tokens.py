@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from gapatlas.llm.packing import fullest_choice, pack_documents, packed_rows
-from gapatlas.llm.pieces import decode_documents, document_pieces, encode_documents
+from gapatlas.llm.pieces import decode_documents, document_pieces, encode_documents, most_frequent
 from gapatlas.llm.text import table
 from gapatlas.llm.token_counts import TokenCounter, count_tokens
 from gapatlas.llm.token_ids import ChunkEncoder, vocabulary_path
@@ -140,6 +140,11 @@ def test_pieces_equal_the_library_for_any_lexicon(spark, lexicon_size):
     assert got == {i: library.encode(t or "") for i, t in enumerate(texts)}
 
 
+def test_most_frequent_words_within_a_limit(spark):
+    counts = spark.createDataFrame([("a", 9), ("b", 5), ("c", 5), ("d", 1)], "word string, n bigint")
+    assert ["".join(sorted(r.word for r in most_frequent(counts, most).collect())) for most in range(6)] == ["", "a", "a", "abc", "abcd", "abcd"]
+
+
 def test_pieces_equal_the_library_and_decode_again(spark):
     texts = ["", "  a  b", "hello world\nfoo  bar\t日本 😀x", "x" * 100 + " y", " ", "▁ a", "don't stop", "123   456", "trail  "]
     docs = spark.createDataFrame([*enumerate(texts), (90, None)], "doc_id bigint, text string")
