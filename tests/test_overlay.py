@@ -59,7 +59,7 @@ def test_each_stage_refuses_mixed_coordinate_systems(spark):
                   lambda: marginal.stop_upgrade_gain(land, there, there)):
         with pytest.raises(ValueError, match="different coordinate systems"):
             stage()
-    land.sparkSession.createDataFrame(land.collect(), TRACT)  # without a noted system nothing is refused
+    # A table without a noted system is not refused.
     assert overlay.stops_in_tracts(tracts(spark, (0.0, 0.0, 9.0, 9.0)), there).count() == 1
 
 
