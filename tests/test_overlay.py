@@ -50,6 +50,19 @@ def test_boundary_that_crosses_itself(spark):
     assert row.covered_ft2 == pytest.approx(8e6)
 
 
+@pytest.mark.parametrize("corners, area", [
+    ([(0.0, 0.0), (4000.0, 4000.0), (4000.0, 4000.0), (4000.0, 0.0), (0.0, 4000.0)], 8e6),
+    ([(0.0, 0.0), (2000.0, 2000.0), (1000.0, 1000.0), (3000.0, 3000.0)], 0.0),
+])
+def test_crossing_boundary_with_a_repeated_corner_or_nothing_inside(spark, corners, area):
+    ring = [{"x": x, "y": y} for x, y in [*corners, corners[0]]]
+    land = spark.createDataFrame([("t", [[ring]], area, area / SQUARE_MILE, 1)], TRACT)
+    covered = coverage.covered_at_radii(land, stops(spark, (2000.0, 2000.0)), (20000.0,), 4).collect()
+    assert sum(r.covered_ft2 for r in covered) == pytest.approx(area, abs=1e-3)
+    left = coverage.uncovered_parts(land, stops(spark, (90000.0, 0.0)), 1000.0, 4).collect()
+    assert sum(r.area_ft2 for r in left) == pytest.approx(area, abs=1e-3)
+
+
 def test_each_stage_refuses_mixed_coordinate_systems(spark):
     land = tracts(spark, (0.0, 0.0, 9.0, 9.0)).withMetadata("geometry", {"srid": 4269})
     x, y = CA_ZONE5_FT.columns(F.lit(-118.0), F.lit(34.0))
