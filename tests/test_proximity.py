@@ -93,3 +93,11 @@ def test_components_of_a_made_up_graph(spark):
     comps = graph.connected_components(nodes, spark.createDataFrame(edges, "src long, dst long"))
     got = {r["id"]: r["component"] for r in comps.collect()}
     assert got == {**{i: 1 for i in range(1, 41)}, 100: 100, 101: 100, 102: 100, 200: 200, 300: 300}
+
+
+def test_long_chains_keep_plans_small(spark):
+    """Spark's size estimate of a result must not grow with the rounds it took: it multiplies at every join."""
+    nodes = spark.range(300)
+    comps = graph.connected_components(nodes, nodes.where("id > 0").selectExpr("id * 7 % 300 src", "(id - 1) * 7 % 300 dst"))
+    assert comps.where("component = 0").count() == 300
+    assert comps._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 64
