@@ -37,13 +37,17 @@ def current_table(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start(spark: SparkSession, data_dir: str, out: str, max_files_per_batch: int = 1, source_dir: str | None = None,
-          file_glob: str = "census_payloads.parquet", vintage: int = defaults.VINTAGE):
+          file_glob: str | None = None, vintage: int = defaults.VINTAGE):
+    """Start the stream over payload files (of ``source_dir``, or else the data folder); returns the query."""
+    folder = source_dir or data_dir
+    if file_glob is None:
+        folder, file_glob = tables.landed(spark, folder, tables.CENSUS_PAYLOADS)
     schema = tables.census_payloads(spark, data_dir).schema
     stream = (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", max_files_per_batch)
-        .parquet(source_dir or data_dir)
+        .parquet(folder)
     )
     return (
         stream.writeStream.foreachBatch(_batch_processor(spark, out, vintage))

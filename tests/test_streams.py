@@ -36,6 +36,20 @@ def test_batches_late_rows_and_a_restart(spark, small_dir, tmp_path, stream, sou
     assert rows_of(stream.run_to_end(spark, small_dir, out, source_dir=str(tmp_path), file_glob="*.parquet"), columns) == want
 
 
+@pytest.mark.parametrize("job, source, batch, columns", [
+    (jobs.vehicle_table_stream, "census_payloads", jobs.vehicle_table, ["GEOID", "total_households", "zero_veh_households", "pct_zero_veh"]),
+    (jobs.frequent_stops_stream, "gtfs_stop_times", jobs.high_frequency_stops, ["feed", "stop_id", "min_headway_sec", "min_headway_min"]),
+])
+def test_table_in_a_folder_of_files(spark, small_dir, tmp_path, job, source, batch, columns):
+    for name in ("census_payloads", "gtfs_stops", "gtfs_trips", "gtfs_stop_times"):
+        if name != source:
+            (tmp_path / f"{name}.parquet").symlink_to(f"{small_dir}/{name}.parquet")
+    (tmp_path / f"{source}.parquet").mkdir()
+    land(f"{small_dir}/{source}.parquet", tmp_path / f"{source}.parquet", range(2), of=2)
+    want = rows_of(batch(spark, small_dir), columns)
+    assert rows_of(job(spark, str(tmp_path)), columns) == want and want
+
+
 def test_a_replayed_batch_changes_nothing(spark, small_dir, tmp_path):
     """As after a stop between a batch's writes and its entry in the progress folder."""
     land(f"{small_dir}/gtfs_stop_times.parquet", tmp_path, range(2), of=2)
