@@ -1,10 +1,12 @@
-"""Plan properties that matter at scale: column pruning and filter pushdown at the Parquet scan."""
+"""Plan properties that matter at scale: column pruning and filter pushdown at the Parquet scan, and what is shuffled."""
 
 from __future__ import annotations
 
-from gapatlas import jobs
+import re
+
+from gapatlas import jobs, storage
 from gapatlas.operators import schedule
-from gapatlas.sources import tables
+from gapatlas.sources import gtfs, tables
 
 
 def _physical(df) -> str:
@@ -29,3 +31,8 @@ def test_trip_route_scan_is_pruned(spark, small_dir):
     plan = _physical(jobs.stop_time_route_join(spark, small_dir))
     for unused in ("trip_headsign", "block_id", "shape_id", "service_id"):
         assert unused not in plan
+
+
+def test_tasks_follow_the_size_of_the_timetable(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(gtfs, "TASK_BYTES", storage.input_bytes(tables.gtfs_stop_times(spark, small_dir)) // 20)
+    assert re.search(r"hashpartitioning\(feed#\d+, trip_id#\d+, 2\d\)", _physical(jobs.peak_window_filter(spark, small_dir)))
