@@ -36,3 +36,8 @@ def test_trip_route_scan_is_pruned(spark, small_dir):
 def test_tasks_follow_the_size_of_the_timetable(spark, small_dir, monkeypatch):
     monkeypatch.setattr(gtfs, "TASK_BYTES", storage.input_bytes(tables.gtfs_stop_times(spark, small_dir)) // 20)
     assert re.search(r"hashpartitioning\(feed#\d+, trip_id#\d+, 2\d\)", _physical(jobs.peak_window_filter(spark, small_dir)))
+
+
+def test_validation_shuffles_stop_times_once(spark, small_dir):
+    plan = _physical(jobs.gtfs_validation_report(spark, small_dir))
+    assert not re.search(r"hashpartitioning\([^)]*(stop_sequence|arrival_time)#", plan)
