@@ -41,3 +41,8 @@ def test_tasks_follow_the_size_of_the_timetable(spark, small_dir, monkeypatch):
 def test_validation_shuffles_stop_times_once(spark, small_dir):
     plan = _physical(jobs.gtfs_validation_report(spark, small_dir))
     assert not re.search(r"hashpartitioning\([^)]*(stop_sequence|arrival_time)#", plan)
+
+
+def test_copies_for_timetables_are_not_shuffled(spark, small_dir):
+    plan = _physical(jobs.gtfs_calendar_frequency(spark, small_dir))
+    assert "timetable" in plan and not re.search(r"hashpartitioning\([^)]*route_id#[^)]*timetable#", plan)
