@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapatlas.llm.text import column, table
-from gapatlas.llm.token_ids import LONGEST_REMEMBERED, REMEMBERED_CHUNKS, vocabulary_path
+from gapatlas.llm.token_ids import LONGEST_REMEMBERED, vocabulary_path
 from gapatlas.session import python_tasks_ready
 
 TOKEN_LIMIT = 1024
+#: Distinct chunks whose counts a worker remembers before it starts afresh.
+REMEMBERED_CHUNKS = 1_000_000
 #: How the byte-level vocabulary splits a text before it merges bytes.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                           r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")

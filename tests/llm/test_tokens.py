@@ -11,6 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from gapatlas.llm import token_ids
 from gapatlas.llm.packing import fullest_choice, pack_documents, packed_rows
 from gapatlas.llm.pieces import decode_documents, document_pieces, encode_documents, most_frequent
 from gapatlas.llm.text import table
@@ -42,6 +43,25 @@ def test_chunk_ids_equal_the_library():
     assert [np.frombuffer(b, "<u4").tolist() for b in ChunkEncoder(LOWER_CASE).encode(texts)] == expected
 
 
+def test_library_sees_a_word_once_whatever_its_case_and_closing_marks(monkeypatch):
+    seen, encode_chunks = [], ChunkEncoder._encode_chunks
+    monkeypatch.setattr(ChunkEncoder, "_encode_chunks", lambda self, chunks: seen.extend(chunks) or encode_chunks(self, chunks))
+    texts = ["Street street. STREET, it's?! It'S 3. x-. ...", "<|ENDOFTEXT|> Street. <|endoftext|>. K. I\u0307."]  # made up for the test
+    expected = [Tokenizer.from_file(LOWER_CASE).encode(t, add_special_tokens=False).ids for t in texts]
+    encoder = ChunkEncoder(LOWER_CASE)
+    assert [np.frombuffer(encoder.encode([t])[0], "<u4").tolist() for t in texts] == expected
+    assert sorted(c for c in seen if c.startswith("street")) == ["street"]
+
+
+def test_encoder_forgets_words_that_came_once(monkeypatch):
+    monkeypatch.setattr(token_ids, "REMEMBERED_CHUNKS", 40)
+    encoder, library = ChunkEncoder(LOWER_CASE), Tokenizer.from_file(LOWER_CASE)
+    for n in range(30):
+        text = " ".join(["station", *(f"stop{chr(97 + n % 26)}{chr(97 + i)}" for i in range(20))])
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert "station" in encoder._known and len(encoder._known) <= 40 + 21
+
+
 def test_counts_of_odd_rows(spark):
     docs = spark.createDataFrame(ODD_DOCUMENTS, ODD_SCHEMA)
     got = [tuple(r) for r in count_tokens(docs, BYTES, limit=1024).collect()]
