@@ -38,6 +38,12 @@ def test_tasks_follow_the_size_of_the_timetable(spark, small_dir, monkeypatch):
     assert re.search(r"hashpartitioning\(feed#\d+, trip_id#\d+, 2\d\)", _physical(jobs.peak_window_filter(spark, small_dir)))
 
 
+def test_tasks_that_sort_arrivals_follow_the_size_of_the_timetable(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(gtfs, "TASK_BYTES", storage.input_bytes(tables.gtfs_stop_times(spark, small_dir)) // 20)
+    dealt = re.findall(r"hashpartitioning\(feed#\d+, stop_id#\d+, route_id#\d+[^)]* (\d+)\)", _physical(jobs.arrival_headway(spark, small_dir)))
+    assert dealt and all(int(n) >= 20 for n in dealt)
+
+
 def test_validation_shuffles_stop_times_once(spark, small_dir):
     plan = _physical(jobs.gtfs_validation_report(spark, small_dir))
     assert not re.search(r"hashpartitioning\([^)]*(stop_sequence|arrival_time)#", plan)
