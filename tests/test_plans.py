@@ -44,6 +44,12 @@ def test_tasks_that_sort_arrivals_follow_the_size_of_the_timetable(spark, small_
     assert dealt and all(int(n) >= 20 for n in dealt)
 
 
+def test_ranges_of_sorted_arrivals_follow_the_size_of_the_timetable(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(gtfs, "TASK_BYTES", storage.input_bytes(tables.gtfs_stop_times(spark, small_dir)) // 20)
+    written = [f for f in jobs.arrival_order(spark, small_dir).inputFiles() if "arrival-order" in f]
+    assert len(written) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_validation_shuffles_stop_times_once(spark, small_dir):
     plan = _physical(jobs.gtfs_validation_report(spark, small_dir))
     assert not re.search(r"hashpartitioning\([^)]*(stop_sequence|arrival_time)#", plan)
