@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from gapatlas import defaults, storage
-from gapatlas.operators import coverage
+from gapatlas.operators import area_kernel, coverage
 from gapatlas.plans import pipeline
 
 GRID = 120
@@ -64,3 +65,17 @@ def test_desert_share_matches_sampling(spark, small_dir):
         assert desert / area == pytest.approx(sampled, abs=0.03)
         checked += 1
     assert checked > 0
+
+
+def test_crowded_catchments_need_little_memory():
+    """A hundred stops in a row: their union has a closed form, and hidden parts of catchments take no memory."""
+    n, apart, radius, segments = 100, 10.0, 2640.0, 64
+    stops = np.array([(apart * i, 0.0) for i in range(n)])
+    tracemalloc.start()
+    area = area_kernel.covered_area(None, stops, radius, segments, cell=(-5000.0, -5000.0, 7000.0, 5000.0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    one = segments / 2 * radius**2 * math.sin(2 * math.pi / segments)
+    notch = apart**2 / 4 * math.tan(math.pi / segments)  # above and below, between neighbours
+    assert area == pytest.approx(one + (n - 1) * (2 * radius * apart - 2 * notch), rel=1e-9)
+    assert peak < 400e6
