Measure covered areas only against catchments in reach

Symptom: buffer_radius_sweep spent most of its CPU time in the Python tasks that measure covered areas.
Evidence: every tract piece was cut against all stops around its cell at each radius, 24 on average, though 3 to 6 matter; at 5,280 ft one catchment alone held 89 % of the pieces.
Fix: catchments that don't come near the tract's part of the cell are left out, and where one catchment holds all of it, its area is taken without cutting.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2588 -> 1672 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 1191 -> 1191 MB; at 6 GB of input CPU 13882 -> 10059 s, shuffle 12.89 -> 12.89 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 5.66 GB, longest task 79 -> 105 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2658 -> 1938 s, shuffle 1.59 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 1191 -> 1191 MB.

@@ -282,12 +282,46 @@ def _contrib(segs, ps, s, e):
     return (e - s) * (ax * dy - ay * dx) / 2.0
 
 
+def _box_edges(box) -> np.ndarray:
+    """The sides of a box, counter-clockwise."""
+    x0, y0, x1, y1 = box
+    return np.array([[x0, y0, x1, y0], [x1, y0, x1, y1], [x1, y1, x0, y1], [x0, y1, x0, y0]])
+
+
+def _area_in_box(tedges, box) -> float:
+    """Area of T ∩ K."""
+    if tedges is None:
+        return (box[2] - box[0]) * (box[3] - box[1])
+    a, d = tedges[:, :2], tedges[:, 2:] - tedges[:, :2]
+    k0, k1 = _clip_box(*a.T, *d.T, box)
+    live = np.nonzero(k1 > k0)[0]
+    sides = _box_edges(box)
+    ps, s, e = _pieces(4, *_segment_crossings(sides, tedges))
+    middle = sides[ps, :2] + ((s + e) / 2.0)[:, None] * (sides[ps, 2:] - sides[ps, :2])
+    ok = points_in_polygon(*middle.T, tedges)
+    return float(np.sum(_contrib(tedges, live, k0[live], k1[live])) + np.sum(_contrib(sides, ps[ok], s[ok], e[ok])))
+
+
+def _distances(tedges, box, cx, cy):
+    """Distance of each centre to the nearest and to the farthest point of the box around T ∩ K."""
+    x0, y0, x1, y1 = box
+    if tedges is not None:  # each vertex of a closed ring starts an edge
+        (tx0, ty0), (tx1, ty1) = tedges[:, :2].min(axis=0), tedges[:, :2].max(axis=0)
+        x0, y0, x1, y1 = max(x0, tx0), max(y0, ty0), min(x1, tx1), min(y1, ty1)
+    left, right, below, above = cx - x0, x1 - cx, cy - y0, y1 - cy
+    nearest = np.hypot(np.minimum(np.minimum(left, right), 0.0), np.minimum(np.minimum(below, above), 0.0))
+    return nearest, np.hypot(np.maximum(left, right), np.maximum(below, above))
+
+
 def covered_area(rings, centres, radius: float, segments: int = 64, cell=None, per_catchment: bool = False):
     """Area of T ∩ K ∩ U, or of T ∩ B_j for each catchment when ``per_catchment``.
 
     rings: sequence of (xs, ys, is_shell) or None for the whole plane.
     centres: (m, 2) stop positions; exact duplicates are merged.
     cell: (xmin, ymin, xmax, ymax) or None.
+
+    In a cell, only catchments that come near the tract's part of it are looked at, and none
+    where a single one holds all of that part.
     """
     centres = np.asarray(centres, dtype=float).reshape(-1, 2)
     if per_catchment:
@@ -315,6 +349,14 @@ def covered_area(rings, centres, radius: float, segments: int = 64, cell=None, p
             return np.zeros(len(centres)) if per_catchment else 0.0
         tedges = tedges - np.array([ox, oy, ox, oy])
     verts, normals, apothem = catchment_shape(radius, segments)
+    if box is not None:
+        nearest, farthest = _distances(tedges, box, cx, cy)
+        if (farthest < apothem * (1 - 1e-9)).any():
+            return _area_in_box(tedges, box)
+        near = nearest <= radius
+        cx, cy, m = cx[near], cy[near], int(near.sum())
+        if m == 0:
+            return 0.0
 
     per_area = np.zeros(m)
     total = 0.0
@@ -349,8 +391,7 @@ def covered_area(rings, centres, radius: float, segments: int = 64, cell=None, p
 
     # 2. Cell edges inside the tract and inside the catchments.
     if box is not None:
-        bx0, by0, bx1, by1 = box
-        kseg = np.array([[bx0, by0, bx1, by0], [bx1, by0, bx1, by1], [bx1, by1, bx0, by1], [bx0, by1, bx0, by0]])
+        kseg = _box_edges(box)
         kx, ky = kseg[:, 0], kseg[:, 1]
         kdx, kdy = kseg[:, 2] - kx, kseg[:, 3] - ky
         lo_x, hi_x = np.minimum(kx, kx + kdx), np.maximum(kx, kx + kdx)
