Take headways by date once for each set of services

Symptom: gtfs_calendar_frequency sorted and spilled much more than it read when memory was short, and spent most of its time there.
Evidence: the arrivals of each route at each stop were copied to every timetable that includes the service and gathered again, though a route has few of a feed's services and most timetables are alike to it.
Fix: arrivals are gathered once for each route and stop, and the headway is taken once for each set of services that run together. The number of tasks for this now follows the size of the timetable files.
Effect: at 1 GB of input CPU 1839 -> 1176 s, shuffle 2.03 -> 2.03 GB, spill 2.63 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 119 -> 45 s, peak JVM execution memory of a task 1191 -> 1191 MB; at 6 GB of input CPU 9939 -> 5286 s, shuffle 15.70 -> 16.37 GB, spill 13.73 -> 0.00 GB, read 4.48 -> 4.48 GB, longest task 84 -> 22 s, peak JVM execution memory of a task 437 -> 403 MB; with hot keys, at 1 GB of input CPU 1750 -> 1142 s, shuffle 2.06 -> 2.06 GB, spill 2.76 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 100 -> 37 s, peak JVM execution memory of a task 1191 -> 1191 MB.

@@ -161,14 +161,31 @@ def high_frequency_stops(stops: DataFrame, stop_times: DataFrame, trips: DataFra
     )
 
 
+def _running_together(routes: DataFrame) -> DataFrame:
+    """For each route at a stop, the sets of its services that run together, each with the ``timetables`` that have this set.
+
+    ``routes`` holds ``services``, an array of structs with the ``timetables`` that include the service.
+    """
+    def runs(timetable: Column) -> Column:
+        return F.transform("services", lambda s: F.array_contains(s["timetables"], timetable))
+
+    timetables = F.array_distinct(F.flatten("services.timetables"))
+    marked = routes.select("feed", "stop_id", "services", F.transform(
+        timetables, lambda t: F.struct(t.alias("timetable"), runs(t).alias("runs"))).alias("marked"))
+    sets = marked.select("*", F.explode(F.array_distinct("marked.runs")).alias("runs"))
+    return sets.select("feed", "stop_id", F.filter("services", lambda s, i: F.get("runs", i)).alias("services"),
+                       F.filter("marked", lambda m: m["runs"] == F.col("runs"))["timetable"].alias("timetables"))
+
+
 def frequent_stops_by_date(stops: DataFrame, stop_times: DataFrame, trips: DataFrame, dates: DataFrame,
                            limit_min: float = defaults.FREQUENT_MINUTES, windows=defaults.PEAK_WINDOWS,
                            peak: DataFrame | None = None) -> DataFrame:
     """Frequent stops of each date, from the trips whose service runs on it (``dates``: feed, service_id, service_date).
 
-    Dates with the same services share one timetable, named by the first of them, so headways are
-    taken once for each timetable. Arrivals are dealt by stop and route and gathered per service before
-    they are copied to the timetables that include the service, so no copy crosses the network.
+    Dates with the same services share one timetable, named by the first of them. Arrivals are dealt by
+    stop and route and gathered per service. A route has few of a feed's services, so most timetables
+    are alike to it: its headway is taken once for each set of its services that run together, and
+    arrivals are never copied for each timetable.
     ``peak`` can give the peak arrivals, with route_id and service_id, in place of ``stop_times`` and
     ``trips``.
     """
@@ -177,17 +194,18 @@ def frequent_stops_by_date(stops: DataFrame, stop_times: DataFrame, trips: DataF
         F.min("service_date").alias("timetable"), F.collect_list("service_date").alias("dates")), "timetables")
     if peak is None:
         peak = peak_arrivals(stop_times, trips, windows, trip_columns=("route_id", "service_id"))
-    own = peak.where("route_id IS NOT NULL").select(*GROUP, "service_id", "arrival_sec").repartition(*GROUP)
-    arrivals = own.groupBy(*GROUP, "service_id").agg(F.count(F.lit(1)).alias("arrivals"), F.collect_set("arrival_sec").alias("secs"))
+    own = peak.where("route_id IS NOT NULL").select(*GROUP, "service_id", "arrival_sec")
+    arrivals = dealt_by(own, *GROUP).groupBy(*GROUP, "service_id").agg(F.count(F.lit(1)).alias("arrivals"), F.collect_set("arrival_sec").alias("secs"))
     running = timetables.select("feed", "timetable", F.explode("services").alias("service_id")).groupBy("feed", "service_id").agg(
         F.collect_list("timetable").alias("timetables"))
-    copies = arrivals.join(F.broadcast(running), ["feed", "service_id"]).select(  # one row for each service
-        *GROUP, "arrivals", "secs", F.explode("timetables").alias("timetable"))
-    per_route = copies.groupBy(*GROUP, "timetable").agg(
-        F.sum("arrivals").alias("arrivals"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("secs")))).alias("secs"))
-    gaps = per_route.select("feed", "timetable", "stop_id", _best_gap(F.col("arrivals"), F.col("secs")).cast("bigint").alias("min_headway_sec"))
+    routes = arrivals.join(F.broadcast(running), ["feed", "service_id"]).groupBy(*GROUP).agg(  # one row for each service
+        F.collect_list(F.struct("timetables", "arrivals", "secs")).alias("services"))
+    per_route = _running_together(routes).select(
+        "feed", "stop_id", "timetables", F.aggregate("services.arrivals", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("arrivals"),
+        F.array_sort(F.array_distinct(F.flatten("services.secs"))).alias("secs"))
+    gaps = per_route.select("feed", "stop_id", "timetables", _best_gap(F.col("arrivals"), F.col("secs")).cast("bigint").alias("min_headway_sec"))
     near = frequent_filter(gaps.withColumn("min_headway_min", headway_minutes(F.col("min_headway_sec"))), limit_min)
-    frequent = near.groupBy("feed", "timetable", "stop_id").agg(
+    frequent = near.select("*", F.explode("timetables").alias("timetable")).groupBy("feed", "timetable", "stop_id").agg(
         F.min("min_headway_sec").alias("min_headway_sec"), F.min("min_headway_min").alias("min_headway_min"))
     known = frequent.join(stops.select("feed", "stop_id"), ["feed", "stop_id"], "left_semi")
     return known.join(timetables.select("feed", "timetable", F.explode("dates").alias("service_date")), ["feed", "timetable"]).select(
